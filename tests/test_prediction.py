@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import functions as F
 
 from marquee.plans.prediction import long_run_examples, predict_long_run
 from marquee.sources.tables import load
@@ -51,4 +50,3 @@ def test_first_run_label_uses_loaded_days(spark):
     from marquee.operators.runs import listing_runs
     runs = {(r.movie_id, r.run_no): r.days for r in listing_runs(listing).collect()}
     assert runs[(1, 1)] == 3 and runs[(2, 1)] == 1 and runs[(2, 2)] == 1
-    del F
