@@ -4,13 +4,13 @@ Exact quantiles use linear interpolation between the sorted values at 0-based po
 ``floor(p*(n-1))`` and the next one. Spark's ``percentile`` aggregate keeps every distinct
 value of the whole column in a single task's memory; instead the value range is cut into
 equal-width buckets, bucket counts locate the buckets holding the wanted ranks, and only those
-buckets are ranked value by value (a sort-based, spillable window per bucket). Everything is
-one lazy plan: the bucket statistics enter as scalar subqueries, so there is no cross join and
-no driver-side loop.
+buckets are ranked value by value (a sort-based, spillable window per bucket). Only bucket
+counts and the few values at the wanted ranks ever reach the driver.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -29,44 +29,67 @@ def _rank_positions(n: Column, p: float) -> tuple[Column, Column, Column]:
     return h, lo, hi
 
 
-def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float] = QUARTILES,
-                    names: Sequence[str] = QUARTILE_NAMES, buckets: int = 4096) -> DataFrame:
-    """One row: the interpolated quantiles of the non-NULL ``value`` column, named ``names``,
-    plus ``n``. An empty input gives NULL quantiles and ``n = 0``."""
-    vals = df.select(F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull())
-    stats = vals.agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"))
-    s = stats.select(F.struct("n", "lo", "hi")).scalar()
-    n, lo, hi = s["n"], s["lo"], s["hi"]
+def lerp_value(lo: float, hi: float, t: float) -> float:
+    """Python twin of :func:`marquee.functions.columns.lerp`."""
+    d = hi - lo
+    return hi - d * (1.0 - t) if t >= 0.5 else lo + d * t
 
-    # Monotone bucket of a value; halves keep the width finite for extreme doubles.
-    width = hi / 2 - lo / 2
-    bucket = F.when(width > 0, F.least(F.floor((F.col("v") / 2 - lo / 2) / width * buckets),
-                                       F.lit(buckets - 1))).otherwise(F.lit(0)).cast("int")
 
-    positions = [_rank_positions(n, p) for p in probs]
-    wanted = F.array_distinct(F.array(*[r for _, a, b in positions for r in (a, b)]))
+def exact_quantile_values(df: DataFrame, value: str, probs: Sequence[float] = QUARTILES,
+                          buckets: int = 4096) -> tuple[list[float | None], int]:
+    """Interpolated quantiles of the non-NULL ``value`` column and its count ``n``.
 
-    counts = vals.groupBy(bucket.alias("b")).agg(F.count(F.lit(1)).alias("c"))
-    before = F.coalesce(F.sum("c").over(Window.orderBy("b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    in_bucket = F.filter("wanted", lambda r: (r >= F.col("start")) & (r < F.col("start") + F.col("c")))
-    targets = (counts.withColumns({"start": before, "wanted": wanted})
-               .select("b", "start", F.explode(in_bucket).alias("rank")))
+    Three small jobs over ``df`` (which should be cheap to rescan, e.g. checkpointed):
+    the count and range; the number of values per equal-width bucket (at most ``buckets`` rows
+    reach the driver); then, inside only the buckets holding a wanted rank, a per-bucket ranking
+    of distinct values that returns at most two values per probability.
+    """
+    vals = df.select(F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull())
+    st = vals.agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).first()
+    n = int(st["n"])
+    if n == 0:
+        return [None] * len(probs), 0
+    lo, hi = float(st["lo"]), float(st["hi"])
+    positions = []
+    for p in probs:
+        h = p * (n - 1)
+        a = math.floor(h)
+        positions.append((h, a, min(a + 1, n - 1)))
+    wanted = sorted({r for _, a, b in positions for r in (a, b)})
 
-    # At most two ranks per probability reach this point, so the targets table is tiny.
-    in_targets = vals.withColumn("b", bucket).join(F.broadcast(targets.select("b").distinct()), "b")
-    per_value = in_targets.groupBy("b", "v").agg(F.count(F.lit(1)).alias("c"))
+    width = hi / 2 - lo / 2
+    if width > 0:
+        bucket = F.least(F.floor((F.col("v") / 2 - F.lit(lo / 2)) / F.lit(width) * buckets), F.lit(buckets - 1)).cast("int")
+    else:
+        bucket = F.lit(0)
+    counts = sorted((r["b"], r["c"]) for r in vals.groupBy(bucket.alias("b")).agg(F.count(F.lit(1)).alias("c")).collect())
+    # Rank r lives in bucket b at offset r - start(b).
+    targets, start, i = {}, 0, 0
+    for b, c in counts:
+        while i < len(wanted) and wanted[i] < start + c:
+            targets.setdefault(b, []).append((wanted[i], wanted[i] - start))
+            i += 1
+        start += c
+    spark_targets = df.sparkSession.createDataFrame(
+        [(b, r, off) for b, lst in targets.items() for r, off in lst], "b int, rank long, off long")
+    per_value = (vals.withColumn("b", bucket).join(F.broadcast(spark_targets.select("b").distinct()), "b")
+                 .groupBy("b", "v").agg(F.count(F.lit(1)).alias("c")))
     w = Window.partitionBy("b").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = per_value.withColumn("end", F.sum("c").over(w))
-    hits = (ranked.join(F.broadcast(targets), "b")
-            .where((F.col("rank") >= F.col("start") + F.col("end") - F.col("c")) & (F.col("rank") < F.col("start") + F.col("end")))
-            .select("rank", "v"))
-
-    out = []
-    for (h, a, b), name in zip(positions, names):
-        v_lo = F.max(F.when(F.col("rank") == a, F.col("v")))
-        v_hi = F.max(F.when(F.col("rank") == b, F.col("v")))
-        out.append(lerp(v_lo, v_hi, h - a).alias(name))
-    return hits.agg(*out, n.alias("n"))
+    hits = (ranked.join(F.broadcast(spark_targets), "b")
+            .where((F.col("off") >= F.col("end") - F.col("c")) & (F.col("off") < F.col("end")))
+            .select("rank", "v").collect())
+    at = {int(r["rank"]): float(r["v"]) for r in hits}
+    return [lerp_value(at[a], at[b], h - a) for h, a, b in positions], n
+
+
+def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float] = QUARTILES,
+                    names: Sequence[str] = QUARTILE_NAMES, buckets: int = 4096) -> DataFrame:
+    """One row: the interpolated quantiles of ``value`` named ``names``, plus ``n``; NULL
+    quantiles and ``n = 0`` for an empty input."""
+    qs, n = exact_quantile_values(df, value, probs, buckets)
+    schema = ", ".join(f"{nm} double" for nm in names) + ", n bigint"
+    return df.sparkSession.createDataFrame([(*qs, n)], schema)
 
 
 def grouped_exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,

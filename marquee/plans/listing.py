@@ -7,9 +7,10 @@ The quartiles span all days, so a new day can relabel old rows; the Silver table
 rebuilt in full from Bronze on every run. Labels are right-closed: up to q1 ``Mala``, up to q2
 ``Regular``, up to q3 ``Buena``, above ``Excelente``; with equal quartiles the lowest label wins.
 
-Plan shape: one shuffle on (movie_id, date) with map-side combining, an aggregate pass for the
-quartiles (reusing that shuffle) whose three values enter the labelling projection as a scalar
-subquery, and no join.
+Plan shape: one shuffle on (movie_id, date) with map-side combining; the cleaned rows are
+checkpointed to the shared checkpoint folder (cutting lineage, so a lost executor never forces
+the dedup to rerun); the quartiles come from a few bounded passes over that checkpoint; and
+the labels are a projection with the three edges as literals, with no join.
 """
 
 from __future__ import annotations
@@ -20,9 +21,10 @@ from pyspark.sql import functions as F
 from marquee.functions.columns import RATING_LABELS, UNTITLED, bucket_label
 from marquee.operators.clean import conform, drop_null_keys, first_per_key, impute
 from marquee.operators.quality import last_rows
-from marquee.operators.quantiles import approx_quantiles, exact_quantiles, grouped_exact_quantiles
+from marquee.operators.quantiles import (QUARTILE_NAMES, approx_quantiles, exact_quantile_values,
+                                         grouped_exact_quantiles)
 from marquee.schemas import BRONZE_LISTING, SILVER_LISTING
-from marquee.sources.sinks import overwrite_table
+from marquee.sources.sinks import materialize, overwrite_table
 from marquee.sources.tables import load, read_table
 
 KEYS = ["movie_id", "date"]
@@ -42,23 +44,25 @@ def clean_listing(bronze: DataFrame, defaults: dict | None = None) -> DataFrame:
     return impute(first_listed_rows(bronze), defaults or SILVER_DEFAULTS)
 
 
-def quartile_edges(clean: DataFrame, value: str = "vote_average", approximate: bool = False) -> DataFrame:
-    """One row ``q1, q2, q3, n`` over all cleaned rows."""
-    return approx_quantiles(clean, value) if approximate else exact_quantiles(clean, value)
+def quartile_edges(clean: DataFrame, value: str = "vote_average", approximate: bool = False) -> tuple[list, int]:
+    """``([q1, q2, q3], n)`` over all cleaned rows: exact, or approximate (actual values within a
+    rank error of about n/10000)."""
+    if approximate:
+        row = approx_quantiles(clean, value).first()
+        return [row[c] for c in QUARTILE_NAMES], int(row["n"])
+    return exact_quantile_values(clean, value)
 
 
-def label(clean: DataFrame, edges: DataFrame, value: str = "vote_average",
-          labels: list[str] = RATING_LABELS) -> Column:
-    """Rating category of each row from a one-row edges frame, read as a scalar subquery."""
-    e = edges.select(F.struct("q1", "q2", "q3")).scalar()
-    return bucket_label(F.col(value), [e["q1"], e["q2"], e["q3"]], labels)
+def label(edges: list, value: str = "vote_average", labels: list[str] = RATING_LABELS) -> Column:
+    """Rating category from the three quartile edges."""
+    return bucket_label(F.col(value), [F.lit(e).cast("double") for e in edges], labels)
 
 
 def silver_listing(bronze: DataFrame, approximate: bool = False) -> DataFrame:
     """The Silver listing rows (declared schema) built from all Bronze rows."""
-    clean = clean_listing(bronze)
-    labelled = clean.withColumn("rating_category", label(clean, quartile_edges(clean, approximate=approximate)))
-    return conform(labelled, SILVER_LISTING)
+    clean = materialize(clean_listing(bronze))
+    edges, _ = quartile_edges(clean, approximate=approximate)
+    return conform(clean.withColumn("rating_category", label(edges)), SILVER_LISTING)
 
 
 def write_silver_listing(spark: SparkSession, bronze_path: str, silver_path: str,
@@ -80,16 +84,20 @@ def approx_silver_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return silver_listing(load(spark, tables_dir, "listing_history"), approximate=True)
 
 
+def _quartile_row(spark: SparkSession, tables_dir: str, approximate: bool) -> DataFrame:
+    clean = materialize(clean_listing(load(spark, tables_dir, "listing_history")))
+    edges, n = quartile_edges(clean, approximate=approximate)
+    return spark.createDataFrame([(*edges, n)], "q1 double, q2 double, q3 double, n bigint")
+
+
 def vote_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact quartiles of the cleaned ratings: ``q1, q2, q3, n``."""
-    clean = clean_listing(load(spark, tables_dir, "listing_history"))
-    return quartile_edges(clean).select("q1", "q2", "q3", F.col("n").cast("bigint"))
+    return _quartile_row(spark, tables_dir, approximate=False)
 
 
 def approx_vote_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate quartiles (actual ratings within a small rank error) and the exact ``n``."""
-    clean = clean_listing(load(spark, tables_dir, "listing_history"))
-    return quartile_edges(clean, approximate=True).select("q1", "q2", "q3", F.col("n").cast("bigint"))
+    return _quartile_row(spark, tables_dir, approximate=True)
 
 
 def daily_vote_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,13 +110,11 @@ def daily_vote_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def relabelled_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows before the newest loaded day whose category changes once that day is added."""
     bronze = load(spark, tables_dir, "listing_history")
-    clean = clean_listing(bronze)
-    newest = bronze.agg(F.max("date")).scalar()
-    before = clean.where(F.col("date") < newest)
-    out = clean.where(F.col("date") < newest).select(
-        "movie_id", "date",
-        label(before, quartile_edges(before)).alias("before"),
-        label(clean, quartile_edges(clean)).alias("after"))
+    clean = materialize(clean_listing(bronze))
+    newest = bronze.agg(F.max("date")).first()[0]
+    before = clean.where(F.col("date") < F.lit(newest))
+    out = before.select("movie_id", "date", label(quartile_edges(before)[0]).alias("before"),
+                        label(quartile_edges(clean)[0]).alias("after"))
     return out.where(F.col("before") != F.col("after"))
 
 
