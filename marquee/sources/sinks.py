@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from marquee.operators.clean import conform
 from marquee.operators.incremental import new_keys_only
-from marquee.session import checkpoint_dir
+from marquee.session import scratch_path
 from marquee.sources.tables import read_or_empty
 
 
@@ -29,10 +29,13 @@ def _check_schema(df: DataFrame, path: str, schema: T.StructType) -> None:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and cut its lineage, so that later writes to
-    the tables it was read from cannot change it."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write ``df`` once as a Parquet table in a new folder under the shared checkpoint folder
+    and read it back. This cuts lineage (a lost executor never reruns the upstream shuffles),
+    later passes read only the columns they use, and later writes to the tables ``df`` came
+    from cannot change it."""
+    path = scratch_path(df.sparkSession, "stage")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def write_if_nonempty(df: DataFrame, writer) -> bool:
