@@ -18,14 +18,16 @@ from marquee.session import scratch_path
 from marquee.sources.tables import read_or_empty
 
 
-def _check_schema(df: DataFrame, path: str, schema: T.StructType) -> None:
-    existing = read_or_empty(df.sparkSession, path, schema)
-    stored = df.sparkSession.read.parquet(path).schema if existing.inputFiles() else None
-    if stored is not None:
-        want = {f.name: f.dataType for f in schema.fields}
-        got = {f.name: f.dataType for f in stored.fields}
-        if want != got:
-            raise ValueError(f"schema of {path} differs from the declared schema: {stored.simpleString()}")
+def _check_schema(df: DataFrame, path: str, schema: T.StructType, partition_by: Sequence[str] = ()) -> None:
+    """Refuse to append to an existing table whose stored data columns differ from ``schema``
+    (Parquet itself would accept the mismatched files)."""
+    if not read_or_empty(df.sparkSession, path, schema).inputFiles():
+        return
+    stored = df.sparkSession.read.parquet(path).schema
+    want = {f.name: f.dataType for f in schema.fields if f.name not in partition_by}
+    got = {f.name: f.dataType for f in stored.fields if f.name not in partition_by}
+    if want != got:
+        raise ValueError(f"schema of {path} differs from the declared schema: {stored.simpleString()}")
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -52,7 +54,7 @@ def append_snapshot(df: DataFrame, path: str, schema: T.StructType,
     rebalanced on the partition column first, which splits a very large day into several
     files and merges small ones."""
     out = conform(df, schema)
-    _check_schema(out, path, schema)
+    _check_schema(out, path, schema, partition_by)
 
     def write(d: DataFrame) -> None:
         (d.hint("rebalance", *partition_by).write.mode("append")
@@ -83,7 +85,7 @@ def insert_missing(df: DataFrame, path: str, keys: Sequence[str], schema: T.Stru
     new = materialize(new_keys_only(out, target.select(*keys), keys, null_safe=null_safe))
 
     def write(d: DataFrame) -> None:
-        _check_schema(d, path, schema)
+        _check_schema(d, path, schema, partition_by)
         w = d.write.mode("append")
         if partition_by:
             w = w.partitionBy(*partition_by)
