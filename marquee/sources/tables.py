@@ -26,7 +26,8 @@ def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, table_path(tables_dir, name), TABLES.get(name))
 
 
-def _is_missing_path(err: AnalysisException) -> bool:
+def is_missing_path(err: AnalysisException) -> bool:
+    """True when a read failed only because the path does not exist."""
     cond = err.getCondition() if hasattr(err, "getCondition") else err.getErrorClass()
     return cond == "PATH_NOT_FOUND" or "Path does not exist" in str(err)
 
@@ -37,14 +38,15 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     try:
         return read_table(spark, path, schema)
     except AnalysisException as err:
-        if _is_missing_path(err):
+        if is_missing_path(err):
             return spark.createDataFrame([], schema)
         raise
 
 
 def read_parquet_dir(spark: SparkSession, path: str) -> DataFrame:
-    """A table folder as plain, possibly partitioned Parquet with its stored schema; partition
-    values are kept as strings."""
+    """A table folder as plain, possibly partitioned Parquet with its stored schema and Spark's
+    partition discovery (types of partition values are inferred; use ``read_table`` with a
+    schema to keep a ``date`` partition as text)."""
     return (spark.read.option("recursiveFileLookup", "false")
             .option("basePath", path).parquet(path))
 
