@@ -78,12 +78,15 @@ def backfill_listing_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return backfill_rows(load(spark, tables_dir, "listing_pages"), load(spark, tables_dir, "listing_history"))
 
 
-def write_backfill(spark: SparkSession, pages_path: str, bronze_path: str, days_per_commit: int = 31) -> DataFrame:
-    """Job: append missing days in ascending order, ``days_per_commit`` days per write. Each
-    write re-reads which days Bronze holds, so a rerun or a resume after a stop part way skips
-    every committed day and appends none twice. Returns the failed days with their missing
-    keys."""
+def write_backfill(spark: SparkSession, pages_path: str, bronze_path: str, days_per_commit: int = 31,
+                   only_dates: list[str] | None = None) -> DataFrame:
+    """Job: append missing days (all, or those in ``only_dates``) in ascending order,
+    ``days_per_commit`` days per write. Each write re-reads which days Bronze holds, so a rerun
+    or a resume after a stop part way skips every committed day and appends none twice.
+    Returns the failed days with their missing keys."""
     pages = read_table(spark, pages_path, LISTING_PAGES)
+    if only_dates is not None:
+        pages = pages.where(F.col("date").isin(only_dates))
     while True:
         bronze = read_or_empty(spark, bronze_path, BRONZE_LISTING)
         have = bronze.where(F.col("date").isNotNull()).select("date").distinct()
