@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marquee.schemas import BRONZE_LISTING, LISTING_PAGES
 from marquee.session import scratch_path
+from marquee.sources.sinks import materialize
 from marquee.sources import pages as P
 from marquee.streaming.landing import land_batch, partitioned_table, read_landed, replace_partitions
 
@@ -51,9 +52,10 @@ def start_listing_stream(spark: SparkSession, source: str, raw_path: str, bronze
             return
         land_batch(batch, batch_id, raw_path)
         pages = read_landed(spark, raw_path, LISTING_PAGES).where(F.col("date").isin(days))
-        rows = P.bronze_listing_rows(pages, F.lit(batch_id + 1))
-        replace_partitions(rows, table, "date", days)
-        land_batch(P.element_rejects(pages), batch_id, rejects_path)
+        # Parse the touched days once; rows, present days and rejects are cut from the stage.
+        elements = materialize(P.listing_elements(pages))
+        replace_partitions(P.bronze_rows_from_elements(elements, F.lit(batch_id + 1)), table, "date", days)
+        land_batch(P.rejects_from_elements(elements), batch_id, rejects_path)
 
     writer = _page_stream(spark, source, max_files_per_trigger, file_glob).writeStream.foreachBatch(process)
     writer = writer.option("checkpointLocation", checkpoint)
@@ -73,8 +75,8 @@ def start_day_count_stream(spark: SparkSession, source: str, raw_path: str, coun
             return
         land_batch(batch, batch_id, raw_path)
         pages = read_landed(spark, raw_path, LISTING_PAGES).where(F.col("date").isin(days))
-        counts = (P.flatten_pages(pages).groupBy("date")
-                  .agg(F.count_distinct("movie_id").alias("films")).select("films", "date"))
+        counts = materialize(P.flatten_pages(pages).groupBy("date")
+                             .agg(F.count_distinct("movie_id").alias("films")).select("films", "date"))
         replace_partitions(counts, table, "date", days)
 
     writer = _page_stream(spark, source, max_files_per_trigger, file_glob).writeStream.foreachBatch(process)
