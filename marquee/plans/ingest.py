@@ -9,6 +9,7 @@ Bronze is never loaded again, so loads are safe to rerun and resume.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -78,15 +79,23 @@ def backfill_listing_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return backfill_rows(load(spark, tables_dir, "listing_pages"), load(spark, tables_dir, "listing_history"))
 
 
+@dataclass(frozen=True)
+class BackfillResult:
+    """Outcome of a backfill: rows appended by this run and the days that failed to load."""
+    appended_rows: int
+    failed_days: DataFrame
+
+
 def write_backfill(spark: SparkSession, pages_path: str, bronze_path: str, days_per_commit: int = 31,
-                   only_dates: list[str] | None = None) -> DataFrame:
+                   only_dates: list[str] | None = None) -> BackfillResult:
     """Job: append missing days (all, or those in ``only_dates``) in ascending order,
     ``days_per_commit`` days per write. Each write re-reads which days Bronze holds, so a rerun
     or a resume after a stop part way skips every committed day and appends none twice.
-    Returns the failed days with their missing keys."""
+    Failed days (an element lacking a required key) are reported with their missing keys."""
     pages = read_table(spark, pages_path, LISTING_PAGES)
     if only_dates is not None:
         pages = pages.where(F.col("date").isin(only_dates))
+    appended = 0
     while True:
         bronze = read_or_empty(spark, bronze_path, BRONZE_LISTING)
         have = bronze.where(F.col("date").isNotNull()).select("date").distinct()
@@ -95,8 +104,10 @@ def write_backfill(spark: SparkSession, pages_path: str, bronze_path: str, days_
         # Day strings of the next chunk only: at most ``days_per_commit`` values.
         chunk = [r["date"] for r in loadable.orderBy("date").limit(days_per_commit).collect()]
         if not chunk:
-            return materialize(P.failed_dates(todo))
-        append_snapshot(backfill_rows(pages.where(F.col("date").isin(chunk)), bronze), bronze_path, BRONZE_LISTING)
+            return BackfillResult(appended, materialize(P.failed_dates(todo)))
+        batch = materialize(backfill_rows(pages.where(F.col("date").isin(chunk)), bronze))
+        appended += batch.count()
+        append_snapshot(batch, bronze_path, BRONZE_LISTING)
 
 
 def detail_worklist_ids(pages: DataFrame, bronze: DataFrame, docs: DataFrame) -> DataFrame:

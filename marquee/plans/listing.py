@@ -66,11 +66,13 @@ def silver_listing(bronze: DataFrame, approximate: bool = False) -> DataFrame:
 
 
 def write_silver_listing(spark: SparkSession, bronze_path: str, silver_path: str,
-                         approximate: bool = False) -> None:
+                         approximate: bool = False) -> int:
     """Job: rebuild the Silver listing from Bronze and overwrite the whole table, partitioned
-    by date, under the declared schema."""
+    by date, under the declared schema. Returns the number of rows written."""
     bronze = read_table(spark, bronze_path, BRONZE_LISTING)
-    overwrite_table(silver_listing(bronze, approximate), silver_path, SILVER_LISTING, partition_by=["date"])
+    silver = silver_listing(bronze, approximate)
+    overwrite_table(silver, silver_path, SILVER_LISTING, partition_by=["date"])
+    return silver.count()
 
 
 def build_silver_listing(spark: SparkSession, tables_dir: str) -> DataFrame:

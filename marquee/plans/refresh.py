@@ -15,7 +15,7 @@ from marquee.plans import details as DT
 from marquee.plans import dimensions as DM
 from marquee.plans import ingest as IG
 from marquee.plans import listing as LS
-from marquee.schemas import BRONZE_DETAILS, BRONZE_LISTING, DETAIL_DOCS, LISTING_PAGES
+from marquee.schemas import BRONZE_DETAILS, DETAIL_DOCS, LISTING_PAGES
 from marquee.sources.tables import read_or_empty, read_table
 
 
@@ -53,12 +53,10 @@ def daily_refresh_run(spark: SparkSession, t: Tables,
     stats: list[tuple[str, int]] = []
     newest = read_table(spark, t.listing_pages, LISTING_PAGES).agg(F.max("date")).first()[0]
     stats.append(("land_listing_snapshot", IG.write_listing_snapshots(spark, t.listing_pages, t.listing_snapshots).count()))
-    before = read_or_empty(spark, t.listing_history, BRONZE_LISTING).count()
-    failed = IG.write_backfill(spark, t.listing_pages, t.listing_history, only_dates=[newest] if newest else [])
-    stats.append(("load_bronze_listing", read_or_empty(spark, t.listing_history, BRONZE_LISTING).count() - before))
-    stats.append(("failed_listing_days", failed.count()))
-    LS.write_silver_listing(spark, t.listing_history, t.silver_listing)
-    stats.append(("build_silver_listing", spark.read.parquet(t.silver_listing).count()))
+    loaded = IG.write_backfill(spark, t.listing_pages, t.listing_history, only_dates=[newest] if newest else [])
+    stats.append(("load_bronze_listing", loaded.appended_rows))
+    stats.append(("failed_listing_days", loaded.failed_days.count()))
+    stats.append(("build_silver_listing", LS.write_silver_listing(spark, t.listing_history, t.silver_listing)))
     if fetch is not None:
         responses = IG.fetch_detail_documents(spark, t.listing_pages, t.detail_history, t.detail_docs, fetch)
         stats.append(("fetch_detail_documents", responses.where("status = 200").count()))

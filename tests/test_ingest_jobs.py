@@ -88,10 +88,11 @@ def test_backfill_resumes_without_duplicates(spark, scratch):
     assert sorted(ids, key=ids.get) == sorted(ids) and min(ids.values()) > 5
     # A run that stopped part way: it only got to commit days up to 2024-01-04.
     pages_df(spark, days[:4]).write.parquet(f"{scratch}/first_pages")
-    IG.write_backfill(spark, f"{scratch}/first_pages", bronze, days_per_commit=2)
-    IG.write_backfill(spark, src, bronze, days_per_commit=2)
-    failed = IG.write_backfill(spark, src, bronze, days_per_commit=2)
-    assert [r.date for r in failed.collect()] == ["2024-01-08"]
+    first = IG.write_backfill(spark, f"{scratch}/first_pages", bronze, days_per_commit=2)
+    rest = IG.write_backfill(spark, src, bronze, days_per_commit=2)
+    again = IG.write_backfill(spark, src, bronze, days_per_commit=2)
+    assert (first.appended_rows, rest.appended_rows, again.appended_rows) == (6, 6, 0)
+    assert [r.date for r in again.failed_days.collect()] == ["2024-01-08"]
     got = spark.read.schema(BRONZE_LISTING).parquet(bronze)
     assert got.count() == 1 + 12
     assert got.groupBy("date", "_pos").count().where("count > 1").count() == 0
