@@ -1,6 +1,6 @@
 """Landed detail documents as a stream into Bronze details.
 
-Every file is judged against the Bronze details as they were when the stream first started:
+Every file is checked against the Bronze details as they were when the stream first started:
 that snapshot's keys are saved next to the checkpoint on the first start and reused on every
 restart, so a replayed batch sees exactly what it saw the first time. Each batch's inserted rows
 and rejects are written under that batch's own partition, so a replay rewrites them instead of

@@ -1,4 +1,4 @@
-"""The long-run model is judged on held-out films: area under the ROC curve."""
+"""The long-run model is measured on held-out films: area under the ROC curve."""
 
 from __future__ import annotations
 
