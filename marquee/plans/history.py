@@ -39,7 +39,7 @@ def movie_time_listed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_rating_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Day-over-day change of each film's rating and vote count between consecutive listed
     days; NULL or NaN on either side gives a NULL change."""
-    rows = first_listed_rows(_listing(spark, tables_dir))
+    rows = first_listed_rows(_listing(spark, tables_dir), ["vote_average", "vote_count"])
     w = Window.partitionBy("movie_id").orderBy("date")
     prev = rows.select("movie_id", "date", "vote_average", "vote_count",
                        F.lag("date").over(w).alias("prev_date"),
@@ -54,7 +54,7 @@ def daily_rating_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def vote_count_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Votes each film gained between its first and last day with a vote count."""
-    rows = first_listed_rows(_listing(spark, tables_dir)).where(F.col("vote_count").isNotNull())
+    rows = first_listed_rows(_listing(spark, tables_dir), ["vote_count"]).where(F.col("vote_count").isNotNull())
     g = rows.groupBy("movie_id").agg(F.min(F.struct("date", "vote_count")).alias("f"),
                                      F.max(F.struct("date", "vote_count")).alias("l"))
     return g.select("movie_id", F.col("f.date").alias("first_date"), F.col("l.date").alias("last_date"),
@@ -79,7 +79,7 @@ def daily_listing_turnover(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_rows(listing: DataFrame) -> DataFrame:
     """Per film, its row on its latest listed day (first in load order on that day)."""
-    rows = first_listed_rows(listing)
+    rows = first_listed_rows(listing, ["title", "vote_average", "vote_count", "popularity"])
     latest = rows.groupBy("movie_id").agg(
         F.max(F.struct("date", "title", "vote_average", "vote_count", "popularity")).alias("r"))
     return latest.select("movie_id", "r.date", "r.title", "r.vote_average", "r.vote_count", "r.popularity")
@@ -93,7 +93,7 @@ def movie_latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 def movie_title_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stretches of consecutive listed days during which a film's title stayed exactly the
     same."""
-    rows = first_listed_rows(_listing(spark, tables_dir)).where(F.col("title").isNotNull())
+    rows = first_listed_rows(_listing(spark, tables_dir), ["title"]).where(F.col("title").isNotNull())
     w = Window.partitionBy("movie_id").orderBy("date")
     changed = F.coalesce(F.lag("title").over(w) != F.col("title"), F.lit(True))
     versions = rows.select("movie_id", "date", "title", changed.cast("int").alias("chg")) \
@@ -106,7 +106,7 @@ def movie_title_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_popular_per_day(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` most popular films of each day; ties by movie id. The rank filter lets Spark
     keep only the top ``k`` per day inside each task before the shuffle."""
-    rows = first_listed_rows(_listing(spark, tables_dir))
+    rows = first_listed_rows(_listing(spark, tables_dir), ["popularity"])
     rows = rows.where(F.col("popularity").isNotNull() & ~F.isnan("popularity"))
     rank = F.row_number().over(Window.partitionBy("date").orderBy(F.col("popularity").desc(), "movie_id"))
     return (rows.withColumn("rank", rank).where(F.col("rank") <= k)

@@ -33,9 +33,12 @@ LOAD_ORDER = ["_load_id", "_pos"]
 SILVER_DEFAULTS = {"title": UNTITLED, "vote_average": 0.0, "vote_count": 0, "popularity": 0.0}
 
 
-def first_listed_rows(bronze: DataFrame) -> DataFrame:
+def first_listed_rows(bronze: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Per (movie_id, date), both non-NULL, the Bronze row first in load order, values as
-    stored."""
+    stored. Passing only the ``columns`` a report needs keeps the scan narrow: the packed
+    struct of the dedup would otherwise make every column look used."""
+    if columns is not None:
+        bronze = bronze.select(*KEYS, *LOAD_ORDER, *[c for c in columns if c not in KEYS + LOAD_ORDER])
     return first_per_key(drop_null_keys(bronze, KEYS), KEYS, LOAD_ORDER)
 
 

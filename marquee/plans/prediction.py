@@ -34,7 +34,7 @@ def long_run_examples(listing: DataFrame, details: DataFrame) -> DataFrame:
     first_run = (listing_runs(listing).where(F.col("run_no") == 1)
                  .select("movie_id", F.col("run_start").alias("first_date"),
                          (F.col("days") >= LONG_RUN_DAYS).cast("double").alias("label")))
-    opening = (first_listed_rows(listing).groupBy("movie_id")
+    opening = (first_listed_rows(listing, ["vote_average", "vote_count", "popularity"]).groupBy("movie_id")
                .agg(F.min(F.struct("date", "vote_average", "vote_count", "popularity", "_pos")).alias("o"))
                .select("movie_id",
                        F.when(~F.isnan("o.vote_average"), F.col("o.vote_average")).alias("open_vote_average"),
