@@ -42,9 +42,12 @@ def first_listed_rows(bronze: DataFrame, columns: list[str] | None = None) -> Da
     return first_per_key(drop_null_keys(bronze, KEYS), KEYS, LOAD_ORDER)
 
 
-def clean_listing(bronze: DataFrame, defaults: dict | None = None) -> DataFrame:
-    """First rows per film and day with NULL/NaN values replaced by the Silver defaults."""
-    return impute(first_listed_rows(bronze), defaults or SILVER_DEFAULTS)
+def clean_listing(bronze: DataFrame, defaults: dict | None = None, columns: list[str] | None = None) -> DataFrame:
+    """First rows per film and day with NULL/NaN values replaced by the Silver defaults; with
+    ``columns``, only those value columns are carried."""
+    rows = first_listed_rows(bronze, columns)
+    fill = {c: v for c, v in (defaults or SILVER_DEFAULTS).items() if c in rows.columns}
+    return impute(rows, fill)
 
 
 def quartile_edges(clean: DataFrame, value: str = "vote_average", approximate: bool = False) -> tuple[list, int]:
@@ -90,7 +93,7 @@ def approx_silver_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _quartile_row(spark: SparkSession, tables_dir: str, approximate: bool) -> DataFrame:
-    clean = materialize(clean_listing(load(spark, tables_dir, "listing_history")))
+    clean = materialize(clean_listing(load(spark, tables_dir, "listing_history"), columns=["vote_average"]))
     edges, n = quartile_edges(clean, approximate=approximate)
     return spark.createDataFrame([(*edges, n)], "q1 double, q2 double, q3 double, n bigint")
 
@@ -107,7 +110,7 @@ def approx_vote_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_vote_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per listing day, ``n`` films and the interpolated rating quartiles of that day alone."""
-    clean = clean_listing(load(spark, tables_dir, "listing_history"))
+    clean = clean_listing(load(spark, tables_dir, "listing_history"), columns=["vote_average"])
     q = grouped_exact_quantiles(clean, ["date"], "vote_average")
     return q.select("date", F.col("n").cast("bigint"), "q1", "q2", "q3")
 
@@ -115,7 +118,7 @@ def daily_vote_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def relabelled_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows before the newest loaded day whose category changes once that day is added."""
     bronze = load(spark, tables_dir, "listing_history")
-    clean = materialize(clean_listing(bronze))
+    clean = materialize(clean_listing(bronze, columns=["vote_average"]))
     newest = bronze.agg(F.max("date")).first()[0]
     before = clean.where(F.col("date") < F.lit(newest))
     out = before.select("movie_id", "date", label(quartile_edges(before)[0]).alias("before"),

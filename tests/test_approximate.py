@@ -12,7 +12,7 @@ from marquee.sources.tables import load
 
 
 def _sorted_ratings(spark, tables_dir):
-    clean = listing.clean_listing(load(spark, tables_dir, "listing_history"))
+    clean = listing.clean_listing(load(spark, tables_dir, "listing_history"), columns=["vote_average"])
     return sorted(r[0] for r in clean.select("vote_average").collect())
 
 
