@@ -94,25 +94,37 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float] = QUARTILE
 
 def grouped_exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
                             probs: Sequence[float] = QUARTILES,
-                            names: Sequence[str] = QUARTILE_NAMES) -> DataFrame:
+                            names: Sequence[str] = QUARTILE_NAMES, buckets: int = 256) -> DataFrame:
     """Per group of ``keys``: ``n`` and the interpolated quantiles of ``value`` (NULLs ignored).
 
-    Values are first counted per (group, value) with map-side combining, so a group's repeated
-    values never travel one by one; the ranking window then runs per group on distinct values.
+    Values are first counted per (group, value) with map-side combining. Each group's value
+    range is then cut into ``buckets`` equal-width buckets; a window over the bucket counts of a
+    group (at most ``buckets`` rows) gives each bucket's first rank, and distinct values are
+    ranked inside (group, bucket) partitions. A group holding a large share of all rows is
+    thereby spread over many tasks instead of being sorted in one.
     """
     keys = list(keys)
     vc = (df.where(F.col(value).isNotNull())
           .groupBy(*keys, F.col(value).cast("double").alias("v")).agg(F.count(F.lit(1)).alias("c")))
-    w = Window.partitionBy(*keys).orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    vc = vc.withColumn("end", F.sum("c").over(w)).withColumn("n", F.sum("c").over(Window.partitionBy(*keys)))
-    start = F.col("end") - F.col("c")
+    stats = vc.groupBy(*keys).agg(F.sum("c").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"))
+    width = F.col("hi") / 2 - F.col("lo") / 2
+    bucket = F.when(width > 0, F.least(F.floor((F.col("v") / 2 - F.col("lo") / 2) / width * buckets),
+                                       F.lit(buckets - 1))).otherwise(F.lit(0)).cast("int")
+    vb = vc.join(stats, keys).withColumn("b", bucket)
+    per_bucket = vb.groupBy(*keys, "b").agg(F.sum("c").alias("bc"))
+    before = Window.partitionBy(*keys).orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
+    per_bucket = per_bucket.withColumn("start", F.coalesce(F.sum("bc").over(before), F.lit(0)))
+    within = Window.partitionBy(*keys, "b").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = (vb.join(per_bucket.select(*keys, "b", "start"), keys + ["b"])
+              .withColumn("end", F.col("start") + F.sum("c").over(within)))
+    first = F.col("end") - F.col("c")
     aggs, finals = [F.max("n").alias("n")], []
     for i, (p, name) in enumerate(zip(probs, names)):
         h, a, b = _rank_positions(F.col("n"), p)
-        aggs += [F.max(F.when((start <= a) & (a < F.col("end")), F.col("v"))).alias(f"__lo{i}"),
-                 F.max(F.when((start <= b) & (b < F.col("end")), F.col("v"))).alias(f"__hi{i}")]
+        aggs += [F.max(F.when((first <= a) & (a < F.col("end")), F.col("v"))).alias(f"__lo{i}"),
+                 F.max(F.when((first <= b) & (b < F.col("end")), F.col("v"))).alias(f"__hi{i}")]
         finals.append(lerp(F.col(f"__lo{i}"), F.col(f"__hi{i}"), h - a).alias(name))
-    return vc.groupBy(*keys).agg(*aggs).select(*keys, "n", *finals)
+    return ranked.groupBy(*keys).agg(*aggs).select(*keys, "n", *finals)
 
 
 def approx_quantiles(df: DataFrame, value: str, probs: Sequence[float] = QUARTILES,

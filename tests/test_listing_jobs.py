@@ -91,6 +91,19 @@ def test_equal_quartiles_lowest_label_wins(spark):
     assert got == ["Excelente", "Mala", "Mala", "Mala", "Mala"]
 
 
+def test_grouped_quartiles_spread_over_buckets_match_numpy(spark):
+    import numpy as np
+    rng = np.random.default_rng(5)
+    groups = {"hot": np.concatenate([rng.integers(0, 3, 500).astype(float), rng.normal(5, 2, 1500)]),
+              "cold": rng.exponential(2.0, 40)}
+    df = spark.createDataFrame([(g, float(v)) for g, vs in groups.items() for v in vs], "g string, v double")
+    got = {r.g: r for r in grouped_exact_quantiles(df, ["g"], "v", probs=(0.05, 0.5, 0.95),
+                                                   names=("a", "b", "c"), buckets=8).collect()}
+    for g, vs in groups.items():
+        assert got[g].n == len(vs)
+        assert [got[g].a, got[g].b, got[g].c] == pytest.approx(list(np.quantile(vs, [0.05, 0.5, 0.95])), rel=1e-12)
+
+
 def test_grouped_quartiles_match_numpy(spark):
     import numpy as np
     rows = [("a", 1.0), ("a", 2.0), ("a", 4.0), ("a", 4.0), ("b", 3.0), ("b", None)]
