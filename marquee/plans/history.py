@@ -121,6 +121,28 @@ def approx_distinct_movies_per_day(spark: SparkSession, tables_dir: str) -> Data
     return listing.groupBy("date").agg(est.cast("bigint").alias("films"))
 
 
+def rating_trend_per_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per film and continuous run: its first and last rated day's rating and the least-squares
+    slope of the rating against the loaded-day number, i.e. rating change per listed day.
+    Ratings are the first row per film and day in load order; NULL and NaN ratings are skipped.
+    The slope is NULL for runs with fewer than two rated days."""
+    listing = _listing(spark, tables_dir)
+    fd = numbered_film_days(listing)
+    island = F.col("day_no") - F.row_number().over(Window.partitionBy("movie_id").orderBy("day_no"))
+    rated = first_listed_rows(listing, ["vote_average"]).where(~F.isnan("vote_average")).select("movie_id", "date", "vote_average")
+    days = fd.withColumn("island", island).join(rated, ["movie_id", "date"], "left")
+    point = F.when(F.col("vote_average").isNotNull(), F.struct("date", "vote_average"))
+    runs = days.groupBy("movie_id", "island").agg(
+        F.min("date").alias("run_start"), F.max("date").alias("run_end"),
+        F.count(F.lit(1)).cast("int").alias("days"), F.count("vote_average").cast("int").alias("rated_days"),
+        F.min(point).alias("f"), F.max(point).alias("l"),
+        F.regr_slope("vote_average", F.col("day_no").cast("double")).alias("slope"))
+    run_no = F.row_number().over(Window.partitionBy("movie_id").orderBy("island"))
+    return runs.select("movie_id", run_no.cast("int").alias("run_no"), "run_start", "run_end", "days", "rated_days",
+                       F.col("f.vote_average").alias("first_rating"), F.col("l.vote_average").alias("last_rating"),
+                       "slope")
+
+
 def listed_days_per_film(listing: DataFrame) -> DataFrame:
     """Per film: ``days_listed``, the number of distinct listed days."""
     return film_days(listing).groupBy("movie_id").agg(F.count(F.lit(1)).cast("int").alias("days_listed"))

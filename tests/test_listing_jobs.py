@@ -142,3 +142,22 @@ def test_relabelled_rows_on_a_new_day(spark):
     a = labels(clean.withColumn("rating_category", L.label(L.quartile_edges(clean)[0])))
     changed = {k for k in b if b[k] != a[k]}
     assert changed == {(1, "2024-01-01"), (3, "2024-01-01")}
+
+
+def test_rating_trend_slope_matches_least_squares(spark, scratch):
+    import os
+    import numpy as np
+    from marquee.plans.history import rating_trend_per_run
+    # Film 1 runs three loaded days with ratings 5, 6, 8 then returns after a gap; film 2 gives
+    # the loaded days in between; a NaN rating is skipped.
+    rows = [("2024-01-01", 1, 0, 1, "A", 5.0, 1, 1.0), ("2024-01-02", 1, 0, 1, "A", 6.0, 1, 1.0),
+            ("2024-01-03", 1, 0, 1, "A", 8.0, 1, 1.0), ("2024-01-04", 1, 0, 2, "B", 1.0, 1, 1.0),
+            ("2024-01-05", 1, 0, 1, "A", float("nan"), 1, 1.0), ("2024-01-06", 1, 0, 1, "A", 7.0, 1, 1.0)]
+    folder = os.path.join(scratch, "t")
+    bronze(spark, rows).write.parquet(os.path.join(folder, "listing_history.parquet"))
+    got = {(r.movie_id, r.run_no): r for r in rating_trend_per_run(spark, folder).collect()}
+    first = got[(1, 1)]
+    assert (first.days, first.rated_days, first.first_rating, first.last_rating) == (3, 3, 5.0, 8.0)
+    assert first.slope == pytest.approx(np.polyfit([1, 2, 3], [5.0, 6.0, 8.0], 1)[0])
+    second = got[(1, 2)]
+    assert (second.run_start, second.run_end, second.rated_days, second.slope) == ("2024-01-05", "2024-01-06", 1, None)
