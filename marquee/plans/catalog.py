@@ -128,11 +128,24 @@ def budget_runtime_by_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.avg(F.when(F.col("runtime") > 0, F.col("runtime"))).alias("avg_runtime"))
 
 
+def release_dates(details: DataFrame) -> DataFrame:
+    """Per film, the earliest release date that is a valid ``yyyy-MM-dd`` calendar date."""
+    d = drop_null_keys(details, ["movie_id"])
+    return (d.select("movie_id", parse_date(F.col("release_date")).alias("release_date"))
+            .where(F.col("release_date").isNotNull()).groupBy("movie_id").agg(F.min("release_date").alias("release_date")))
+
+
+def days_listed_by_release_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seasonality of time in theatres: per release month (1-12) of listed films with a valid
+    release date, the number of films and the mean and largest number of days listed."""
+    months = release_dates(load(spark, tables_dir, "detail_history")).select(
+        "movie_id", F.month("release_date").alias("release_month"))
+    return _days_listed_by(load(spark, tables_dir, "listing_history"), months, "release_month")
+
+
 def release_to_listing_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days from each film's earliest valid release date to its first listed day."""
-    d = drop_null_keys(load(spark, tables_dir, "detail_history"), ["movie_id"])
-    released = (d.select("movie_id", parse_date(F.col("release_date")).alias("release_date"))
-                .where(F.col("release_date").isNotNull()).groupBy("movie_id").agg(F.min("release_date").alias("release_date")))
+    released = release_dates(load(spark, tables_dir, "detail_history"))
     first = (film_days(load(spark, tables_dir, "listing_history"))
              .groupBy("movie_id").agg(F.min("date").alias("first_date")))
     j = released.join(first, "movie_id")
