@@ -1,12 +1,17 @@
 """Connected components of items linked through shared attributes.
 
 Items and attributes form a bipartite graph given as (item, attribute) edges. Labels start as
-the item ids; each round every attribute takes the smallest label of its items and every item
-the smallest label of its attributes. Rounds repeat until no label changes, so the number of
-rounds follows the graph's diameter. Pairs of items are never materialised: a popular attribute
-costs one aggregate row, not a quadratic number of links, and its minimum is combined inside
-each map task before the shuffle. Each round's labels are checkpointed to the shared checkpoint
-folder, which keeps the lineage short and lets a lost executor's work be recovered from there.
+the item ids; each round every attribute takes the smallest label of its items, every item the
+smallest label of its attributes, and then every item jumps to its label's own label (labels
+are item ids of the same component, so this never leaves the component). The jump halves the
+remaining distance along chains, so the number of rounds grows with the logarithm of the
+graph's diameter rather than the diameter itself. Rounds repeat until no label changes.
+
+Pairs of items are never materialised: a popular attribute costs one aggregate row, not a
+quadratic number of links, and its minimum is combined inside each map task before the shuffle.
+A large component makes its label a hot join key in the jump; adaptive execution splits that
+partition. Each round's labels are staged in the shared checkpoint folder, which keeps the
+lineage short and lets a lost executor's work be recovered from there.
 """
 
 from __future__ import annotations
@@ -25,10 +30,15 @@ def connected_components(items: DataFrame, edges: DataFrame, max_rounds: int = 1
     for _ in range(max_rounds):
         attr_min = (edges.join(labels, "item").groupBy("attr").agg(F.min("component").alias("c")))
         item_min = edges.join(attr_min, "attr").groupBy("item").agg(F.min("c").alias("c"))
-        updated = (labels.join(item_min, "item", "left")
-                   .select("item", F.least("component", F.coalesce("c", "component")).alias("component"),
-                           (F.coalesce(F.col("c"), F.col("component")) < F.col("component")).alias("changed")))
-        updated = materialize(updated)
+        stepped = (labels.join(item_min, "item", "left")
+                   .select("item", F.col("component").alias("old"),
+                           F.least("component", F.coalesce("c", "component")).alias("component")))
+        # Pointer jump: take the label of the item named by the label.
+        hop = stepped.select(F.col("item").alias("component"), F.col("component").alias("jump"))
+        updated = materialize(
+            stepped.join(hop, "component", "left")
+            .select("item", F.least("component", F.coalesce("jump", "component")).alias("component"), "old")
+            .withColumn("changed", F.col("component") < F.col("old")).drop("old"))
         labels = updated.select("item", "component")
         if updated.where("changed").isEmpty():
             return labels
