@@ -14,5 +14,5 @@ per AS (
 ),
 names AS (SELECT iso2, min(country_common) AS country_common FROM country_codes GROUP BY iso2)
 SELECT per.country_code, names.country_common, per.films::BIGINT AS films, per.film_days::BIGINT AS film_days,
-       per.films / tot.films AS film_share, per.film_days / tot.days AS day_share
-FROM per CROSS JOIN tot LEFT JOIN names ON names.iso2 = per.country_code
+       per.films / (SELECT films FROM tot) AS film_share, per.film_days / (SELECT days FROM tot) AS day_share
+FROM per LEFT JOIN names ON names.iso2 = per.country_code

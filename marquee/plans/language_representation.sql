@@ -9,5 +9,5 @@ per AS (
   FROM fl JOIN considered USING (movie_id) GROUP BY original_language
 )
 SELECT per.original_language, k.Language, per.films::BIGINT AS films, per.film_days::BIGINT AS film_days,
-       per.films / tot.films AS film_share, per.film_days / tot.days AS day_share
-FROM per CROSS JOIN tot LEFT JOIN language_codes k ON k.ISO_code = per.original_language
+       per.films / (SELECT films FROM tot) AS film_share, per.film_days / (SELECT days FROM tot) AS day_share
+FROM per LEFT JOIN language_codes k ON k.ISO_code = per.original_language

@@ -44,3 +44,13 @@ def test_company_components_match_union_find(spark, sf001):
     for c in want.values():
         sizes[c] = sizes.get(c, 0) + 1
     assert got == {m: (c, sizes[c]) for m, c in want.items()}
+
+
+def test_long_chain_collapses_to_its_smallest_item(spark):
+    # Items 1..200 linked in a chain (i and i+1 share attribute i), listed in reverse so the
+    # smallest id starts at the far end of the propagation order.
+    n = 200
+    items = spark.createDataFrame([(i,) for i in range(n, 0, -1)], "item long")
+    edges = spark.createDataFrame([(i, i) for i in range(1, n)] + [(i + 1, i) for i in range(1, n)], "item long, attr long")
+    got = {r.component for r in connected_components(items, edges).collect()}
+    assert got == {1}
