@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee.operators.runs import film_days, listing_runs, loaded_days, numbered_film_days
+from marquee.operators.runs import film_days, loaded_days, numbered_film_days
+from marquee.operators.runs import listing_runs as runs_of_films
 from marquee.plans.listing import first_listed_rows
 from marquee.sources.tables import load
 
@@ -19,14 +20,14 @@ def _listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load(spark, tables_dir, "listing_history")
 
 
-def listing_runs_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def listing_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each film's continuous runs in theatres."""
-    return listing_runs(_listing(spark, tables_dir))
+    return runs_of_films(_listing(spark, tables_dir))
 
 
 def time_listed(listing: DataFrame) -> DataFrame:
     """Per film: first and last listed day, days listed and number of runs."""
-    return (listing_runs(listing).groupBy("movie_id")
+    return (runs_of_films(listing).groupBy("movie_id")
             .agg(F.min("run_start").alias("first_date"), F.max("run_end").alias("last_date"),
                  F.sum("days").cast("int").alias("days_listed"), F.count(F.lit(1)).cast("int").alias("runs")))
 

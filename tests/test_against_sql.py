@@ -17,7 +17,6 @@ QUERIES = {}
 for module in (catalog, details, dimensions, history, ingest, listing, profiling, detail_stream, listing_stream):
     for name in dir(module):
         QUERIES.setdefault(name, getattr(module, name))
-QUERIES["listing_runs"] = history.listing_runs_report
 
 SQL_DIR = os.path.dirname(plans_pkg.__file__)
 SQL = {os.path.basename(p)[:-4]: open(p).read() for p in sorted(glob.glob(os.path.join(SQL_DIR, "*.sql")))}

@@ -21,8 +21,6 @@ NAMES = [n for n in SQL_NAMES if not n.startswith("stream_")] + [
 
 
 def _query(name):
-    if name == "listing_runs":
-        return history.listing_runs_report
     for module in MODULES:
         if hasattr(module, name):
             return getattr(module, name)
