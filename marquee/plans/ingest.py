@@ -51,6 +51,25 @@ def load_bronze_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.bronze_listing_rows(pages, next_load_id(load(spark, tables_dir, "listing_history")))
 
 
+def write_bronze_listing(spark: SparkSession, pages_path: str, bronze_path: str,
+                         dates: list[str] | None = None) -> BackfillResult:
+    """Job: append the listing of ``dates`` (default: the newest day of the page table) to the
+    Bronze listing as one new load, under the date partitions and the declared schema. A day
+    with an element lacking a required key writes nothing and is reported; an empty day writes
+    nothing. Loading a day again appends it again, as a new load."""
+    pages = read_table(spark, pages_path, LISTING_PAGES)
+    if dates is None:
+        newest = pages.agg(F.max("date")).first()[0]
+        dates = [newest] if newest is not None else []
+    chosen = pages.where(F.col("date").isin(dates))
+    bronze = read_or_empty(spark, bronze_path, BRONZE_LISTING)
+    elements = materialize(P.listing_elements(chosen))
+    rows = materialize(P.bronze_rows_from_elements(elements, next_load_id(bronze)))
+    appended = rows.count()
+    append_snapshot(rows, bronze_path, BRONZE_LISTING)
+    return BackfillResult(appended, P.summarize_rejects(P.rejects_from_elements(elements)))
+
+
 def listing_element_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Kept listing elements lacking required keys, which fail their whole day."""
     return P.element_rejects(load(spark, tables_dir, "listing_pages"))

@@ -109,3 +109,17 @@ def test_heal_ledger_is_idempotent(spark, scratch):
     for _ in range(2):
         DT.write_healed_ledger(spark, f"{scratch}/silver", f"{scratch}/ledger")
         assert sorted(r.movie_id for r in spark.read.parquet(f"{scratch}/ledger").collect()) == [1, 2, 3]
+
+
+def test_country_bridge_merge_is_keyed_on_film_and_code(spark, scratch):
+    details = spark.createDataFrame(
+        [(1, "A", None, None, [], None, None, ["US", "GB", None], None, [], None),
+         (2, "B", None, None, [], None, None, ["US"], None, [], None),
+         (3, "C", None, None, [], None, None, [], None, [], None)], BRONZE_DETAILS)
+    _write(spark, details, f"{scratch}/bronze", BRONZE_DETAILS)
+    _write(spark, spark.createDataFrame([("US", "United States", None), ("US", "America", None)], COUNTRY_CODES),
+           f"{scratch}/countries", COUNTRY_CODES)
+    first = DM.write_movie_country_bridge(spark, f"{scratch}/bronze", f"{scratch}/countries", f"{scratch}/bridge")
+    assert {(r.movie_id, r.country_code, r.country_common) for r in first.collect()} == \
+        {(1, "US", "America"), (1, "GB", None), (2, "US", "America")}
+    assert DM.write_movie_country_bridge(spark, f"{scratch}/bronze", f"{scratch}/countries", f"{scratch}/bridge").count() == 0

@@ -127,3 +127,18 @@ def test_fetch_by_key_calls_once_per_distinct_key(spark):
     keys = spark.createDataFrame([(1,), (1,), (2,), (None,)], "movie_id long")
     out = fetch_by_key(keys, lambda k: (200, str(k)), partitions=2)
     assert sorted((r.key, r.body) for r in out.collect()) == [(1, "1"), (2, "2")]
+
+
+def test_bronze_load_of_chosen_days_appends_again_on_reload(spark, scratch):
+    bad_day = [page("2024-01-09", 1, 200, json.dumps({"results": [{"id": 1, "title": "A"}]}))]
+    src, bronze = f"{scratch}/pages", f"{scratch}/bronze"
+    pages_df(spark, DAY + bad_day).write.parquet(src)
+    first = IG.write_bronze_listing(spark, src, bronze, ["2024-01-01", "2024-01-09"])
+    assert first.appended_rows == 5
+    assert [(r.date, r.missing_keys) for r in first.failed_days.collect()] == \
+        [("2024-01-09", ["popularity", "vote_average", "vote_count"])]
+    again = IG.write_bronze_listing(spark, src, bronze, ["2024-01-01"])
+    got = spark.read.schema(BRONZE_LISTING).parquet(bronze)
+    assert again.appended_rows == 5 and got.count() == 10
+    assert sorted(r._load_id for r in got.select("_load_id").distinct().collect()) == [1, 2]
+    assert IG.write_bronze_listing(spark, src, bronze).appended_rows == 0  # the newest day failed
