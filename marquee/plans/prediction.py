@@ -82,6 +82,9 @@ def predict_long_run_from(listing: DataFrame, details: DataFrame, train_before:
                          for c in NUMERIC_FEATURES})
     train = ex.where(F.col("first_date") < train_before)
     scored = ex.where((F.col("first_date") >= predict_from) & (F.col("first_date") <= predict_to))
+    if train.isEmpty():
+        # Nothing opened before the cut-off: no evidence either way.
+        return scored.select("movie_id", F.lit(0.5).alias("prob"))
     model = long_run_model().fit(train)
     out = model.transform(scored)
     return out.select("movie_id", vector_to_array("probability")[1].alias("prob"))

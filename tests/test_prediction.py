@@ -50,3 +50,12 @@ def test_first_run_label_uses_loaded_days(spark):
     from marquee.operators.runs import listing_runs
     runs = {(r.movie_id, r.run_no): r.days for r in listing_runs(listing).collect()}
     assert runs[(1, 1)] == 3 and runs[(2, 1)] == 1 and runs[(2, 2)] == 1
+
+
+def test_no_training_films_gives_neutral_scores(spark, sf001):
+    from marquee.plans.prediction import predict_long_run_from
+    listing = load(spark, sf001, "listing_history")
+    details = load(spark, sf001, "detail_history")
+    pred = predict_long_run_from(listing, details, train_before="2000-01-01")
+    probs = {r.prob for r in pred.collect()}
+    assert probs == {0.5}
