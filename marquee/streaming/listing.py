@@ -38,6 +38,23 @@ def _touched_days(batch: DataFrame) -> list[str]:
     return [r["date"] for r in batch.select("date").distinct().collect() if r["date"] is not None]
 
 
+def apply_listing_batch(batch: DataFrame, batch_id: int, raw_path: str, bronze_table: str,
+                        rejects_path: str) -> None:
+    """One micro-batch: land its responses under its batch id, rebuild the days it touched from
+    every landed response, replace those days in Bronze and record the rejects. Applying the
+    same batch again (a replay) leaves the same tables."""
+    spark = batch.sparkSession
+    days = _touched_days(batch)
+    if not days:
+        return
+    land_batch(batch, batch_id, raw_path)
+    pages = read_landed(spark, raw_path, LISTING_PAGES).where(F.col("date").isin(days))
+    # Parse the touched days once; rows, present days and rejects are cut from the stage.
+    elements = materialize(P.listing_elements(pages))
+    replace_partitions(P.bronze_rows_from_elements(elements, F.lit(batch_id + 1)), bronze_table, "date", days)
+    land_batch(P.rejects_from_elements(elements), batch_id, rejects_path)
+
+
 def start_listing_stream(spark: SparkSession, source: str, raw_path: str, bronze_path: str,
                          rejects_path: str, checkpoint: str, max_files_per_trigger: int | None = None,
                          available_now: bool = True, file_glob: str | None = None) -> StreamingQuery:
@@ -47,15 +64,7 @@ def start_listing_stream(spark: SparkSession, source: str, raw_path: str, bronze
     table = partitioned_table(spark, bronze_path, BRONZE_LISTING, "date")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        days = _touched_days(batch)
-        if not days:
-            return
-        land_batch(batch, batch_id, raw_path)
-        pages = read_landed(spark, raw_path, LISTING_PAGES).where(F.col("date").isin(days))
-        # Parse the touched days once; rows, present days and rejects are cut from the stage.
-        elements = materialize(P.listing_elements(pages))
-        replace_partitions(P.bronze_rows_from_elements(elements, F.lit(batch_id + 1)), table, "date", days)
-        land_batch(P.rejects_from_elements(elements), batch_id, rejects_path)
+        apply_listing_batch(batch, batch_id, raw_path, table, rejects_path)
 
     writer = _page_stream(spark, source, max_files_per_trigger, file_glob).writeStream.foreachBatch(process)
     writer = writer.option("checkpointLocation", checkpoint)

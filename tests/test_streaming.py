@@ -82,3 +82,27 @@ def test_detail_stream_equals_batch_load(spark, sf001):
     got = SD.stream_detail_docs(spark, sf001)
     want = ingest.load_bronze_details(spark, sf001)
     assert normalize(got.collect()) == normalize(want.collect())
+
+
+def test_replaying_a_batch_leaves_the_same_tables(spark, sf001, scratch):
+    from marquee.streaming.landing import partitioned_table
+    pages = load(spark, sf001, "listing_pages")
+    first_days = [r.date for r in pages.select("date").distinct().orderBy("date").limit(3).collect()]
+    batch0 = pages.where(F.col("date").isin(first_days[:2]))
+    batch1 = pages.where(F.col("date").isin(first_days[1:]))
+    base = f"{scratch}/replay"
+    table = partitioned_table(spark, f"{base}/bronze", BRONZE_LISTING, "date")
+
+    def snapshot():
+        return normalize(spark.read.schema(BRONZE_LISTING).parquet(f"{base}/bronze").collect())
+
+    SL.apply_listing_batch(batch0, 0, f"{base}/raw", table, f"{base}/rejects")
+    SL.apply_listing_batch(batch1, 1, f"{base}/raw", table, f"{base}/rejects")
+    once = snapshot()
+    # A crash after batch 1's writes: the engine replays batch 1 with the same id and rows.
+    SL.apply_listing_batch(batch1, 1, f"{base}/raw", table, f"{base}/rejects")
+    assert snapshot() == once
+    assert spark.read.parquet(f"{base}/raw").count() == batch0.count() + batch1.count()
+    want = ingest.load_bronze_listing(spark, sf001).where(F.col("date").isin(first_days)).drop("_load_id")
+    got = spark.read.schema(BRONZE_LISTING).parquet(f"{base}/bronze").select(*want.columns)
+    assert normalize(got.collect()) == normalize(want.collect())
