@@ -9,21 +9,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from marquee.operators.clean import conform
 from marquee.operators.incremental import new_keys_only
 from marquee.session import scratch_path
-from marquee.sources.tables import read_or_empty
+from marquee.sources.tables import is_missing_path, read_or_empty
 
 
 def _check_schema(df: DataFrame, path: str, schema: T.StructType, partition_by: Sequence[str] = ()) -> None:
     """Refuse to append to an existing table whose stored data columns differ from ``schema``
     (Parquet itself would accept the mismatched files)."""
-    if not read_or_empty(df.sparkSession, path, schema).inputFiles():
-        return
-    stored = df.sparkSession.read.parquet(path).schema
+    try:
+        stored = df.sparkSession.read.parquet(path).schema
+    except AnalysisException as err:
+        if is_missing_path(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return
+        raise
     want = {f.name: f.dataType for f in schema.fields if f.name not in partition_by}
     got = {f.name: f.dataType for f in stored.fields if f.name not in partition_by}
     if want != got:
