@@ -144,6 +144,16 @@ def rating_trend_per_run(spark: SparkSession, tables_dir: str) -> DataFrame:
                        "slope")
 
 
+def listing_position_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each film's position in each day's listing (0-based, from the first load of the day) and
+    the change since its previous listed day; negative means it moved up the listing."""
+    rows = first_listed_rows(_listing(spark, tables_dir), [])
+    w = Window.partitionBy("movie_id").orderBy("date")
+    prev = F.lag("_pos").over(w)
+    return rows.select("movie_id", "date", F.col("_pos").alias("position"), prev.alias("prev_position"),
+                       (F.col("_pos") - prev).alias("position_change"))
+
+
 def listed_days_per_film(listing: DataFrame) -> DataFrame:
     """Per film: ``days_listed``, the number of distinct listed days."""
     return film_days(listing).groupBy("movie_id").agg(F.count(F.lit(1)).cast("int").alias("days_listed"))
