@@ -20,6 +20,7 @@ from marquee.functions.columns import distinct_ids, parse_date
 from marquee.operators.clean import drop_null_keys
 from marquee.operators.runs import listing_runs
 from marquee.plans.listing import first_listed_rows
+from marquee.sources.sinks import materialize
 from marquee.sources.tables import load
 
 LONG_RUN_DAYS = 28
@@ -80,6 +81,8 @@ def predict_long_run_from(listing: DataFrame, details: DataFrame, train_before:
     # Unknown values become a sentinel far below any real value, so the trees can split them off.
     ex = ex.withColumns({c: F.when(F.col(c).isNull() | F.isnan(c), F.lit(-1.0e9)).otherwise(F.col(c))
                          for c in NUMERIC_FEATURES})
+    # One film per row: staged once, then read by the fit (many passes) and the scoring.
+    ex = materialize(ex)
     train = ex.where(F.col("first_date") < train_before)
     scored = ex.where((F.col("first_date") >= predict_from) & (F.col("first_date") <= predict_to))
     if train.isEmpty():
