@@ -41,9 +41,20 @@ def partitioned_table(spark: SparkSession, path: str, schema: T.StructType, part
     part = next(f for f in schema.fields if f.name == partition_col)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}, `{part.name}` {part.dataType.simpleString()}) "
               f"USING parquet PARTITIONED BY (`{partition_col}`) LOCATION '{_quote(path)}'")
+    if _has_data(spark, path):
+        # A restart in a new session: make partitions written before known to the catalog.
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
     return name
 
 
+def _has_data(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except AnalysisException:
+        return False
+
+
 def _quote(text: str) -> str:
     return text.replace("\\", "\\\\").replace("'", "\\'")
 

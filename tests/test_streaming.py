@@ -106,3 +106,29 @@ def test_replaying_a_batch_leaves_the_same_tables(spark, sf001, scratch):
     want = ingest.load_bronze_listing(spark, sf001).where(F.col("date").isin(first_days)).drop("_load_id")
     got = spark.read.schema(BRONZE_LISTING).parquet(f"{base}/bronze").select(*want.columns)
     assert normalize(got.collect()) == normalize(want.collect())
+
+
+def test_restart_in_a_new_process(spark, scratch):
+    import subprocess
+    import sys
+    # Made-up responses: day 2 loads, then a late failed page 1 empties it; day 3 stays.
+    ok = '{"results": [{"id": 1, "title": "A", "vote_average": 7, "vote_count": 3, "popularity": 1.5}]}'
+    batches = [[("2024-01-02", 1, 200, ok, "2024-01-02 06:00:00"), ("2024-01-03", 1, 200, ok, "2024-01-03 06:00:00")],
+               [("2024-01-02", 1, 503, "Service Unavailable", "2024-01-05 06:00:00"),
+                ("2024-01-03", 2, 200, ok.replace('"id": 1', '"id": 2'), "2024-01-05 06:00:00")]]
+    src = f"{scratch}/src"
+    os.makedirs(src)
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    for i, rows in enumerate(batches):
+        df = spark.createDataFrame(rows, "date string, page int, status int, body string, ts string") \
+            .select("date", "page", "status", "body", F.col("ts").cast("timestamp_ntz").alias("fetched_at"))
+        df.coalesce(1).write.parquet(f"{scratch}/staged{i}")
+        f = [n for n in os.listdir(f"{scratch}/staged{i}") if n.endswith(".parquet")][0]
+        os.link(f"{scratch}/staged{i}/{f}", f"{src}/batch{i}.parquet")
+        done = subprocess.run([sys.executable, "-m", "tests.stream_child", scratch, src], cwd=root,
+                              capture_output=True, text=True, timeout=600)
+        assert done.returncode == 0, done.stderr[-2000:]
+    rows = sorted((r.date, r._pos, r.movie_id) for r in spark.read.schema(BRONZE_LISTING).parquet(f"{scratch}/bronze").collect())
+    assert rows == [("2024-01-03", 0, 1), ("2024-01-03", 1, 2)]
+    counts = sorted((r.date, r.films) for r in spark.read.schema(SL.DAY_COUNTS).parquet(f"{scratch}/counts").collect())
+    assert counts == [("2024-01-03", 2)]
