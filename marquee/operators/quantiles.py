@@ -36,58 +36,86 @@ def lerp_value(lo: float, hi: float, t: float) -> float:
 
 
 def exact_quantile_values(df: DataFrame, value: str, probs: Sequence[float] = QUARTILES,
-                          buckets: int = 4096) -> tuple[list[float | None], int]:
+                          buckets: int = 4096, max_bucket_rows: int = 20_000_000) -> tuple[list[float | None], int]:
     """Interpolated quantiles of the non-NULL ``value`` column and its count ``n``.
 
-    Three small jobs over ``df`` (which should be cheap to rescan, e.g. checkpointed):
-    the count and range; the number of values per equal-width bucket (at most ``buckets`` rows
-    reach the driver); then, inside only the buckets holding a wanted rank, a per-bucket ranking
-    of distinct values that returns at most two values per probability.
+    Small jobs over ``df`` (which should be cheap to rescan, e.g. staged): the count and range;
+    the number of values per equal-width bucket (at most ``buckets`` rows reach the driver);
+    then, inside only the buckets holding a wanted rank, a per-bucket ranking of distinct values
+    that returns at most two values per probability. A wanted bucket with more than
+    ``max_bucket_rows`` rows is first cut again over its own range, so no single ranking task
+    grows with a concentrated distribution.
     """
     vals = df.select(F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull())
     st = vals.agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).first()
     n = int(st["n"])
     if n == 0:
         return [None] * len(probs), 0
-    lo, hi = float(st["lo"]), float(st["hi"])
     positions = []
     for p in probs:
         h = p * (n - 1)
         a = math.floor(h)
         positions.append((h, a, min(a + 1, n - 1)))
     wanted = sorted({r for _, a, b in positions for r in (a, b)})
+    at = _values_at_ranks(vals, wanted, float(st["lo"]), float(st["hi"]), buckets, max_bucket_rows)
+    return [lerp_value(at[a], at[b], h - a) for h, a, b in positions], n
+
 
+def _bucket_of(lo: float, hi: float, buckets: int) -> Column:
+    # Monotone in the value; halves keep the width finite for extreme doubles.
     width = hi / 2 - lo / 2
     if width > 0:
-        bucket = F.least(F.floor((F.col("v") / 2 - F.lit(lo / 2)) / F.lit(width) * buckets), F.lit(buckets - 1)).cast("int")
-    else:
-        bucket = F.lit(0)
+        return F.least(F.floor((F.col("v") / 2 - F.lit(lo / 2)) / F.lit(width) * buckets), F.lit(buckets - 1)).cast("int")
+    return F.lit(0)
+
+
+def _values_at_ranks(vals: DataFrame, ranks: list[int], lo: float, hi: float, buckets: int,
+                     max_bucket_rows: int, depth: int = 0) -> dict[int, float]:
+    """Values at 0-based ascending ``ranks`` of ``vals`` (column ``v``, all within [lo, hi])."""
+    bucket = _bucket_of(lo, hi, buckets)
     counts = sorted((r["b"], r["c"]) for r in vals.groupBy(bucket.alias("b")).agg(F.count(F.lit(1)).alias("c")).collect())
-    # Rank r lives in bucket b at offset r - start(b).
-    targets, start, i = {}, 0, 0
+    targets: dict[int, list[tuple[int, int]]] = {}
+    sizes, start, i = dict(counts), 0, 0
     for b, c in counts:
-        while i < len(wanted) and wanted[i] < start + c:
-            targets.setdefault(b, []).append((wanted[i], wanted[i] - start))
+        while i < len(ranks) and ranks[i] < start + c:
+            targets.setdefault(b, []).append((ranks[i], ranks[i] - start))
             i += 1
         start += c
-    spark_targets = df.sparkSession.createDataFrame(
-        [(b, r, off) for b, lst in targets.items() for r, off in lst], "b int, rank long, off long")
-    per_value = (vals.withColumn("b", bucket).join(F.broadcast(spark_targets.select("b").distinct()), "b")
-                 .groupBy("b", "v").agg(F.count(F.lit(1)).alias("c")))
-    w = Window.partitionBy("b").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = per_value.withColumn("end", F.sum("c").over(w))
-    hits = (ranked.join(F.broadcast(spark_targets), "b")
-            .where((F.col("off") >= F.col("end") - F.col("c")) & (F.col("off") < F.col("end")))
-            .select("rank", "v").collect())
-    at = {int(r["rank"]): float(r["v"]) for r in hits}
-    return [lerp_value(at[a], at[b], h - a) for h, a, b in positions], n
+    found: dict[int, float] = {}
+    direct = {}
+    for b, lst in targets.items():
+        if buckets > 1 and sizes[b] > max_bucket_rows and depth < 64:
+            inner = vals.where(bucket == b)
+            st = inner.agg(F.min("v").alias("lo"), F.max("v").alias("hi")).first()
+            if st["lo"] == st["hi"]:
+                found.update({r: float(st["lo"]) for r, _ in lst})
+                continue
+            sub = _values_at_ranks(inner, sorted({off for _, off in lst}), float(st["lo"]), float(st["hi"]),
+                                   buckets, max_bucket_rows, depth + 1)
+            found.update({r: sub[off] for r, off in lst})
+        else:
+            direct[b] = lst
+    if direct:
+        spark_targets = vals.sparkSession.createDataFrame(
+            [(b, r, off) for b, lst in direct.items() for r, off in lst], "b int, rank long, off long")
+        # At most two ranks per probability reach this point, so the targets table is tiny.
+        per_value = (vals.withColumn("b", bucket).join(F.broadcast(spark_targets.select("b").distinct()), "b")
+                     .groupBy("b", "v").agg(F.count(F.lit(1)).alias("c")))
+        w = Window.partitionBy("b").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        ranked = per_value.withColumn("end", F.sum("c").over(w))
+        hits = (ranked.join(F.broadcast(spark_targets), "b")
+                .where((F.col("off") >= F.col("end") - F.col("c")) & (F.col("off") < F.col("end")))
+                .select("rank", "v").collect())
+        found.update({int(r["rank"]): float(r["v"]) for r in hits})
+    return found
 
 
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float] = QUARTILES,
-                    names: Sequence[str] = QUARTILE_NAMES, buckets: int = 4096) -> DataFrame:
+                    names: Sequence[str] = QUARTILE_NAMES, buckets: int = 4096,
+                    max_bucket_rows: int = 20_000_000) -> DataFrame:
     """One row: the interpolated quantiles of ``value`` named ``names``, plus ``n``; NULL
     quantiles and ``n = 0`` for an empty input."""
-    qs, n = exact_quantile_values(df, value, probs, buckets)
+    qs, n = exact_quantile_values(df, value, probs, buckets, max_bucket_rows)
     schema = ", ".join(f"{nm} double" for nm in names) + ", n bigint"
     return df.sparkSession.createDataFrame([(*qs, n)], schema)
 

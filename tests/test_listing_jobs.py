@@ -161,3 +161,14 @@ def test_rating_trend_slope_matches_least_squares(spark, scratch):
     assert first.slope == pytest.approx(np.polyfit([1, 2, 3], [5.0, 6.0, 8.0], 1)[0])
     second = got[(1, 2)]
     assert (second.run_start, second.run_end, second.rated_days, second.slope) == ("2024-01-05", "2024-01-06", 1, None)
+
+
+def test_concentrated_values_are_refined_not_ranked_in_one_bucket(spark):
+    import numpy as np
+    rng = np.random.default_rng(11)
+    # Outliers stretch the range so that almost every value falls in the first bucket.
+    values = np.concatenate([5.0 + rng.random(3000) * 1e-6, [1e12, -1e12, 3e11]])
+    df = spark.createDataFrame([(float(v),) for v in values], "v double")
+    qs, n = exact_quantile_values(df, "v", probs=(0.01, 0.5, 0.99), buckets=64, max_bucket_rows=200)
+    assert n == len(values)
+    assert qs == pytest.approx(list(np.quantile(values, [0.01, 0.5, 0.99])), rel=1e-15)

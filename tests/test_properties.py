@@ -18,10 +18,11 @@ from tests.compare import normalize
 @settings(max_examples=12, deadline=None)
 @given(st.lists(st.one_of(st.floats(-1e6, 1e6, allow_nan=False), st.sampled_from([0.0, 1.5, 7.25])),
                 min_size=1, max_size=60),
-       st.sampled_from([1, 2, 7, 4096]))
-def test_quantiles_match_numpy(spark, values, buckets):
+       st.sampled_from([1, 2, 7, 4096]), st.sampled_from([2, 5, 20_000_000]))
+def test_quantiles_match_numpy(spark, values, buckets, max_bucket_rows):
     df = spark.createDataFrame([(v,) for v in values], "v double")
-    qs, n = exact_quantile_values(df, "v", probs=(0.0, 0.25, 0.5, 0.75, 1.0), buckets=buckets)
+    qs, n = exact_quantile_values(df, "v", probs=(0.0, 0.25, 0.5, 0.75, 1.0), buckets=buckets,
+                                  max_bucket_rows=max_bucket_rows)
     assert n == len(values)
     assert qs == pytest.approx(list(np.quantile(np.array(values), [0.0, 0.25, 0.5, 0.75, 1.0])), rel=1e-12, abs=1e-9)
 
