@@ -1,17 +1,16 @@
-"""Connected components of items linked through shared attributes.
-
-Items and attributes form a bipartite graph given as (item, attribute) edges. Labels start as
-the item ids; each round every attribute takes the smallest label of its items, every item the
-smallest label of its attributes, and then every item jumps to its label's own label (labels
-are item ids of the same component, so this never leaves the component). The jump halves the
-remaining distance along chains, so the number of rounds grows with the logarithm of the
-graph's diameter rather than the diameter itself. Rounds repeat until no label changes.
-
-Pairs of items are never materialised: a popular attribute costs one aggregate row, not a
-quadratic number of links, and its minimum is combined inside each map task before the shuffle.
-A large component makes its label a hot join key in the jump; adaptive execution splits that
-partition. Each round's labels are staged in the shared checkpoint folder, which keeps the
-lineage short and lets a lost executor's work be recovered from there.
+"""Connected components by repeated star contraction.
+
+Every round has two steps over the edge list. The first links the larger neighbours of each node
+to the smallest node it knows; the second links its smaller neighbours and itself to the smallest
+of them. Both keep the components as they are and shorten every path, so that the edges end as one
+star around the smallest node of each component after a number of rounds that grows with the
+logarithm of the component's size, whatever the order of the ids. Rounds repeat until the edge list
+no longer changes; there is no limit on them.
+
+Items linked through attributes are first turned into edges to the smallest item of each attribute,
+so pairs of items are never materialised: a popular attribute costs one edge per item. The minimum
+per node is combined inside each map task, and adaptive execution splits the join on a hot node.
+Each step's edges are staged in the shared checkpoint folder, which cuts the lineage.
 """
 
 from __future__ import annotations
@@ -19,30 +18,53 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.sources.sinks import materialize
+from marquee.sources.sinks import discard, materialize
+
+
+def _to_smallest(edges: DataFrame, larger: bool) -> DataFrame:
+    """One star step over ``edges(a, b)`` with ``a > b``."""
+    if larger:
+        both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    else:
+        both = edges
+    smallest = both.groupBy("a").agg(F.min("b").alias("low"))
+    joined = both.join(smallest.select("a", F.least("a", "low").alias("low")), "a")
+    if larger:
+        moved = joined.where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+    else:
+        moved = joined.select(F.col("b").alias("a"), F.col("low").alias("b")).union(
+            smallest.select("a", F.col("low").alias("b")))
+    return moved.where("a <> b").distinct()
+
+
+def linked_components(links: DataFrame) -> DataFrame:
+    """``links(a, b)`` between nodes of one orderable type -> ``(item, component)`` for every node
+    that has a link to another one; ``component`` is the smallest node that can be reached. Links
+    with a NULL end and links of a node to itself say nothing and are ignored."""
+    edges = materialize(links.where("a <> b").select(
+        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    mark = None
+    while True:
+        for larger in (True, False):
+            stepped = materialize(_to_smallest(edges, larger))
+            discard(edges)
+            edges = stepped
+        seen = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if tuple(seen) == mark:
+            break
+        mark = tuple(seen)
+    roots = edges.select(F.col("b").alias("item"), F.col("b").alias("component")).distinct()
+    return edges.select(F.col("a").alias("item"), F.col("b").alias("component")).union(roots)
 
 
-def connected_components(items: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(items: DataFrame, edges: DataFrame) -> DataFrame:
     """``items(item)`` and ``edges(item, attr)`` -> ``(item, component)`` where ``component`` is
     the smallest item id of the item's component; an item without edges is alone."""
-    edges = materialize(edges.select("item", "attr").where(F.col("attr").isNotNull()).distinct())
-    labels = materialize(items.select("item").distinct().withColumn("component", F.col("item")))
-    for _ in range(max_rounds):
-        attr_min = (edges.join(labels, "item").groupBy("attr").agg(F.min("component").alias("c")))
-        item_min = edges.join(attr_min, "attr").groupBy("item").agg(F.min("c").alias("c"))
-        stepped = (labels.join(item_min, "item", "left")
-                   .select("item", F.col("component").alias("old"),
-                           F.least("component", F.coalesce("c", "component")).alias("component")))
-        # Pointer jump: take the label of the item named by the label.
-        hop = stepped.select(F.col("item").alias("component"), F.col("component").alias("jump"))
-        updated = materialize(
-            stepped.join(hop, "component", "left")
-            .select("item", F.least("component", F.coalesce("jump", "component")).alias("component"), "old")
-            .withColumn("changed", F.col("component") < F.col("old")).drop("old"))
-        labels = updated.select("item", "component")
-        if updated.where("changed").isEmpty():
-            return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    edges = edges.where(F.col("attr").isNotNull() & F.col("item").isNotNull())
+    hubs = edges.groupBy("attr").agg(F.min("item").alias("b"))
+    links = edges.join(hubs, "attr").select(F.col("item").alias("a"), "b")
+    return (items.select("item").distinct().join(linked_components(links), "item", "left")
+            .select("item", F.coalesce("component", "item").alias("component")))
 
 
 def with_component_size(labels: DataFrame) -> DataFrame:

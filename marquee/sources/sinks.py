@@ -8,6 +8,7 @@ is assumed, and readers of a table being written get no isolation.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
@@ -41,7 +42,23 @@ def materialize(df: DataFrame) -> DataFrame:
     from cannot change it."""
     path = scratch_path(df.sparkSession, "stage")
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    staged = df.sparkSession.read.schema(df.schema).parquet(path)
+    _staged[staged] = path
+    return staged
+
+
+# Folders written by materialize() in this process and not discarded yet, by the frame reading them.
+_staged: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
+def discard(staged: DataFrame) -> None:
+    """Delete the folder behind a frame that ``materialize`` returned in this process, once no
+    later step reads it. Any other frame is left alone."""
+    path = _staged.pop(staged, None)
+    if path:
+        jvm = staged.sparkSession._jvm
+        target = jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(staged.sparkSession._jsc.hadoopConfiguration()).delete(target, True)
 
 
 def write_if_nonempty(df: DataFrame, writer) -> bool:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from marquee.operators.graph import connected_components, with_component_size
+import random
+
+from marquee.operators.graph import connected_components, linked_components, with_component_size
 from marquee.plans import catalog
 
 
@@ -54,3 +56,11 @@ def test_long_chain_collapses_to_its_smallest_item(spark):
     edges = spark.createDataFrame([(i, i) for i in range(1, n)] + [(i + 1, i) for i in range(1, n)], "item long, attr long")
     got = {r.component for r in connected_components(items, edges).collect()}
     assert got == {1}
+
+
+def test_shuffled_chain_ends_as_one_component(spark):
+    order = list(range(4000))
+    random.Random(5).shuffle(order)
+    links = spark.createDataFrame(list(zip(order, order[1:])) + [(9000, 9001), (7, 7)], "a long, b long")
+    got = {r.item: r.component for r in linked_components(links).collect()}
+    assert got == {**dict.fromkeys(range(4000), 0), 9000: 9000, 9001: 9000}
