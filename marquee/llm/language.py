@@ -186,9 +186,9 @@ def identify(docs: DataFrame, names: list[str], models: list[list[Level]], limit
     pick = lambda values: F.element_at(F.array(*map(F.lit, values)), at)
     weight = F.aggregate("costs", F.lit(0.0), lambda acc, c: acc + F.pow(F.lit(2.0), (best - c) * 10))
     return (docs.select("doc_id", language_costs("text", models).alias("costs"))
-            .select("doc_id", F.coalesce(pick(names), F.lit(UNKNOWN)).alias("lang_pred"),
-                    F.coalesce(1 / weight, F.lit(0.0)).alias("score"),
-                    F.coalesce(best <= pick(limits), F.lit(False)).alias("accepted")))
+            .select("doc_id", F.when(F.col("costs").isNull(), UNKNOWN).otherwise(pick(names)).alias("lang_pred"),
+                    F.when(F.col("costs").isNull(), 0.0).otherwise(1 / weight).alias("score"),
+                    F.when(F.col("costs").isNull(), False).otherwise(best <= pick(limits)).alias("accepted")))
 
 
 def document_languages(spark: SparkSession, tables: str) -> DataFrame:
