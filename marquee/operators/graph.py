@@ -4,13 +4,13 @@ Every round has two steps over the edge list. The first links the larger neighbo
 to the smallest node it knows; the second links its smaller neighbours and itself to the smallest
 of them. Both keep the components as they are and shorten every path, so that the edges end as one
 star around the smallest node of each component after a number of rounds that grows with the
-logarithm of the component's size, whatever the order of the ids. Rounds repeat until the edge list
-no longer changes; there is no limit on them.
+logarithm of the component's size, whatever the order of the ids. Rounds repeat until only stars are
+left; there is no limit on them.
 
 Items linked through attributes are first turned into edges to the smallest item of each attribute,
 so pairs of items are never materialised: a popular attribute costs one edge per item. The minimum
 per node is combined inside each map task, and adaptive execution splits the join on a hot node.
-Each step's edges are staged in the shared checkpoint folder, which cuts the lineage.
+Each round's edges are staged in the shared checkpoint folder, which cuts the lineage.
 """
 
 from __future__ import annotations
@@ -43,16 +43,13 @@ def linked_components(links: DataFrame) -> DataFrame:
     with a NULL end and links of a node to itself say nothing and are ignored."""
     edges = materialize(links.where("a <> b").select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    mark = None
     while True:
-        for larger in (True, False):
-            stepped = materialize(_to_smallest(edges, larger))
-            discard(edges)
-            edges = stepped
-        seen = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if tuple(seen) == mark:
+        stepped = materialize(_to_smallest(_to_smallest(edges, larger=True), larger=False))
+        discard(edges)
+        edges = stepped
+        ends = edges.select(F.col("b").alias("a")).distinct()
+        if edges.join(ends, "a", "left_semi").isEmpty():  # every link now leads to a smallest node
             break
-        mark = tuple(seen)
     roots = edges.select(F.col("b").alias("item"), F.col("b").alias("component")).distinct()
     return edges.select(F.col("a").alias("item"), F.col("b").alias("component")).union(roots)
 
