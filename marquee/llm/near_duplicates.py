@@ -7,8 +7,8 @@ Two documents link when the shared part of their shingle sets is large enough. N
    linked pair may differ in. The range of hashes is cut into more parts than that, so a linked pair
    agrees in at least one whole part. Sets that share a part's hash are held against the smallest of
    them, which settles most groups with one comparison per set.
-3. What this leaves open goes through the matrix. Sets that still share a part but are not connected
-   form groups, dealt out in blocks. Each block stores which of its members hold a token. A set's
+3. What this leaves open goes through the matrix. Sets that share a part with the same smallest set,
+   and are not all connected yet, form a group, dealt out in blocks. Each block stores which of its members hold a token. A set's
    overlap with the union of a block's tokens bounds its overlap with any member; only blocks where
    that suffices are opened, and then all members are counted at once.
 
@@ -129,7 +129,7 @@ def compare_with_hubs(pairs: DataFrame, arrays: DataFrame, percent: int) -> Data
 
 def compare_in_blocks(members: DataFrame, percent: int) -> DataFrame:
     """All links between the members of a group, ``members(grp, block, node, component, tokens)``, that
-    tie different components, as ``(a, b)``. Every member meets its own block and the later ones."""
+    tie different components, as pairs of components ``(a, b)``. Every member meets its own block and the later ones."""
     last = members.groupBy("grp").agg(F.max("block").alias("last"))
     asked = members.join(last, "grp").withColumn("block", F.explode(F.sequence("block", "last"))).drop("last")
     rows = members.withColumn("kind", F.lit(0)).unionByName(asked.withColumn("kind", F.lit(1)))
@@ -138,16 +138,16 @@ def compare_in_blocks(members: DataFrame, percent: int) -> DataFrame:
         at, held, matrix = None, [], None
         for batch in batches:
             a, b = [], []
-            for grp, block, kind, node, comp, tokens in zip(*(batch.column(c).to_pylist() for c in range(5)), batch.column(5), strict=True):
+            for grp, block, kind, comp, tokens in zip(*(batch.column(c).to_pylist() for c in range(4)), batch.column(4), strict=True):
                 tokens = np.asarray(tokens.values)
                 if (grp, block) != at:
                     at, held, matrix = (grp, block), [], None
                 if kind == 0:
-                    held.append((node, comp, tokens))
+                    held.append((comp, tokens))
                     continue
                 if matrix is None:
-                    sizes = np.array([len(t) for _, _, t in held])
-                    flat, owner = np.concatenate([t for _, _, t in held]), np.repeat(np.arange(len(held)), sizes)
+                    sizes = np.array([len(t) for _, t in held])
+                    flat, owner = np.concatenate([t for _, t in held]), np.repeat(np.arange(len(held)), sizes)
                     order = np.argsort(flat, kind="stable")
                     union, first = np.unique(flat[order], return_index=True)
                     matrix = union, np.append(first, len(flat)), owner[order]
@@ -161,13 +161,13 @@ def compare_in_blocks(members: DataFrame, percent: int) -> DataFrame:
                 shared = np.bincount(owner[places], minlength=len(held))
                 seen = {comp}
                 for m in np.flatnonzero(linked(shared, len(tokens), sizes, percent)):
-                    if held[m][1] not in seen:
-                        seen.add(held[m][1])
-                        a.append(node)
+                    if held[m][0] not in seen:
+                        seen.add(held[m][0])
+                        a.append(comp)
                         b.append(held[m][0])
             yield pa.RecordBatch.from_pydict({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
     return (rows.repartition("grp", "block").sortWithinPartitions("grp", "block", "kind")
-            .select("grp", "block", "kind", "node", "component", "tokens").mapInArrow(stream, "a long, b long"))
+            .select("grp", "block", "kind", "component", "tokens").mapInArrow(stream, "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -192,19 +192,17 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     found = materialize(linked_components(links))
 
     # Parts shared by sets that are still apart, unless the hub was the only partner.
-    label = F.coalesce("component", "node")
-    known = shared.join(found.withColumnRenamed("item", "node"), "node", "left").select("key", "node", label.alias("component"))
+    known = (shared.join(found.withColumnRenamed("item", "node"), "node", "left")
+             .select("key", "node", F.col("hub").alias("grp"), F.coalesce("component", "node").alias("component")))
     apart = (known.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n"))
              .where("low <> high AND n > 2").select("key"))
-    open_ = materialize(known.join(apart, "key"))
-    firsts = open_.groupBy("key").agg(F.min("node").alias("b"))
-    groups = linked_components(open_.join(firsts, "key").select(F.col("node").alias("a"), "b"))
     number = F.row_number().over(Window.partitionBy("grp").orderBy("component", "node")) - 1
-    members = (groups.select(F.col("item").alias("node"), F.col("component").alias("grp"))
-               .join(open_.select("node", "component").distinct(), "node")
+    members = (known.join(apart, "key").select("grp", "node", "component").distinct()
                .withColumn("block", F.floor(number / BLOCK_SETS)).join(arrays, "node"))
     more = materialize(compare_in_blocks(materialize(members), percent))
-    every = linked_components(links.union(more)).withColumnRenamed("item", "node")
+    merged = materialize(linked_components(more)).select(F.col("item").alias("component"), F.col("component").alias("merged"))
+    every = (found.withColumnRenamed("item", "node").join(merged, "component", "full")
+             .select(F.coalesce("node", "component").alias("node"), F.coalesce("merged", "component").alias("component")))
 
     labelled = sets.join(every, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = labelled.groupBy("component").agg(F.min("doc_id").alias("component_id"))
