@@ -1,14 +1,14 @@
 """Remove byte strings that occur earlier in the corpus, as a suffix array would find them.
 
 Two places hold the same string of ``length`` bytes if their suffixes are neighbours, and agree that
-far, in the sorted order of all suffixes. Sorting them all would move many times the input. As in a
-difference-cover sort, only sampled places get a name, and names are compared first. The cover is the
-set of residues ``DIFFERENCES`` modulo 73: any two places reach a pair of sampled ones after the same
-number of steps, below 73. The name of a sampled place is a hash of the 27 bytes from there.
-
-A sampled place speaks for the strings around it that contain its name. Their joint text is its
-context. Copies of a context, other than the first, are repeats as a whole. Only where one name has
-several contexts, at the ends of repeated passages, are single strings compared.
+far, in the sorted order of all suffixes. Sorting them all would move many times the input, so only a
+cover of sampled names is sorted. The name of a string is the smallest hash among its parts of 32
+bytes. Equal strings have equal names wherever they are, and neighbouring strings mostly share one.
+
+A run of neighbouring strings with one name is a context. Names are brought together across the
+corpus, and contexts are compared under each name. Copies of a context, other than the first, are
+repeats as a whole. Only where one name has several contexts, at the ends of repeated passages, are
+single strings compared.
 """
 
 from __future__ import annotations
@@ -19,11 +19,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.shingles import mix, powers
+from marquee.llm.words import free_name
 from marquee.sources.sinks import materialize
 
 LENGTH = 100
-PERIOD, NAME_BYTES = 73, 27
-DIFFERENCES = np.array([1, 2, 4, 8, 16, 32, 37, 55, 64])
+NAME_BYTES = 32
+NAMES = LENGTH - NAME_BYTES + 1  # in a string
+LANE_CONTEXTS = 20_000  # contexts of one name that a task compares by itself
 BASE = 0xD1342543DE82EF95
 NUMBERS = np.random.default_rng(2).integers(0, 2**63, 256, np.uint64)
 
@@ -42,19 +44,41 @@ class Hashes:
         return mix((self.sums[ends] - self.sums[starts]) * self.down[starts] + (ends - starts).astype(np.uint64))
 
 
+def lowest(values: np.ndarray, width: int) -> np.ndarray:
+    """The minimum of every ``width`` neighbours."""
+    span = 1
+    while 2 * span <= width:
+        values = np.minimum(values[:-span], values[span:])
+        span *= 2
+    return np.minimum(values[:len(values) - width + span], values[width - span:])
+
+
 def contexts(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Names, context hashes, and the first and last string (by its start) of each context."""
-    hashes, last = Hashes(raw), len(raw) - LENGTH
-    places = (np.arange(0, len(raw), PERIOD)[:, None] + DIFFERENCES).ravel()
-    places = places[places + NAME_BYTES <= len(raw)]
-    low, high = np.maximum(places - PERIOD + 1, 0), np.minimum(places, last)
-    places, low, high = (x[low <= high] for x in (places, low, high))
-    return hashes.of(places, places + NAME_BYTES), hashes.of(low, high + LENGTH), low, high
+    """Names, context hashes, and the first and last string (by its start) of each context. A run whose
+    name comes from several places may repeat itself, so each of its strings is a context."""
+    hashes, at = Hashes(raw), np.arange(len(raw) - NAME_BYTES + 1)
+    parts = hashes.of(at, at + NAME_BYTES)
+    names = lowest(parts, NAMES)
+    low = np.flatnonzero(np.concatenate([[True], names[1:] != names[:-1]]))
+    high = np.append(low[1:], len(names)) - 1
+    inside = np.lib.stride_tricks.sliding_window_view(parts, NAMES)
+    several = low + inside[low].argmin(1) != high + NAMES - 1 - inside[high, ::-1].argmin(1)
+    single = np.flatnonzero(np.repeat(several, high - low + 1))
+    low, high = np.concatenate([low[~several], single]), np.concatenate([high[~several], single])
+    return names[low], hashes.of(low, high + LENGTH), low, high
+
+
+def joined(owner: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Spans with those that touch in one text made one."""
+    order = np.lexsort((low, owner))
+    owner, low, high = owner[order], low[order], high[order]
+    new = np.flatnonzero(np.concatenate([[True], (owner[1:] != owner[:-1]) | (low[1:] != high[:-1] + 1)])[:len(low)])
+    return owner[new], low[new], high[np.append(new[1:], len(low))[:len(new)] - 1]
 
 
 def named_contexts(docs: DataFrame) -> DataFrame:
     """``(name, context, doc_id, low, high, again)``. Within a batch of rows, only the first copy of a
-    context keeps its name; the others are marked as repeats and get a name of their own, which
+    context goes by its name; the others are known as repeats, joined, and get names of their own, which
     spreads a passage that very many documents share."""
     def name(batches):
         for batch in batches:
@@ -70,22 +94,56 @@ def named_contexts(docs: DataFrame) -> DataFrame:
                 names, marks, owner, low, high = (c[order] for c in (names, marks, owner, low, high))
                 head = np.maximum.accumulate(np.where(np.concatenate([[True], marks[1:] != marks[:-1]]), np.arange(len(marks)), 0))
                 again = (owner != owner[head]) | (low != low[head])
-                names = np.where(again, mix(owner.astype(np.uint64) * np.uint64(BASE) + low.astype(np.uint64)), names)
-                yield pa.RecordBatch.from_pydict({"name": names.view(np.int64), "context": marks.view(np.int64), "doc_id": owner,
-                                                  "low": low.astype(np.int32), "high": high.astype(np.int32), "again": again})
+                known = joined(owner[again], low[again], high[again])
+                names, marks, owner, low, high = (c[~again] for c in (names, marks, owner, low, high))
+                own = mix(known[0].astype(np.uint64) * np.uint64(BASE) + known[1].astype(np.uint64))
+                names, marks = np.concatenate([names, own]), np.concatenate([marks, own])
+                owner, low, high = (np.concatenate(c) for c in zip((owner, low, high), known, strict=True))
+                # Neighbours in a text side by side: ids and places then take little room in the shuffle.
+                again = np.arange(len(names)) >= len(names) - len(own)
+                order = np.lexsort((low, owner))
+                names, marks, owner, low, high, again = (c[order] for c in (names, marks, owner, low, high, again))
+                yield pa.RecordBatch.from_pydict({
+                    "name": names.view(np.int64), "context": marks.view(np.int64), "doc_id": owner, "low": low.astype(np.int32),
+                    "high": high.astype(np.int32), "again": again})
     return docs.select("doc_id", "text").mapInArrow(name, "name long, context long, doc_id long, low int, high int, again boolean")
 
 
-def string_hashes(texts: DataFrame) -> DataFrame:
-    """``(string, doc_id, low)`` for each string of the given contexts ``spans`` of a text."""
-    def strings(batches):
+def compare_strings(texts: DataFrame) -> DataFrame:
+    """``(doc_id, low, high)`` of the strings that an earlier context of the same name holds too.
+    ``texts(doc_id, text, spans)`` lists the contexts to compare. The contexts of a name stream past the
+    strings seen so far; under a common name, strings are dealt to several lanes by their hash."""
+    def cut_out(batches):
         for batch in batches:
             for doc, text, spans in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist(), strict=True):
-                hashes = Hashes(np.frombuffer(text.as_py().encode(), np.uint8))
-                at = np.unique(np.concatenate([np.arange(s["low"], s["high"] + 1) for s in spans]))
-                yield pa.RecordBatch.from_pydict({"string": hashes.of(at, at + LENGTH).view(np.int64), "doc_id": np.full(len(at), doc),
-                                                  "low": at.astype(np.int32)})
-    return texts.select("doc_id", "text", "spans").mapInArrow(strings, "string long, doc_id long, low int")
+                raw = text.as_py().encode()
+                yield pa.RecordBatch.from_pydict({
+                    "name": [s["name"] for s in spans], "lanes": [s["lanes"] for s in spans], "doc_id": [doc] * len(spans),
+                    "low": [s["low"] for s in spans], "part": [raw[s["low"]:s["high"] + LENGTH] for s in spans]})
+
+    def compare(batches):
+        at, seen = None, set()
+        for batch in batches:
+            found = []
+            for name, lane, lanes, doc, low, part in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if at != (name, lane):
+                    at, seen = (name, lane), set()
+                starts = np.arange(len(part) - LENGTH + 1)
+                strings = Hashes(np.frombuffer(part, np.uint8)).of(starts, starts + LENGTH)
+                if lanes > 1:
+                    starts = starts[strings % np.uint64(lanes) == lane]
+                    strings = strings[starts]
+                for start, string in zip(starts.tolist(), strings.tolist(), strict=True):
+                    if string in seen:
+                        found.append((doc, low + start))
+                    seen.add(string)
+            if found:
+                doc, low = np.array(found).T
+                yield pa.RecordBatch.from_pydict(dict(zip(("doc_id", "low", "high"), joined(doc, low, low), strict=True)))
+    parts = texts.select("doc_id", "text", "spans").mapInArrow(cut_out, "name long, lanes long, doc_id long, low long, part binary")
+    return (parts.withColumn("lane", F.explode(F.sequence(F.lit(0).cast("long"), F.col("lanes") - 1))).repartition("name", "lane")
+            .sortWithinPartitions("name", "lane", "doc_id", "low").select("name", "lane", "lanes", "doc_id", "low", "part")
+            .mapInArrow(compare, "doc_id long, low long, high long"))
 
 
 def find_repeats(docs: DataFrame) -> DataFrame:
@@ -96,21 +154,19 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     marked = materialize(
         named_contexts(docs).withColumn("first", F.min(place).over(by_context))
         .withColumn("several", F.min("context").over(by_name) != F.max("context").over(by_name))
+        .withColumn("lanes", F.floor(F.count(F.lit(1)).over(by_name) / LANE_CONTEXTS) + 1)
         .withColumn("again", F.col("again") | (place != F.col("first"))).where("again OR several")
-        .select("doc_id", "low", "high", "again"))
-    span = F.struct("low", "high")
-    open_ = marked.where("NOT again").groupBy("doc_id").agg(F.collect_list(span).alias("spans"))
-    single = (string_hashes(docs.select("doc_id", "text").join(open_, "doc_id"))
-              .withColumn("first", F.min(place).over(Window.partitionBy("string"))).where(place != F.col("first"))
-              .select("doc_id", "low", F.col("low").alias("high")))
+        .select("name", "lanes", "doc_id", "low", "high", "again"))
+    open_ = marked.where("NOT again").groupBy("doc_id").agg(F.collect_list(F.struct("name", "lanes", "low", "high")).alias("spans"))
+    single = compare_strings(docs.where("doc_id IS NOT NULL").select("doc_id", "text").join(open_, "doc_id"))
     return (marked.where("again").select("doc_id", "low", "high").union(single)
-            .groupBy("doc_id").agg(F.collect_list(span).alias("spans")))
+            .groupBy("doc_id").agg(F.collect_list(F.struct(F.col("low").cast("int"), F.col("high").cast("int"))).alias("spans")))
 
 
 def cut_repeats(docs: DataFrame, name: str) -> DataFrame:
     """Add the struct column ``name`` to ``docs(doc_id, text)``: ``kept``, the bytes that no repeated
     string covers, ``n_removed`` bytes and ``n_spans``, the number of gaps. What repeats is judged on
-    the texts as they come in. A NULL text has no bytes. Rows repeated with one id are one document."""
+    the texts as they come in. A NULL text has no bytes. Rows repeated with one id are one document; rows without an id stay whole."""
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
         out = []
         for text, found in zip(texts, spans, strict=True):
@@ -128,9 +184,23 @@ def cut_repeats(docs: DataFrame, name: str) -> DataFrame:
     found = find_repeats(docs.select("doc_id", "text")).select("doc_id", F.col("spans").alias(name))
     whole = F.struct(F.coalesce("text", F.lit("")).cast("binary").alias("kept"), F.lit(0).cast("long").alias("n_removed"),
                      F.lit(0).cast("long").alias("n_spans"))
-    joined = docs.join(found, "doc_id", "left")
+    # The same filter as in the comparison of strings, so that Spark moves the texts once for both.
+    joined = docs.where("doc_id IS NOT NULL").join(found, "doc_id", "left")
     some = joined.where(F.col(name).isNotNull()).withColumn(name, F.arrow_udf(cut, kind)("text", name))
-    return some.unionByName(joined.where(F.col(name).isNull()).withColumn(name, whole.cast(kind)))
+    rest = joined.where(F.col(name).isNull()).withColumn(name, whole.cast(kind))
+    return some.unionByName(rest).unionByName(docs.where("doc_id IS NULL").withColumn(name, whole.cast(kind)))
+
+
+def drop_repeats(docs: DataFrame) -> DataFrame:
+    """``docs`` with the repeated strings cut out of ``text``; what is left of a character that a cut
+    went through is dropped as well. Documents that were repeats as a whole go."""
+    def readable(kept: pa.Array) -> pa.Array:
+        return pa.array([None if k is None else k.decode("utf-8", "ignore") for k in kept.to_pylist()], pa.string())
+    name = free_name(docs, "cut")
+    part = F.col(name)
+    left = cut_repeats(docs, name).where((part["n_removed"] == 0) | (F.octet_length(part["kept"]) > 0))
+    cut = left.where(part["n_removed"] > 0).withColumn("text", F.arrow_udf(readable, "string")(part["kept"]))
+    return left.where(part["n_removed"] == 0).unionByName(cut).select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def repeat_report(spark: SparkSession, tables: str) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from marquee.llm import repeats
 
 
@@ -21,7 +23,9 @@ def plain(rows):
     return out
 
 
-def test_equal_to_plain_search(spark):
+@pytest.mark.parametrize("lane", [20_000, 2])
+def test_equal_to_plain_search(spark, monkeypatch, lane):
+    monkeypatch.setattr(repeats, "LANE_CONTEXTS", lane)
     rng = random.Random(6)
     some = lambda n: "".join(rng.choice("abcdefgé😀 \n") for _ in range(n))
     passages = [some(n) for n in (95, 99, 100, 101, 130, 200, 400)]
@@ -42,6 +46,15 @@ def test_equal_to_plain_search(spark):
 
 
 def test_empty_and_repeated_rows(spark):
-    docs = spark.createDataFrame([(1, "y" * 60 + "z" * 60), (1, "y" * 60 + "z" * 60), (2, None)], "doc_id long, text string")
-    assert sorted((r.doc_id, r["cut"].n_removed) for r in repeats.cut_repeats(docs, "cut").collect()) == [(1, 0), (1, 0), (2, 0)]
+    docs = spark.createDataFrame([(1, "y" * 60 + "z" * 60), (1, "y" * 60 + "z" * 60), (2, None), (None, "q")], "doc_id long, text string")
+    got = [(r.doc_id or 0, r["cut"].n_removed) for r in repeats.cut_repeats(docs, "cut").collect()]
+    assert sorted(got) == [(0, 0), (1, 0), (1, 0), (2, 0)]
     assert repeats.cut_repeats(docs.limit(0), "cut").collect() == []
+
+
+def test_texts_without_repeats(spark):
+    some = "".join(chr(0xe0 + i * i % 31) + str(i) for i in range(60))
+    docs = spark.createDataFrame([(1, some, 5), (2, some, 6), (3, "new " + some + " end", 7), (4, None, 8)], "doc_id long, text string, cut int")
+    out = repeats.drop_repeats(docs)
+    assert out.columns == docs.columns
+    assert sorted(map(tuple, out.collect())) == [(1, some, 5), (3, "new  end", 7), (4, None, 8)]
