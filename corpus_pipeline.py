@@ -8,8 +8,9 @@ it, so a failed run loses one stage at most.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marquee.llm import mixing, pieces, quality
+from marquee.llm import mixing, near_duplicates, pieces, quality, repeats
 from marquee.sources.sinks import materialize
 
 
@@ -18,6 +19,16 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, tables: str) -> Da
     return quality.keep_good_documents(docs, spark.read.parquet(f"{tables}/labels.parquet"))
 
 
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+    """Keep one document of each group that shares most of its five-word shingles."""
+    return near_duplicates.drop_near_duplicates(docs)
+
+
+def cut_repeats(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+    """Cut out passages that an earlier document, or the same one, already has."""
+    return repeats.drop_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Bring the sources to their target shares, which drops or repeats documents."""
     return mixing.mix_documents(docs)
@@ -30,6 +41,8 @@ def tokenize(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 STAGES = [
     ("quality rules", drop_poor_documents),
+    ("near duplicates", drop_near_duplicates),
+    ("repeated passages", cut_repeats),
     ("source mix", mix_sources),
     ("tokens", tokenize),
 ]
