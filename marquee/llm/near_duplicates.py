@@ -4,9 +4,10 @@ Two documents link when the shared part of their shingle sets is large enough. N
 
 1. Copies collapse. From here on a node is a distinct shingle set, named by its hash.
 2. Similar sets are gathered. For sets of one size class there is a bound on how many shingles a
-   linked pair may differ in. The range of hashes is cut into more parts than that, so a linked pair
-   agrees in at least one whole part. Sets that share a part's hash are held against the smallest of
-   them, which settles most groups with one comparison per set.
+   linked pair may differ in. The range of hashes is cut into a quarter more parts than that, so a
+   linked pair agrees in many whole parts. A set that shares fewer parts with all other sets together
+   has no link and leaves here, which spares most texts that only have a passage in common. Each set
+   left is held against one other: the smallest set of most of its parts. That settles most groups.
 3. What this leaves open goes through the matrix. Sets that share a part with the same smallest set,
    and are not all connected yet, form a group, dealt out in blocks. Each block stores which of its members hold a token. A set's
    overlap with the union of a block's tokens bounds its overlap with any member; only blocks where
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.shingles import mix, shingle_sets
 from marquee.operators.graph import linked_components
-from marquee.sources.sinks import materialize
+from marquee.sources.sinks import discard, materialize
 
 BLOCK_SETS = 256
 WORDS, PERCENT = 5, 80
@@ -40,24 +41,27 @@ def parts_per_class(percent: int, largest: int) -> tuple[np.ndarray, list[tuple[
     while lows[-1] <= largest:
         lows.append(max(lows[-1] + 1, -(-lows[-1] * share.denominator // share.numerator)))
     differ = [int((1 - share) * 2 * (high - 1) / (1 + share)) for high in lows[1:]]
-    return np.array(lows), [(d + d // 12 + 1, d) for d in differ]
+    return np.array(lows), [(d + d // 4 + 1, d) for d in differ]
 
 
-def part_keys(tokens: np.ndarray, lows: np.ndarray, parts: list[tuple[int, int]]) -> np.ndarray:
-    """Hashes of the parts of a sorted set, for its own size class and for the next larger one. Empty
-    parts count only where there are so many that they could be all that a linked pair agrees in."""
+def part_keys(tokens: np.ndarray, lows: np.ndarray, parts: list[tuple[int, int]]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the parts of a sorted set, for its own size class and for the next larger one, and
+    beside each how many of its class any partner shares at least. Empty parts count only where there
+    are so many that they could be all that a linked pair agrees in; a partner may leave them out."""
     own = int(np.searchsorted(lows, len(tokens), "right")) - 1
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(tokens), dtype=np.uint64)])
-    keys = []
+    keys, needs = [], []
     for c in (own, own + 1):
         n, differ = parts[c]
         cuts = np.searchsorted(tokens, (np.arange(1, n, dtype=np.float64) * (2.0**64 / n)).astype(np.uint64))
         at = np.concatenate([[0], cuts, [len(tokens)]])
         filled = at[1:] > at[:-1]
-        use = filled if n - filled.sum() < n - differ else np.ones(n, bool)
+        need = filled.sum() - differ
+        use = filled if need > 0 else np.ones(n, bool)
         names = np.arange(n, dtype=np.uint64) + np.uint64(c << 32)
         keys.append(mix((sums[at[1:]] - sums[at[:-1]]) ^ mix(names))[use])
-    return np.concatenate(keys)
+        needs.append(np.full(len(keys[-1]), max(need, 1), np.int32))
+    return np.concatenate(keys), np.concatenate(needs)
 
 
 def set_name(tokens: np.ndarray) -> int:
@@ -74,19 +78,29 @@ def document_sets(docs: DataFrame, words: int) -> DataFrame:
 
 
 def keyed_sets(docs: DataFrame, words: int, percent: int, largest: int) -> DataFrame:
-    """``(key, node)`` of all sets; copies within a batch of rows appear once."""
+    """``(key, need, node)`` of all sets; copies within a batch of rows appear once."""
     def keys_of(batches):
         lows, parts = parts_per_class(percent, largest * 100 // percent + 2)
         for batch in batches:
-            keys, nodes, seen = [], [], set()
+            keys, needs, nodes, seen = [], [], [], set()
             for tokens in shingle_sets(batch.column(0), words):
                 if len(tokens) and (node := set_name(tokens)) not in seen:
                     seen.add(node)
-                    keys.append(part_keys(tokens, lows, parts))
+                    key, need = part_keys(tokens, lows, parts)
+                    keys.append(key)
+                    needs.append(need)
                     nodes.append(np.full(len(keys[-1]), node))
             if keys:
-                yield pa.RecordBatch.from_pydict({"key": np.concatenate(keys).view(np.int64), "node": np.concatenate(nodes)})
-    return docs.select("text").mapInArrow(keys_of, "key long, node long")
+                yield pa.RecordBatch.from_pydict({
+                    "key": np.concatenate(keys).view(np.int64), "need": np.concatenate(needs), "node": np.concatenate(nodes)})
+    return docs.select("text").mapInArrow(keys_of, "key long, need int, node long")
+
+
+def with_partners(keyed: DataFrame) -> DataFrame:
+    """Rows of ``keyed(key, need, node)`` whose key several nodes have, once each, with the smallest of them as ``hub``."""
+    same_key = Window.partitionBy("key")
+    return (keyed.withColumn("hub", F.min("node").over(same_key)).withColumn("top", F.max("node").over(same_key))
+            .where("hub <> top").select("key", "need", "node", "hub").distinct())
 
 
 def token_arrays(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
@@ -179,27 +193,34 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     row each."""
     sets = materialize(document_sets(docs, words))
     largest = sets.agg(F.coalesce(F.max("n_shingles"), F.lit(0))).first()[0]
-    same_key = Window.partitionBy("key")
-    shared = materialize(
-        keyed_sets(docs, words, percent, largest).withColumn("hub", F.min("node").over(same_key))
-        .withColumn("top", F.max("node").over(same_key)).where("hub <> top").select("key", "node", "hub").distinct())
-    pairs = materialize(shared.where("node <> hub").select("node", "hub").distinct())
+    common = materialize(with_partners(keyed_sets(docs, words, percent, largest)))
+    enough = F.count(F.lit(1)).over(Window.partitionBy("node", "need")) >= F.col("need")
+    shared = materialize(with_partners(common.withColumn("enough", enough).where("enough")))
+    discard(common)
+    hubs = shared.where("node <> hub").groupBy("node", "hub").agg(F.count(F.lit(1)).alias("n"))
+    pairs = materialize(hubs.groupBy("node").agg(F.max(F.struct("n", "hub")).alias("best")).select("node", F.col("best.hub").alias("hub")))
     # One document stands for each set that has to be compared.
-    wanted = (pairs.select("node").union(pairs.select("hub")).distinct()
+    wanted = (shared.select("node").distinct()
               .join(sets.groupBy("node").agg(F.min("doc_id").alias("doc_id")), "node"))
     arrays = materialize(token_arrays(docs, wanted, words))
     links = materialize(compare_with_hubs(pairs, arrays, percent))
     found = materialize(linked_components(links))
 
-    # Parts shared by sets that are still apart, unless the hub was the only partner.
+    # Parts shared by sets that are still apart, unless the two of them have been compared.
     known = (shared.join(found.withColumnRenamed("item", "node"), "node", "left")
-             .select("key", "node", F.col("hub").alias("grp"), F.coalesce("component", "node").alias("component")))
-    apart = (known.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n"))
-             .where("low <> high AND n > 2").select("key"))
+             .join(pairs.select("node", F.col("hub").alias("met")), "node", "left")
+             .select("key", "node", F.col("hub").alias("grp"), F.coalesce("component", "node").alias("component"),
+                     F.coalesce(F.col("hub") == F.col("met"), F.lit(False)).alias("compared")))
+    apart = (known.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                      F.count(F.lit(1)).alias("n"), F.max("compared").alias("compared"))
+             .where("low <> high AND NOT (n = 2 AND compared)").select("key"))
     number = F.row_number().over(Window.partitionBy("grp").orderBy("component", "node")) - 1
     members = (known.join(apart, "key").select("grp", "node", "component").distinct()
                .withColumn("block", F.floor(number / BLOCK_SETS)).join(arrays, "node"))
-    more = materialize(compare_in_blocks(materialize(members), percent))
+    members = materialize(members)
+    more = materialize(compare_in_blocks(members, percent))
+    for staged in (shared, pairs, arrays, links, members):
+        discard(staged)
     merged = materialize(linked_components(more)).select(F.col("item").alias("component"), F.col("component").alias("merged"))
     every = (found.withColumnRenamed("item", "node").join(merged, "component", "full")
              .select(F.coalesce("node", "component").alias("node"), F.coalesce("merged", "component").alias("component")))
