@@ -142,16 +142,16 @@ def compare_with_hubs(pairs: DataFrame, arrays: DataFrame, percent: int) -> Data
 
 
 def compare_in_blocks(members: DataFrame, percent: int) -> DataFrame:
-    """All links between the members of a group, ``members(grp, block, node, component, tokens)``, that
-    tie different components, as pairs of components ``(a, b)``. Every member meets its own block and the later ones."""
+    """The links between the members of a group, ``members(grp, block, node, component, tokens)``, as
+    pairs of components ``(a, b)``, less those that follow from others. Every member meets its own block and the later ones."""
     last = members.groupBy("grp").agg(F.max("block").alias("last"))
     asked = members.join(last, "grp").withColumn("block", F.explode(F.sequence("block", "last"))).drop("last")
     rows = members.withColumn("kind", F.lit(0)).unionByName(asked.withColumn("kind", F.lit(1)))
 
     def stream(batches):
-        at, held, matrix = None, [], None
+        at, held, matrix, joined = None, [], None, None
         for batch in batches:
-            a, b = [], []
+            ties = set()
             for grp, block, kind, comp, tokens in zip(*(batch.column(c).to_pylist() for c in range(4)), batch.column(4), strict=True):
                 tokens = np.asarray(tokens.values)
                 if (grp, block) != at:
@@ -165,6 +165,7 @@ def compare_in_blocks(members: DataFrame, percent: int) -> DataFrame:
                     order = np.argsort(flat, kind="stable")
                     union, first = np.unique(flat[order], return_index=True)
                     matrix = union, np.append(first, len(flat)), owner[order]
+                    joined = np.array([c for c, _ in held])  # one component's name for all that are tied so far
                 union, first, owner = matrix
                 spot = np.minimum(np.searchsorted(union, tokens), len(union) - 1)
                 spot = spot[union[spot] == tokens]
@@ -173,13 +174,11 @@ def compare_in_blocks(members: DataFrame, percent: int) -> DataFrame:
                 spans = first[spot + 1] - first[spot]
                 places = np.repeat(first[spot] - np.cumsum(spans) + spans, spans) + np.arange(spans.sum())
                 shared = np.bincount(owner[places], minlength=len(held))
-                seen = {comp}
-                for m in np.flatnonzero(linked(shared, len(tokens), sizes, percent)):
-                    if held[m][0] not in seen:
-                        seen.add(held[m][0])
-                        a.append(comp)
-                        b.append(held[m][0])
-            yield pa.RecordBatch.from_pydict({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+                met = np.unique(joined[linked(shared, len(tokens), sizes, percent)])
+                ties.update((comp, other) for other in met.tolist() if other != comp)
+                if len(met) > 1:
+                    joined[np.isin(joined, met)] = met[0]
+            yield pa.RecordBatch.from_pydict({"a": pa.array([t[0] for t in ties], pa.int64()), "b": pa.array([t[1] for t in ties], pa.int64())})
     return (rows.repartition("grp", "block").sortWithinPartitions("grp", "block", "kind")
             .select("grp", "block", "kind", "component", "tokens").mapInArrow(stream, "a long, b long"))
 
