@@ -16,9 +16,22 @@ INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 FLOAT_TYPES = ["FLOAT", "DOUBLE"]
 
 
+# Closes the array that parse() puts around a text.
+LAST = "end of the text"
+
+
 def parse(text: Column) -> Column:
-    """JSON text -> VARIANT; NULL when the text is not valid JSON (including empty text)."""
-    return F.try_parse_json(text)
+    """JSON text -> VARIANT; NULL when the text is not exactly one JSON value (including empty text).
+
+    The parser ignores what follows a complete value. So the text is read as the first of two array
+    elements: with anything behind its value, the second one is missing, moved or unreadable."""
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{LAST}"]')))
+
+    def first_of_two(v: Column) -> Column:
+        whole = (F.try_variant_get(v, "$[1]", "string") == LAST) & field(v, "$[2]").isNull()
+        return F.when(whole, field(v, "$[0]"))
+    # Inside an array, so that the text is parsed once for all uses.
+    return F.transform(F.array(both), first_of_two)[0]
 
 
 def field(v: Column, path: str) -> Column:

@@ -49,16 +49,15 @@ def build_silver_details(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_silver_details(spark: SparkSession, bronze_path: str, silver_path: str, ledger_path: str) -> DataFrame:
-    """Job: insert new films into Silver details (insert-only merge on movie_id), then rewrite
-    the ledger as the old ledger plus the inserted ids, each once. Writes nothing when no id is
-    new. Returns the inserted rows."""
+    """Job: insert new films into Silver details (insert-only merge on movie_id), then add
+    every id that Silver holds and the ledger lacks to the ledger. This includes ids whose run stopped
+    between the two writes. Writes nothing when no id is new. Returns the inserted rows."""
     bronze = read_table(spark, bronze_path, BRONZE_DETAILS)
     ledger = read_or_empty(spark, ledger_path, ID_LEDGER)
     inserted = insert_missing(new_silver_details(bronze, ledger), silver_path, ["movie_id"], SILVER_DETAILS)
-    if inserted.isEmpty():
-        return inserted
-    new_ledger = materialize(union_keys(ledger, inserted.select("movie_id")))
-    overwrite_table(new_ledger, ledger_path, ID_LEDGER)
+    silver = drop_null_keys(read_or_empty(spark, silver_path, SILVER_DETAILS), ["movie_id"])
+    if not new_keys_only(silver, ledger, ["movie_id"]).isEmpty():
+        write_healed_ledger(spark, silver_path, ledger_path)
     return inserted
 
 

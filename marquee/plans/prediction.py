@@ -61,12 +61,10 @@ def long_run_examples(listing: DataFrame, details: DataFrame) -> DataFrame:
     })
 
 
-def long_run_model(max_iter: int = 100, max_depth: int = 2, step: float = 0.05, seed: int = 7,
-                   max_genres: int = 512) -> Pipeline:
-    """A binary bag of genres (vocabulary learned on the training films, at most ``max_genres``
-    entries) and the numeric features -> shallow boosted trees with a small step, which hold up
+def long_run_model(max_iter: int = 100, max_depth: int = 2, step: float = 0.05, seed: int = 7) -> Pipeline:
+    """A binary bag of genres (every genre of the training films) and the numeric features -> shallow boosted trees with a small step, which hold up
     on a few hundred training films as well as on many thousands."""
-    genres = CountVectorizer(inputCol="genre_set", outputCol="genre_bag", binary=True, vocabSize=max_genres, minDF=1.0)
+    genres = CountVectorizer(inputCol="genre_set", outputCol="genre_bag", binary=True, vocabSize=2**31 - 1, minDF=1.0)
     features = VectorAssembler(inputCols=NUMERIC_FEATURES + ["genre_bag"], outputCol="features", handleInvalid="keep")
     gbt = GBTClassifier(featuresCol="features", labelCol="label", maxIter=max_iter, maxDepth=max_depth,
                         stepSize=step, seed=seed, maxBins=64)

@@ -21,14 +21,20 @@ FETCHED = "key long, status int, body string"
 def fetch_by_key(keys: DataFrame, fetch: Callable[[int], tuple[int, str | None]],
                  key: str = "movie_id", partitions: int | None = None) -> DataFrame:
     """One response per distinct key: ``key``, ``status`` and ``body``. A failing call is
-    recorded with its status and does not stop the others."""
+    recorded with its status and does not stop the others; one that raises has status 0 and the error
+    as its body. Calls are spread over ``partitions`` tasks, by default one per core of the cluster."""
     distinct = keys.select(F.col(key).alias("key")).where(F.col("key").isNotNull()).distinct()
-    if partitions:
-        distinct = distinct.repartition(partitions)
+    distinct = distinct.repartition(partitions or keys.sparkSession.sparkContext.defaultParallelism)
+
+    def answer(k: int) -> tuple[int, int, str | None]:
+        try:
+            return k, *fetch(k)
+        except Exception as error:
+            return k, 0, repr(error)
 
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = [(int(k), *fetch(int(k))) for k in batch["key"]]
+            out = [answer(int(k)) for k in batch["key"]]
             yield pd.DataFrame(out, columns=["key", "status", "body"])
     return distinct.mapInPandas(call, FETCHED)
 

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from marquee.functions import json as J
 from marquee.plans import details as DT
 from marquee.plans import dimensions as DM
 from marquee.plans import ingest as IG
@@ -123,3 +124,22 @@ def test_country_bridge_merge_is_keyed_on_film_and_code(spark, scratch):
     assert {(r.movie_id, r.country_code, r.country_common) for r in first.collect()} == \
         {(1, "US", "America"), (1, "GB", None), (2, "US", "America")}
     assert DM.write_movie_country_bridge(spark, f"{scratch}/bronze", f"{scratch}/countries", f"{scratch}/bridge").count() == 0
+
+
+def test_only_exactly_one_json_value_is_accepted(spark):
+    bad = ['{"id":1} trailing', '{"id":2}{"id":3}', '{"id":4},{"id":5}', '{"id":6}]', '{"id":7}],[1', "", " ", None]
+    good = ['{"id":1}', ' {"id":1}\n', "[1, 2]", "null", "7"]
+    rows = spark.createDataFrame([(t,) for t in bad + good], "body string").select("body", J.parse(F.col("body")).isNull().alias("refused"))
+    assert [r.refused for r in rows.collect()] == [True] * len(bad) + [False] * len(good)
+
+
+def test_rerun_after_a_stop_between_silver_and_ledger_completes_the_ledger(spark, scratch):
+    docs, bronze, silver, ledger = (f"{scratch}/{n}" for n in ("docs", "bronze", "silver", "ledger"))
+    docs_df(spark, DOCS).write.parquet(docs)
+    IG.write_bronze_details(spark, docs, bronze, f"{scratch}/rejects")
+    DT.write_silver_details(spark, bronze, silver, ledger)
+    # The ledger as it was before the run whose second write never happened.
+    spark.createDataFrame([(1,)], ID_LEDGER).write.mode("overwrite").parquet(ledger)
+    assert DT.write_silver_details(spark, bronze, silver, ledger).count() == 0
+    assert sorted(r.movie_id for r in spark.read.parquet(ledger).collect()) == [1, 2, 3]
+    assert spark.read.parquet(silver).count() == 3

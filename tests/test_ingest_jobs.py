@@ -142,3 +142,24 @@ def test_bronze_load_of_chosen_days_appends_again_on_reload(spark, scratch):
     assert again.appended_rows == 5 and got.count() == 10
     assert sorted(r._load_id for r in got.select("_load_id").distinct().collect()) == [1, 2]
     assert IG.write_bronze_listing(spark, src, bronze).appended_rows == 0  # the newest day failed
+
+
+def test_fetch_uses_several_tasks_and_outlives_a_raising_call(spark, scratch):
+    spark.range(3000).withColumnRenamed("id", "movie_id").coalesce(1).write.parquet(f"{scratch}/ids")
+
+    def fetch(k):
+        if k == 7:
+            raise TimeoutError("no answer")
+        return 200, "{}"
+    got = fetch_by_key(spark.read.parquet(f"{scratch}/ids"), fetch).withColumn("task", F.spark_partition_id())
+    assert got.select("task").distinct().count() > 1
+    assert got.where("status = 200").count() == 2999
+    assert [(r.key, r.status, r.body) for r in got.where("status <> 200").collect()] == [(7, 0, "TimeoutError('no answer')")]
+
+
+def test_page_contents_are_not_gathered_by_date(spark):
+    pages = spark.createDataFrame([], LISTING_PAGES)
+    plan = P.flatten_pages(pages)._jdf.queryExecution().optimizedPlan().toString()
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    below = plan.splitlines()[plan.splitlines().index(windows[-1]) + 1]
+    assert windows and "body" not in below and "results" not in below.split(" AS ")[-1]
