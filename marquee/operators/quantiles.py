@@ -3,14 +3,14 @@
 Exact quantiles use linear interpolation between the sorted values at 0-based positions
 ``floor(p*(n-1))`` and the next one. Spark's ``percentile`` aggregate keeps every distinct
 value of the whole column in a single task's memory; instead the value range is cut into
-equal-width buckets, bucket counts locate the buckets holding the wanted ranks, and only those
-buckets are ranked value by value (a sort-based, spillable window per bucket). Only bucket
-counts and the few values at the wanted ranks ever reach the driver.
+equal-width buckets, bucket counts locate the buckets holding the wanted ranks, and those are cut
+again over their own range until each holds one value. Only bucket counts reach the driver.
 """
 
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -36,15 +36,12 @@ def lerp_value(lo: float, hi: float, t: float) -> float:
 
 
 def exact_quantile_values(df: DataFrame, value: str, probs: Sequence[float] = QUARTILES,
-                          buckets: int = 4096, max_bucket_rows: int = 20_000_000) -> tuple[list[float | None], int]:
+                          buckets: int = 4096) -> tuple[list[float | None], int]:
     """Interpolated quantiles of the non-NULL ``value`` column and its count ``n``.
 
-    Small jobs over ``df`` (which should be cheap to rescan, e.g. staged): the count and range;
-    the number of values per equal-width bucket (at most ``buckets`` rows reach the driver);
-    then, inside only the buckets holding a wanted rank, a per-bucket ranking of distinct values
-    that returns at most two values per probability. A wanted bucket with more than
-    ``max_bucket_rows`` rows is first cut again over its own range, so no single ranking task
-    grows with a concentrated distribution.
+    Small jobs over ``df`` (which should be cheap to rescan, e.g. staged): the count and range,
+    then one aggregate per narrowing step, which returns at most ``buckets`` rows for each of the
+    two ranks a probability needs. Steps repeat until every wanted bucket holds a single value.
     """
     vals = df.select(F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull())
     st = vals.agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).first()
@@ -57,69 +54,49 @@ def exact_quantile_values(df: DataFrame, value: str, probs: Sequence[float] = QU
         a = math.floor(h)
         positions.append((h, a, min(a + 1, n - 1)))
     wanted = sorted({r for _, a, b in positions for r in (a, b)})
-    at = _values_at_ranks(vals, wanted, float(st["lo"]), float(st["hi"]), buckets, max_bucket_rows)
+    at = _values_at_ranks(vals, wanted, st["lo"], st["hi"], buckets)
     return [lerp_value(at[a], at[b], h - a) for h, a, b in positions], n
 
 
 def _bucket_of(lo: float, hi: float, buckets: int) -> Column:
-    # Monotone in the value; halves keep the width finite for extreme doubles.
-    width = hi / 2 - lo / 2
+    """Bucket of ``v`` in [lo, hi], monotone in the value. The largest value always has the last
+    bucket and the smallest the first, so a range of several values is split."""
+    # Halves keep the width finite for extreme doubles; infinite ends and NaN count as the largest ones.
+    bottom = lo if lo >= -sys.float_info.max else -sys.float_info.max
+    top = hi if hi <= sys.float_info.max else sys.float_info.max
+    width = top / 2 - bottom / 2
     if width > 0:
-        return F.least(F.floor((F.col("v") / 2 - F.lit(lo / 2)) / F.lit(width) * buckets), F.lit(buckets - 1)).cast("int")
-    return F.lit(0)
+        share = (F.col("v") / 2 - F.lit(bottom / 2)) / F.lit(width) * buckets
+        inner = F.floor(F.greatest(F.lit(0.0), F.least(share, F.lit(buckets - 1.0)))).cast("int")
+    else:
+        inner = F.lit(0)
+    return F.when(F.col("v") >= F.lit(hi), buckets - 1).when(F.col("v") <= F.lit(lo), 0).otherwise(inner)
 
 
-def _values_at_ranks(vals: DataFrame, ranks: list[int], lo: float, hi: float, buckets: int,
-                     max_bucket_rows: int, depth: int = 0) -> dict[int, float]:
+def _values_at_ranks(vals: DataFrame, ranks: list[int], lo: float, hi: float, buckets: int) -> dict[int, float]:
     """Values at 0-based ascending ``ranks`` of ``vals`` (column ``v``, all within [lo, hi])."""
-    bucket = _bucket_of(lo, hi, buckets)
-    counts = sorted((r["b"], r["c"]) for r in vals.groupBy(bucket.alias("b")).agg(F.count(F.lit(1)).alias("c")).collect())
-    targets: dict[int, list[tuple[int, int]]] = {}
-    sizes, start, i = dict(counts), 0, 0
-    for b, c in counts:
-        while i < len(ranks) and ranks[i] < start + c:
-            targets.setdefault(b, []).append((ranks[i], ranks[i] - start))
-            i += 1
-        start += c
     found: dict[int, float] = {}
-    direct = {}
-    for b, lst in targets.items():
-        if buckets > 1 and sizes[b] > max_bucket_rows and depth < 64:
-            inner = vals.where(bucket == b)
-            st = inner.agg(F.min("v").alias("lo"), F.max("v").alias("hi")).first()
-            if st["lo"] == st["hi"]:
-                found.update({r: float(st["lo"]) for r, _ in lst})
-                continue
-            sub = _values_at_ranks(inner, sorted({off for _, off in lst}), float(st["lo"]), float(st["hi"]),
-                                   buckets, max_bucket_rows, depth + 1)
-            found.update({r: sub[off] for r, off in lst})
-        else:
-            direct[b] = lst
-    if direct:
-        spark_targets = vals.sparkSession.createDataFrame(
-            [(b, r, off) for b, lst in direct.items() for r, off in lst], "b int, rank long, off long")
-        # At most two ranks per probability reach this point, so the targets table is tiny.
-        per_value = (vals.withColumn("b", bucket).join(F.broadcast(spark_targets.select("b").distinct()), "b")
-                     .groupBy("b", "v").agg(F.count(F.lit(1)).alias("c")))
-        w = Window.partitionBy("b").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        ranked = per_value.withColumn("end", F.sum("c").over(w))
-        hits = (ranked.join(F.broadcast(spark_targets), "b")
-                .where((F.col("off") >= F.col("end") - F.col("c")) & (F.col("off") < F.col("end")))
-                .select("rank", "v").collect())
-        found.update({int(r["rank"]): float(r["v"]) for r in hits})
+    spans = [(lo, hi, 0, ranks)]  # disjoint ranges, each with the rank of its first value and the ranks wanted in it
+    while spans:
+        place = F.coalesce(*[F.when(F.col("v").between(F.lit(a), F.lit(b)), F.lit(i * buckets) + _bucket_of(a, b, buckets))
+                             for i, (a, b, _, _) in enumerate(spans)])
+        rows = (vals.groupBy(place.alias("place")).agg(F.count(F.lit(1)).alias("c"), F.min("v").alias("lo"), F.max("v").alias("hi"))
+                .where("place IS NOT NULL").withColumn("single", F.col("lo") == F.col("hi")).orderBy("place").collect())
+        narrower = []
+        for i, (_, _, first, wanted) in enumerate(spans):
+            for r in rows:
+                if r["place"] // buckets != i:
+                    continue
+                inside = [rank for rank in wanted if first <= rank < first + r["c"]]
+                if inside and r["single"]:
+                    found.update(dict.fromkeys(inside, r["lo"]))
+                elif inside:
+                    narrower.append((r["lo"], r["hi"], first, inside))
+                first += r["c"]
+        spans = narrower
     return found
 
 
-def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float] = QUARTILES,
-                    names: Sequence[str] = QUARTILE_NAMES, buckets: int = 4096,
-                    max_bucket_rows: int = 20_000_000) -> DataFrame:
-    """One row: the interpolated quantiles of ``value`` named ``names``, plus ``n``; NULL
-    quantiles and ``n = 0`` for an empty input."""
-    qs, n = exact_quantile_values(df, value, probs, buckets, max_bucket_rows)
-    schema = ", ".join(f"{nm} double" for nm in names) + ", n bigint"
-    return df.sparkSession.createDataFrame([(*qs, n)], schema)
-
-
 def grouped_exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
                             probs: Sequence[float] = QUARTILES,
                             names: Sequence[str] = QUARTILE_NAMES, buckets: int = 256) -> DataFrame:

@@ -163,12 +163,20 @@ def test_rating_trend_slope_matches_least_squares(spark, scratch):
     assert (second.run_start, second.run_end, second.rated_days, second.slope) == ("2024-01-05", "2024-01-06", 1, None)
 
 
-def test_concentrated_values_are_refined_not_ranked_in_one_bucket(spark):
+def test_concentrated_values_are_narrowed_down(spark):
     import numpy as np
     rng = np.random.default_rng(11)
     # Outliers stretch the range so that almost every value falls in the first bucket.
     values = np.concatenate([5.0 + rng.random(3000) * 1e-6, [1e12, -1e12, 3e11]])
     df = spark.createDataFrame([(float(v),) for v in values], "v double")
-    qs, n = exact_quantile_values(df, "v", probs=(0.01, 0.5, 0.99), buckets=64, max_bucket_rows=200)
+    qs, n = exact_quantile_values(df, "v", probs=(0.01, 0.5, 0.99), buckets=64)
     assert n == len(values)
     assert qs == pytest.approx(list(np.quantile(values, [0.01, 0.5, 0.99])), rel=1e-15)
+
+
+def test_quantiles_of_values_at_the_ends_of_the_double_range(spark):
+    tiny, inf = 5e-324, float("inf")
+    for values in ([0.0, tiny, tiny], [-inf, 1.0, 2.0, 3.0, inf], [1.0, 2.0, 3.0, 4.0, float("nan")], [7.0] * 4, [-1e308, 0.5, 1e308]):
+        df = spark.createDataFrame([(v,) for v in values], "v double")
+        (middle,), n = exact_quantile_values(df, "v", probs=(0.5,), buckets=4)
+        assert (middle, n) == (sorted(values)[(len(values) - 1) // 2], len(values))
