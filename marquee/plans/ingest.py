@@ -21,7 +21,7 @@ from marquee.schemas import (BRONZE_DETAILS, BRONZE_LISTING, DETAIL_DOCS, DETAIL
 from marquee.sources import documents as D
 from marquee.sources import pages as P
 from marquee.sources.fetch import fetch_by_key, land_raw, successful
-from marquee.sources.sinks import append_snapshot, insert_missing, materialize
+from marquee.sources.sinks import add_partitions, append_snapshot, discard, insert_missing, materialize
 from marquee.sources.tables import load, read_or_empty, read_table
 
 
@@ -80,19 +80,27 @@ def listing_refetch_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.refetch_days(load(spark, tables_dir, "listing_pages"))
 
 
-def backfill_rows(pages: DataFrame, bronze: DataFrame) -> DataFrame:
-    """Rows appended by loading every day of ``pages`` that ``bronze`` lacks. Each day gets its
-    own load id, increasing with the date and above every existing one."""
-    have = bronze.where(F.col("date").isNotNull()).select("date").distinct()
-    todo = new_keys_only(pages, have, ["date"])
-    # One row per candidate day: a small table, numbered in date order.
-    days = todo.select("date").distinct().withColumn("__n", F.row_number().over(Window.orderBy("date")))
-    rows = P.bronze_listing_rows(todo, F.lit(0))
+def as_new_loads(rows: DataFrame, days: DataFrame, bronze: DataFrame) -> DataFrame:
+    """``rows`` with a load id per day of ``days``, increasing with the date and above every id in
+    ``bronze``."""
+    # One row per day: a small table, numbered in date order.
+    numbered = days.select("date").distinct().withColumn("__n", F.row_number().over(Window.orderBy("date")))
     load_id = next_load_id(bronze) + F.col("__n") - F.lit(1)
-    return (rows.join(days, "date").withColumn("_load_id", load_id.cast("bigint"))
+    return (rows.join(numbered, "date").withColumn("_load_id", load_id.cast("bigint"))
             .select(*[f.name for f in BRONZE_LISTING.fields]))
 
 
+def missing_days(pages: DataFrame, bronze: DataFrame) -> DataFrame:
+    """Pages of the days that ``bronze`` lacks."""
+    return new_keys_only(pages, bronze.where(F.col("date").isNotNull()).select("date").distinct(), ["date"])
+
+
+def backfill_rows(pages: DataFrame, bronze: DataFrame) -> DataFrame:
+    """Rows appended by loading every day of ``pages`` that ``bronze`` lacks, each day as its own load."""
+    todo = missing_days(pages, bronze)
+    return as_new_loads(P.bronze_listing_rows(todo, F.lit(0)), todo, bronze)
+
+
 def backfill_listing_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows a backfill of the days missing from Bronze appends."""
     return backfill_rows(load(spark, tables_dir, "listing_pages"), load(spark, tables_dir, "listing_history"))
@@ -108,25 +116,26 @@ class BackfillResult:
 def write_backfill(spark: SparkSession, pages_path: str, bronze_path: str, days_per_commit: int = 31,
                    only_dates: list[str] | None = None) -> BackfillResult:
     """Job: append missing days (all, or those in ``only_dates``) in ascending order,
-    ``days_per_commit`` days per write. Each write re-reads which days Bronze holds, so a rerun
-    or a resume after a stop part way skips every committed day and appends none twice.
+    ``days_per_commit`` days per write. The pages are parsed once. A day appears in Bronze as a
+    whole, so a rerun after a stop skips every finished day and loads the others in full.
     Failed days (an element lacking a required key) are reported with their missing keys."""
     pages = read_table(spark, pages_path, LISTING_PAGES)
     if only_dates is not None:
         pages = pages.where(F.col("date").isin(only_dates))
-    appended = 0
-    while True:
-        bronze = read_or_empty(spark, bronze_path, BRONZE_LISTING)
-        have = bronze.where(F.col("date").isNotNull()).select("date").distinct()
-        todo = new_keys_only(pages, have, ["date"])
-        loadable = P.bronze_listing_rows(todo, F.lit(0)).select("date").distinct()
-        # Day strings of the next chunk only: at most ``days_per_commit`` values.
-        chunk = [r["date"] for r in loadable.orderBy("date").limit(days_per_commit).collect()]
-        if not chunk:
-            return BackfillResult(appended, materialize(P.failed_dates(todo)))
-        batch = materialize(backfill_rows(pages.where(F.col("date").isin(chunk)), bronze))
-        appended += batch.count()
-        append_snapshot(batch, bronze_path, BRONZE_LISTING)
+    bronze = read_or_empty(spark, bronze_path, BRONZE_LISTING)
+    elements = materialize(P.listing_elements(missing_days(pages, bronze)))
+    loadable = P.bronze_rows_from_elements(elements, F.lit(0))
+    rows = materialize(as_new_loads(loadable, loadable, bronze))
+    failed = materialize(P.summarize_rejects(P.rejects_from_elements(elements)))
+    days, appended = rows.select("date").distinct().orderBy("date"), rows.count()
+    # Day strings of the next chunk only: at most ``days_per_commit`` values.
+    chunk = [r["date"] for r in days.limit(days_per_commit).collect()]
+    while chunk:
+        add_partitions(rows.where(F.col("date").between(chunk[0], chunk[-1])), bronze_path, BRONZE_LISTING)
+        chunk = [r["date"] for r in days.where(F.col("date") > chunk[-1]).limit(days_per_commit).collect()]
+    discard(elements)
+    discard(rows)
+    return BackfillResult(appended, failed)
 
 
 def detail_worklist_ids(pages: DataFrame, bronze: DataFrame, docs: DataFrame) -> DataFrame:

@@ -83,6 +83,16 @@ def append_snapshot(df: DataFrame, path: str, schema: T.StructType,
     return write_if_nonempty(out, write)
 
 
+def add_partitions(df: DataFrame, path: str, schema: T.StructType, partition_by: Sequence[str] = ("date",)) -> None:
+    """Write partitions that the table does not have yet. Each one's folder is moved into place as
+    a whole once all files are written, so after a stop a partition is there completely or not at
+    all (where the file system renames folders in one step), and a rerun writes those that lack."""
+    out = conform(df, schema)
+    _check_schema(out, path, schema, partition_by)
+    (out.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_by).parquet(path))
+
+
 def overwrite_table(df: DataFrame, path: str, schema: T.StructType,
                     partition_by: Sequence[str] = ()) -> None:
     """Replace the whole table, every partition, under a declared schema."""

@@ -100,6 +100,21 @@ def test_backfill_resumes_without_duplicates(spark, scratch):
     assert len(loads) == 6 and sorted(loads, key=loads.get) == sorted(loads) and min(loads.values()) > 5
 
 
+def test_backfill_after_a_stop_during_a_write(spark, scratch):
+    days = [page(f"2024-01-{d:02d}", 1, 200, body(d, d + 100)) for d in range(1, 4)]
+    src, bronze = f"{scratch}/pages", f"{scratch}/bronze"
+    pages_df(spark, days).write.parquet(src)
+    # Day 1 was moved into place; half of day 2 is still where a stopped write keeps its files.
+    row = (2, "x", 1.0, 1, 1.0, 1, 0)
+    columns = "movie_id long, title string, vote_average double, vote_count long, popularity double, _load_id long, _pos int"
+    IG.write_backfill(spark, src, bronze, only_dates=["2024-01-01"])
+    spark.createDataFrame([row], columns).write.parquet(f"{bronze}/.spark-staging-1/date=2024-01-02")
+    assert IG.write_backfill(spark, src, bronze).appended_rows == 4
+    got = spark.read.schema(BRONZE_LISTING).parquet(bronze)
+    assert sorted((r.date, r.movie_id) for r in got.collect()) == [
+        (f"2024-01-{d:02d}", i) for d in range(1, 4) for i in (d, d + 100)]
+
+
 def test_worklist_and_fetch_with_a_fake_service(spark, scratch):
     src = f"{scratch}/pages"
     pages_df(spark, DAY).write.parquet(src)
