@@ -234,12 +234,12 @@ def unmatched_language_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def listed_without_details(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listed films without Bronze details: the detail-fetching backlog."""
     listing = load(spark, tables_dir, "listing_history").where(F.col("movie_id").isNotNull())
-    missing = new_keys_only(listing, load(spark, tables_dir, "detail_history"), ["movie_id"])
-    return missing.groupBy("movie_id").agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"),
-                                           F.count_distinct("date").cast("int").alias("days_listed"))
+    films = listing.groupBy("movie_id").agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"),
+                                            F.count_distinct("date").cast("int").alias("days_listed"))
+    return new_keys_only(films, load(spark, tables_dir, "detail_history"), ["movie_id"])
 
 
 def details_never_listed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Films with Bronze details that never appear in the Bronze listing."""
     ids = drop_null_keys(load(spark, tables_dir, "detail_history"), ["movie_id"]).select("movie_id").distinct()
-    return new_keys_only(ids, load(spark, tables_dir, "listing_history"), ["movie_id"])
+    return new_keys_only(ids, load(spark, tables_dir, "listing_history").select("movie_id").distinct(), ["movie_id"])

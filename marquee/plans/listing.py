@@ -126,9 +126,15 @@ def relabelled_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.where(F.col("before") != F.col("after"))
 
 
+def rating_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``movie_id``, ``date`` and ``rating_category`` of the Silver listing, without its other columns."""
+    clean = materialize(clean_listing(load(spark, tables_dir, "listing_history"), columns=["vote_average"]))
+    return clean.select(*KEYS, label(quartile_edges(clean)[0]).alias("rating_category"))
+
+
 def silver_listing_category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of Silver rows per rating category."""
-    silver = build_silver_listing(spark, tables_dir)
+    silver = rating_categories(spark, tables_dir)
     return silver.groupBy("rating_category").agg(F.count(F.lit(1)).alias("count"))
 
 
@@ -140,7 +146,7 @@ def silver_listing_last_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rating_category_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often a film's category on one listed day is followed by each category on its next
     listed day, whatever the gap."""
-    silver = build_silver_listing(spark, tables_dir)
+    silver = rating_categories(spark, tables_dir)
     nxt = F.lead("rating_category").over(Window.partitionBy("movie_id").orderBy("date"))
     pairs = silver.select(F.col("rating_category").alias("from_category"), nxt.alias("to_category"))
     return (pairs.where(F.col("to_category").isNotNull())
