@@ -85,40 +85,52 @@ def base_failed(m: Column) -> Column:
     return (m["n_words"] < MIN_WORDS) | (100 * m["n_repeat_words"] > MAX_REPEAT_PERCENT * m["n_words"])
 
 
+def guaranteed_rank(n: Column, share: float, risk: float) -> Column:
+    """How many ``x`` from 0 on keep ``P(Bin(n, share) <= x)`` within ``risk``. The distribution is added
+    up only around its mean; what lies further out is below 1e-30."""
+    mean = n * share
+    reach = 12 * F.sqrt(mean) + 40
+    low = F.greatest(F.lit(0).cast("long"), F.floor(mean - reach))
+    near = F.sequence(low, F.least(n, F.ceil(mean + reach)))
+
+    def add_up(limit: Column, result: str) -> Column:
+        # Neighbouring probabilities by their ratio, as multiples of the first one.
+        start = F.struct(F.lit(1.0).alias("p"), F.lit(0.0).alias("sum"), low.alias("rank"))
+        return F.aggregate(near, start, lambda acc, x: F.struct(
+            (acc["p"] * (n - x) / (x + 1) * (share / (1 - share))).alias("p"), (acc["sum"] + acc["p"]).alias("sum"),
+            (acc["rank"] + (acc["sum"] + acc["p"] <= limit).cast("long")).alias("rank")), lambda acc: acc[result])
+    return add_up(risk * add_up(F.lit(0.0), "sum"), "rank")
+
+
 def learn_cutoffs(measured: DataFrame, labels: DataFrame, measures: str, stratum: str = "lang",
-                  max_false_rejection: float = 0.02, confidence: float = 0.95,
-                  max_labelled: int = 50_000) -> DataFrame:
-    """One row per stratum with a cutoff per rule, NULL where nothing can be guaranteed.
-
-    ``labels(doc_id, quality)`` marks good documents with 1. At most ``max_labelled`` of the good
-    ones that pass the fixed rules are used, in the order of a hash of their ids, which bounds what
-    one group holds. With the given confidence, no stratum loses more than ``max_false_rejection``
-    of its good documents to the learned cutoffs. Rows without a label, label rows without a
-    document and NULL labels are ignored; without any usable label the result is empty.
+                  max_false_rejection: float = 0.02, confidence: float = 0.95) -> DataFrame:
+    """One row per stratum with a cutoff per rule; strata where nothing can be guaranteed have none.
+
+    ``labels(doc_id, quality)`` marks good documents with 1. All good ones that pass the fixed rules
+    are used. With the given confidence, no stratum loses more than ``max_false_rejection`` of its good
+    documents to the learned cutoffs. Rows without a label, label rows without a document and NULL
+    labels are ignored; without any usable label the result is empty.
     """
     m = F.col(measures)
+    values = F.array(*(F.struct(F.lit(k).alias("rule"), f(m).alias("value")) for k, f in RULES.items()))
     good = (measured.join(labels.where("quality = 1").select("doc_id").distinct(), "doc_id")
-            .where(~base_failed(m))
-            .select("doc_id", F.col(stratum).alias("stratum"), *(f(m).alias(k) for k, f in RULES.items()))
-            .orderBy(F.xxhash64("doc_id"), "doc_id", *RULES).limit(max_labelled))
-    groups = good.groupBy("stratum").agg(F.count(F.lit(1)).alias("n"), *(
-        F.sort_array(F.collect_list(k), asc=False).alias(k) for k in RULES))
-    groups = groups.withColumn("strata", F.count(F.lit(1)).over(Window.partitionBy()))  # a row per stratum
-    share = max_false_rejection / len(RULES)
-    # Running binomial distribution in logarithms: log P(0), then the ratio of neighbours. It adds up
-    # how many values of x keep P(Bin(n, share) <= x) within the allowed risk.
-    start = F.struct((F.col("n") * F.log(F.lit(1 - share))).alias("log_p"), F.lit(0.0).alias("below"),
-                     F.lit(0).alias("allowed"))
-
-    def step(acc: Column, x: Column) -> Column:
-        below = acc["below"] + F.exp(acc["log_p"])
-        return F.struct(
-            (acc["log_p"] + F.log((F.col("n") - x) / (x + 1) * (share / (1 - share)))).alias("log_p"),
-            below.alias("below"),
-            (acc["allowed"] + (below <= (1 - confidence) / len(RULES) / F.col("strata")).cast("int")).alias("allowed"))
-    allowed = F.aggregate(F.sequence(F.lit(0).cast("long"), F.col("n") - 1), start, step, lambda acc: acc["allowed"])
-    return (groups.withColumn("allowed", allowed)
-            .select("stratum", *(F.when(F.col("allowed") > 0, F.get(k, F.col("allowed") - 1)).alias(k) for k in RULES)))
+            .where(~base_failed(m)).select(F.col(stratum).alias("stratum"), F.inline(values)))
+    # Equal values become one row, and sorted ranges of them are dealt out. Counts per range tell which
+    # one holds the wanted rank, so only that one is ranked row by row.
+    dealt = materialize(good.groupBy("stratum", "rule", "value").agg(F.count(F.lit(1)).alias("n"))
+                        .repartitionByRange("stratum", "rule", "value").withColumn("part", F.spark_partition_id()))
+    strata = max(dealt.select("stratum").distinct().count(), 1)
+    group = Window.partitionBy("stratum", "rule")
+    rank = guaranteed_rank(F.sum("held").over(group), max_false_rejection / len(RULES), (1 - confidence) / len(RULES) / strata)
+    higher = F.sum("held").over(group.orderBy(F.desc("part")).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    parts = (dealt.groupBy("stratum", "rule", "part").agg(F.sum("n").alias("held"))
+             .select(F.col("stratum").alias("of"), F.col("rule").alias("by"), F.col("part").alias("at"),
+                     (higher - F.col("held")).alias("above"), "held", rank.alias("rank"))
+             .where("above < rank AND rank <= above + held"))
+    same = F.col("stratum").eqNullSafe(F.col("of")) & (F.col("rule") == F.col("by")) & (F.col("part") == F.col("at"))
+    reached = F.col("above") + F.sum("n").over(group.orderBy(F.desc("value")))
+    found = dealt.join(parts, same).withColumn("reached", reached).where("reached >= rank")
+    return found.groupBy("stratum").agg(*(F.max(F.when(F.col("rule") == k, F.col("value"))).alias(k) for k in RULES))
 
 
 def judge(measured: DataFrame, cutoffs: DataFrame, measures: str, kept: str, stratum: str = "lang") -> DataFrame:

@@ -54,6 +54,15 @@ def test_cutoffs_reject_junk_and_few_good_documents(spark):
     assert {i for i in kept if i >= 5900} == set(range(5900, 6000))  # no label for the NULL language
 
 
+def rank(n, strata):
+    """Which of the ``n`` largest values is the cutoff, by adding up the binomial distribution in logarithms."""
+    share, risk, total, x = 0.02 / 5, 0.05 / 5 / strata, 0.0, 0
+    while total + (p := math.exp(math.lgamma(n + 1) - math.lgamma(x + 1) - math.lgamma(n - x + 1)
+                                 + x * math.log(share) + (n - x) * math.log1p(-share))) <= risk:
+        total, x = total + p, x + 1
+    return x
+
+
 def test_cutoff_is_the_exact_binomial_order_statistic(spark):
     n, rows = 4000, []
     for i in range(n):  # made-up measures
@@ -68,6 +77,16 @@ def test_cutoff_is_the_exact_binomial_order_statistic(spark):
     assert x > 1 and cut.symbols_per_word == (n - x) / 100
 
 
+def test_every_label_counts_for_a_rare_language(spark):
+    # Made-up measures: a common language with 120,000 good documents and a rare one with 1,600.
+    measured = spark.range(121_600).selectExpr("id as doc_id", "if(id < 1600, 'de', 'en') as lang", """named_struct(
+        'n_words', 100L, 'word_chars', 400L, 'n_symbols', id, 'n_marks', id, 'n_capitals', id,
+        'n_lines', 10L, 'n_dup_lines', 0L, 'n_repeat_words', 0L) as m""")
+    labels = measured.selectExpr("doc_id", "1 as quality")
+    cuts = {r.stratum: r.symbols_per_word for r in quality.learn_cutoffs(measured, labels, "m").collect()}
+    assert cuts == {"de": (1600 - rank(1600, 2)) / 100, "en": (121_600 - rank(120_000, 2)) / 100}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string")
     labels = spark.createDataFrame([], "doc_id long, quality int")
