@@ -1,14 +1,17 @@
 """Quality rules whose cutoffs come with a guarantee on how many good documents they reject.
 
-A document first has to pass two fixed rules on its length and on repeated phrases. Then it is held
-against one cutoff per measure and stratum (its language). The cutoffs are learned from labelled
-documents: among the ``n`` good ones of a stratum, sorted by a measure, the cutoff is the value of
-the ``(x + 1)``-th largest, so at most ``x`` of them lie above it. The share of all good documents
-above that value exceeds ``a`` with probability ``P(Bin(n, a) <= x)``, exactly and whatever the
-measure's distribution; ``x`` is the largest number that keeps this at or below ``d``. The wanted
-overall risk is split over the measures (``a``) and over all measures and strata (``d``), so all
-guarantees hold together. A stratum with too few labels to guarantee anything gets no cutoff and
-loses no document.
+A document first has to pass two fixed rules on its length and on repeated phrases. Then its score is
+held against the cutoff of its stratum (its language). The score is fixed beforehand: each measure is
+divided by a usual limit for it, and the largest of these ratios counts, so a text that is far off in
+one measure scores high whatever the others say.
+
+The cutoffs are learned from labelled documents: among the ``n`` good ones of a stratum, sorted by
+score, the cutoff is the value of the ``(x + 1)``-th largest, so at most ``x`` of them lie above it. The
+share of all good documents above that value exceeds ``a`` with probability ``P(Bin(n, a) <= x)`` at
+most, whatever the scores' distribution; ``x`` is the largest number that keeps this within the risk.
+That risk is split over the strata, so all guarantees hold together. One score instead of a cutoff per
+measure leaves the whole share to it, so a stratum needs few labels: about 220 good ones if there are
+four strata. A stratum with too few to guarantee anything gets no cutoff and loses no document.
 
 Everything here is DataFrame functions. Each text is read once; its word windows are hashed, sorted
 and compared inside its own row, so no shuffle carries words.
@@ -25,13 +28,14 @@ from marquee.sources.sinks import materialize
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
-# Measures with a learned cutoff; a document above the cutoff is rejected.
-RULES = {
-    "symbols_per_word": lambda m: m["n_symbols"] / m["n_words"],
-    "marks_per_word": lambda m: m["n_marks"] / m["n_words"],
-    "capital_share": lambda m: m["n_capitals"] / m["word_chars"],
-    "dup_line_share": lambda m: m["n_dup_lines"] / m["n_lines"],
-    "repeat_share": lambda m: m["n_repeat_words"] / m["n_words"],
+# The score's measures, each with its usual limit: for symbols and repeated lines that of published web
+# text filters, for the others a round guess. The limits only weigh the measures against each other.
+LIMITS = {
+    "symbols_per_word": (lambda m: m["n_symbols"] / m["n_words"], 0.1),
+    "marks_per_word": (lambda m: m["n_marks"] / m["n_words"], 1.0),
+    "capital_share": (lambda m: m["n_capitals"] / m["word_chars"], 0.3),
+    "dup_line_share": (lambda m: m["n_dup_lines"] / m["n_lines"], 0.3),
+    "repeat_share": (lambda m: m["n_repeat_words"] / m["n_words"], MAX_REPEAT_PERCENT / 100),
 }
 
 
@@ -85,6 +89,11 @@ def base_failed(m: Column) -> Column:
     return (m["n_words"] < MIN_WORDS) | (100 * m["n_repeat_words"] > MAX_REPEAT_PERCENT * m["n_words"])
 
 
+def score(m: Column) -> Column:
+    """How far the worst measure goes, as a multiple of its usual limit. For texts that pass the fixed rules."""
+    return F.greatest(*(measure(m) / limit for measure, limit in LIMITS.values()))
+
+
 def guaranteed_rank(n: Column, share: float, risk: float) -> Column:
     """How many ``x`` from 0 on keep ``P(Bin(n, share) <= x)`` within ``risk``. The distribution is added
     up only around its mean; what lies further out is below 1e-30."""
@@ -104,48 +113,44 @@ def guaranteed_rank(n: Column, share: float, risk: float) -> Column:
 
 def learn_cutoffs(measured: DataFrame, labels: DataFrame, measures: str, stratum: str = "lang",
                   max_false_rejection: float = 0.02, confidence: float = 0.95) -> DataFrame:
-    """One row per stratum with a cutoff per rule; strata where nothing can be guaranteed have none.
+    """``(stratum, cutoff)`` for each stratum where something can be guaranteed.
 
     ``labels(doc_id, quality)`` marks good documents with 1. All good ones that pass the fixed rules
     are used. With the given confidence, no stratum loses more than ``max_false_rejection`` of its good
-    documents to the learned cutoffs. Rows without a label, label rows without a document and NULL
+    documents to the learned cutoff. Rows without a label, label rows without a document and NULL
     labels are ignored; without any usable label the result is empty.
     """
     m = F.col(measures)
-    values = F.array(*(F.struct(F.lit(k).alias("rule"), f(m).alias("value")) for k, f in RULES.items()))
     good = (measured.join(labels.where("quality = 1").select("doc_id").distinct(), "doc_id")
-            .where(~base_failed(m)).select(F.col(stratum).alias("stratum"), F.inline(values)))
-    # Equal values become one row, and sorted ranges of them are dealt out. Counts per range tell which
+            .where(~base_failed(m)).select(F.col(stratum).alias("stratum"), score(m).alias("score")))
+    # Equal scores become one row, and sorted ranges of them are dealt out. Counts per range tell which
     # one holds the wanted rank, so only that one is ranked row by row.
-    dealt = materialize(good.groupBy("stratum", "rule", "value").agg(F.count(F.lit(1)).alias("n"))
-                        .repartitionByRange("stratum", "rule", "value").withColumn("part", F.spark_partition_id()))
+    dealt = materialize(good.groupBy("stratum", "score").agg(F.count(F.lit(1)).alias("n"))
+                        .repartitionByRange("stratum", "score").withColumn("part", F.spark_partition_id()))
     strata = max(dealt.select("stratum").distinct().count(), 1)
-    group = Window.partitionBy("stratum", "rule")
-    rank = guaranteed_rank(F.sum("held").over(group), max_false_rejection / len(RULES), (1 - confidence) / len(RULES) / strata)
+    group = Window.partitionBy("stratum")
+    rank = guaranteed_rank(F.sum("held").over(group), max_false_rejection, (1 - confidence) / strata)
     higher = F.sum("held").over(group.orderBy(F.desc("part")).rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    parts = (dealt.groupBy("stratum", "rule", "part").agg(F.sum("n").alias("held"))
-             .select(F.col("stratum").alias("of"), F.col("rule").alias("by"), F.col("part").alias("at"),
+    parts = (dealt.groupBy("stratum", "part").agg(F.sum("n").alias("held"))
+             .select(F.col("stratum").alias("of"), F.col("part").alias("at"),
                      (higher - F.col("held")).alias("above"), "held", rank.alias("rank"))
              .where("above < rank AND rank <= above + held"))
-    same = F.col("stratum").eqNullSafe(F.col("of")) & (F.col("rule") == F.col("by")) & (F.col("part") == F.col("at"))
-    reached = F.col("above") + F.sum("n").over(group.orderBy(F.desc("value")))
+    same = F.col("stratum").eqNullSafe(F.col("of")) & (F.col("part") == F.col("at"))
+    reached = F.col("above") + F.sum("n").over(group.orderBy(F.desc("score")))
     found = dealt.join(parts, same).withColumn("reached", reached).where("reached >= rank")
-    return found.groupBy("stratum").agg(*(F.max(F.when(F.col("rule") == k, F.col("value"))).alias(k) for k in RULES))
+    return found.groupBy("stratum").agg(F.max("score").alias("cutoff"))
 
 
 def judge(measured: DataFrame, cutoffs: DataFrame, measures: str, kept: str, stratum: str = "lang") -> DataFrame:
-    """Add the boolean column ``kept``: false if a fixed rule fails or a measure lies above its
-    stratum's cutoff. A stratum without cutoffs, NULL among them, keeps what the fixed rules keep.
+    """Add the boolean column ``kept``: false if a fixed rule fails or the score lies above the
+    stratum's cutoff. A stratum without a cutoff, NULL among them, keeps what the fixed rules keep.
     ``cutoffs`` has a row per stratum, so it is far smaller than the documents."""
     m = F.col(measures)
-    names = {k: free_name(measured, f"cut_{k}") for k in ("stratum", *RULES)}
-    cuts = cutoffs.select(*(F.col(k).alias(v) for k, v in names.items()))
-    above = F.lit(False)
-    for k, f in RULES.items():
-        above = above | F.coalesce(f(m) > F.col(names[k]), F.lit(False))
-    verdict = F.when(base_failed(m), F.lit(False)).otherwise(~above)
-    return (measured.join(cuts, F.col(stratum).eqNullSafe(F.col(names["stratum"])), "left")
-            .withColumn(kept, verdict).drop(*names.values()))
+    of, cutoff = (free_name(measured, n) for n in ("cut_stratum", "cutoff"))
+    cuts = cutoffs.select(F.col("stratum").alias(of), F.col("cutoff").alias(cutoff))
+    verdict = F.when(base_failed(m), F.lit(False)).otherwise(~F.coalesce(score(m) > F.col(cutoff), F.lit(False)))
+    return (measured.join(cuts, F.col(stratum).eqNullSafe(F.col(of)), "left")
+            .withColumn(kept, verdict).drop(of, cutoff))
 
 
 def rate_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -56,7 +56,7 @@ def test_cutoffs_reject_junk_and_few_good_documents(spark):
 
 def rank(n, strata):
     """Which of the ``n`` largest values is the cutoff, by adding up the binomial distribution in logarithms."""
-    share, risk, total, x = 0.02 / 5, 0.05 / 5 / strata, 0.0, 0
+    share, risk, total, x = 0.02, 0.05 / strata, 0.0, 0
     while total + (p := math.exp(math.lgamma(n + 1) - math.lgamma(x + 1) - math.lgamma(n - x + 1)
                                  + x * math.log(share) + (n - x) * math.log1p(-share))) <= risk:
         total, x = total + p, x + 1
@@ -71,20 +71,36 @@ def test_cutoff_is_the_exact_binomial_order_statistic(spark):
                                      "n_symbols:long,n_marks:long,n_capitals:long,n_lines:long,n_dup_lines:long,n_repeat_words:long>")
     labels = spark.createDataFrame([(i, 1) for i in range(n)], "doc_id long, quality int")
     cut = quality.learn_cutoffs(measured, labels, "m").first()
-    share, risk, total, x = 0.02 / 5, 0.05 / 5, 0.0, 0
+    share, risk, total, x = 0.02, 0.05, 0.0, 0
     while total + (p := math.comb(n, x) * share**x * (1 - share)**(n - x)) <= risk:
         total, x = total + p, x + 1
-    assert x > 1 and cut.symbols_per_word == (n - x) / 100
+    assert x > 1 and math.isclose(cut.cutoff, (n - x) / 100 / 0.1)
 
 
 def test_every_label_counts_for_a_rare_language(spark):
-    # Made-up measures: a common language with 120,000 good documents and a rare one with 1,600.
-    measured = spark.range(121_600).selectExpr("id as doc_id", "if(id < 1600, 'de', 'en') as lang", """named_struct(
+    # Made-up measures: a common language with 120,000 good documents and a rare one with 400.
+    measured = spark.range(120_400).selectExpr("id as doc_id", "if(id < 400, 'de', 'en') as lang", """named_struct(
         'n_words', 100L, 'word_chars', 400L, 'n_symbols', id, 'n_marks', id, 'n_capitals', id,
         'n_lines', 10L, 'n_dup_lines', 0L, 'n_repeat_words', 0L) as m""")
     labels = measured.selectExpr("doc_id", "1 as quality")
-    cuts = {r.stratum: r.symbols_per_word for r in quality.learn_cutoffs(measured, labels, "m").collect()}
-    assert cuts == {"de": (1600 - rank(1600, 2)) / 100, "en": (121_600 - rank(120_000, 2)) / 100}
+    cuts = {r.stratum: round(r.cutoff * 10) for r in quality.learn_cutoffs(measured, labels, "m").collect()}
+    assert cuts == {"de": 400 - rank(400, 2), "en": 120_400 - rank(120_000, 2)}
+
+
+def test_few_labels_are_enough_to_reject_junk(spark):
+    # Made-up measures: in each of four languages 250 good documents and 30 poor ones, each far off in one measure only.
+    rows = []
+    for i in range(4 * 280):
+        poor, off = i % 280 < 30, i % 3
+        rows.append((i, "abcd"[i // 280], int(not poor), (
+            100, 400, 90 if poor and off == 0 else i % 5, 300 if poor and off == 1 else 10 + i % 7,
+            300 if poor and off == 2 else i % 11, 10, 0, 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, quality int, m struct<n_words:long,word_chars:long,"
+                                 "n_symbols:long,n_marks:long,n_capitals:long,n_lines:long,n_dup_lines:long,n_repeat_words:long>")
+    cuts = quality.learn_cutoffs(docs.drop("quality"), docs.select("doc_id", "quality"), "m")
+    judged = quality.judge(docs, cuts, "m", "kept").collect()
+    assert len(judged) == len(rows) and not any(r.kept for r in judged if not r.quality)
+    assert all(sum(r.kept for r in judged if r.quality and r.lang == k) >= 0.98 * 250 for k in "abcd")
 
 
 def test_empty_tables(spark):
