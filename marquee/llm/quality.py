@@ -19,6 +19,8 @@ and compared inside its own row, so no shuffle carries words.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -48,24 +50,32 @@ def with_measures(docs: DataFrame, name: str, text: str = "text") -> DataFrame:
     window that the text holds twice or more, the first one included).
     """
     kept = [F.col(f"`{c}`") for c in docs.columns]
-    body, words, spots = (free_name(docs, n) for n in ("body", "words", "spots"))
+    body, words, spots, whole = (free_name(docs, n) for n in ("body", "words", "spots", "whole"))
     out = docs.withColumn(body, F.coalesce(F.col(text), F.lit("")))
     out = out.withColumn(words, F.regexp_extract_all(body, F.lit(WORD), F.lit(0)))
     n = F.size(words)
     windows = F.greatest(n - 2, F.lit(0))
-    # The hash of a window, moved left to make room for its position; equal windows sort together.
+    # Equal windows have equal hashes, which sorting brings together. Plain numbers sort fastest, so each
+    # hash is first moved left to make room for its position. That costs it some bits, so the windows
+    # that seem to repeat are then compared by their whole hashes.
     room = F.length(F.bin(n.cast("long")))
     zipped = F.arrays_zip(*(F.slice(words, k, windows).alias(f"w{k}") for k in (1, 2, 3)))
     packed = F.transform(zipped, lambda w, i: F.call_function(
         "shiftleft", F.xxhash64(w["w1"], w["w2"], w["w3"]), room).bitwiseOR(i.cast("long")))
     out = out.withColumn(spots, F.sort_array(packed))
-    pairs = F.arrays_zip(F.slice(spots, 1, F.greatest(windows - 1, F.lit(0))).alias("a"),
-                         F.slice(spots, 2, F.greatest(windows - 1, F.lit(0))).alias("b"))
-    high = lambda v: F.call_function("shiftright", v, room)
+
+    def repeated(found: str, key: Callable[[Column], Column], start: Callable[[Column], Column]) -> Column:
+        """Starts of the windows in the sorted column ``found`` whose neighbour has the same key."""
+        pairs = F.greatest(F.size(found) - 1, F.lit(0))
+        pairs = F.arrays_zip(F.slice(found, 1, pairs).alias("a"), F.slice(found, 2, pairs).alias("b"))
+        twice = F.filter(pairs, lambda p: key(p["a"]) == key(p["b"]))
+        return F.flatten(F.transform(twice, lambda p: F.array(start(p["a"]), start(p["b"]))))
     mask = F.call_function("shiftleft", F.lit(1).cast("long"), room) - 1
-    twice = F.filter(pairs, lambda p: high(p["a"]) == high(p["b"]))
-    starts = F.sort_array(F.flatten(F.transform(
-        twice, lambda p: F.array(p["a"].bitwiseAND(mask), p["b"].bitwiseAND(mask)))))
+    seeming = F.array_distinct(repeated(spots, lambda v: F.call_function("shiftright", v, room), lambda v: v.bitwiseAND(mask)))
+    word = lambda i: F.get(F.col(words), i.cast("int"))
+    out = out.withColumn(whole, F.sort_array(F.transform(seeming, lambda i: F.struct(
+        F.xxhash64(word(i), word(i + 1), word(i + 2)).alias("hash"), i.alias("start")))))
+    starts = F.sort_array(repeated(whole, lambda v: v["hash"], lambda v: v["start"]))
     # Each start adds the words of its window that the window before it did not cover.
     covered = F.aggregate(
         starts, F.struct(F.lit(-3).cast("long").alias("last"), F.lit(0).cast("long").alias("sum")),

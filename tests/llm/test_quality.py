@@ -38,6 +38,13 @@ def test_measures_equal_a_plain_count(spark):
         assert r.kept == (not r.base_failed)  # no labels, so no learned cutoff
 
 
+def test_a_long_text_has_no_false_repeats(spark):
+    # Made-up text: the hashes of its first and last three words differ, but only in the highest 20 bits.
+    text = "a29289 b c " + "w " * 2**19 + "a6203776 b c"
+    docs = spark.createDataFrame([(text,)], "text string")
+    assert quality.with_measures(docs, "m").first().m.n_repeat_words == 2**19
+
+
 def test_cutoffs_reject_junk_and_few_good_documents(spark):
     # Made-up documents: good ones with few marks, junk ones with a mark after every word.
     rng = random.Random(4)
