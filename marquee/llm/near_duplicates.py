@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.shingles import mix, shingle_sets
+from marquee.llm.words import free_name
 from marquee.operators.graph import linked_components
 from marquee.sources.sinks import discard, materialize
 
@@ -231,9 +232,17 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
-    """The rows of ``docs`` with the smallest id of their component, one row per id."""
-    kept = near_duplicates(docs, words, percent).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """The rows of ``docs`` without those that link to a kept one; of each component the smallest id stays.
+
+    Rows that share an id are told apart by their texts. Rows without an id, and texts without words, all stay."""
+    key, size, single = (free_name(docs, n) for n in ("key", "size", "single"))
+    named = docs.withColumn(key, F.struct("doc_id", F.xxhash64("text").alias("text")))
+    found = near_duplicates(named.where("doc_id IS NOT NULL").select(F.col(key).alias("doc_id"), "text"), words, percent)
+    kept = found.where("doc_id = component_id").select(F.col("doc_id").alias(key), F.col("n_shingles").alias(size)).distinct()
+    # Copies of a kept row are one group; a row that links with nothing is a group of its own.
+    group = F.when(F.col(size) > 0, F.lit(-1).cast("long")).otherwise(F.monotonically_increasing_id())
+    return (named.join(kept, key, "left").where(F.col(size).isNotNull() | F.col("doc_id").isNull())
+            .withColumn(single, group).dropDuplicates([key, single]).select(*(F.col(f"`{c}`") for c in docs.columns)))
 
 
 def document_groups(spark: SparkSession, tables: str) -> DataFrame:

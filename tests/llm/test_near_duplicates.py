@@ -54,3 +54,11 @@ def test_one_document_of_each_group_stays(spark):
     out = near_duplicates.drop_near_duplicates(docs)
     assert out.columns == docs.columns and sorted(r.doc_id for r in out.collect()) == [1, 3, 4, 5]
     assert near_duplicates.drop_near_duplicates(docs.limit(0)).collect() == []
+
+
+def test_rows_without_an_id_and_different_texts_of_one_id_stay(spark):
+    text = " ".join(f"w{i}" for i in range(100))
+    rows = [(None, text), (None, text), (1, text), (1, text + " end"), (1, "other words"), (1, "OTHER words"), (2, text), (2, "more"), (3, ""), (3, "")]
+    out = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.doc_id or 0 for r in out) == [0, 0, 1, 1, 2, 3, 3]
+    assert {r.text for r in out if r.doc_id == 2} == {"more"}
