@@ -11,6 +11,12 @@ Only URLs travel; pages themselves are read once, for their links.
 
 from __future__ import annotations
 
+import re
+from html import unescape
+from html.entities import html5
+from urllib.parse import urljoin
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,15 +38,35 @@ def path_of(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://[^/?#]*([^?#]*)", 1)
 
 
+# In attributes a name without a semicolon is no reference if a letter, digit or = follows, as in ?a=1&copy=2.
+REFERENCE = re.compile(r"&(?:#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[A-Za-z][A-Za-z0-9]*(?:;|(?![=A-Za-z0-9;])))")
+
+
+def resolve(page: str, target: str) -> str | None:
+    """The URL that ``target``, as written in an attribute of the page at ``page``, leads to."""
+    target = REFERENCE.sub(lambda m: unescape(m[0]) if m[0][1] == "#" else html5.get(m[0][1:], m[0]), target).strip()
+    if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:", target):
+        return target
+    try:
+        return urljoin(page, target)
+    except ValueError:  # not a URL, such as one with half a pair of brackets
+        return None
+
+
 def page_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """``(a, b)`` ties from each page's URL to its canonical link and to where it sends the reader on.
-    Only absolute targets are read."""
+    Relative targets start from the page's own URL."""
     tags = F.regexp_extract_all(F.col(html), F.lit(r"(?is)<(?:link|meta)\s[^>]*>"), F.lit(0))
     value = lambda tag: F.when(
         tag.rlike(r"""(?i)rel\s*=\s*["']?canonical"""), F.regexp_extract(tag, r"""(?i)href\s*=\s*["']?([^"'\s>]+)""", 1)).when(
         tag.rlike(r"""(?i)http-equiv\s*=\s*["']?refresh"""), F.regexp_extract(tag, r"""(?i)url\s*=\s*["']?([^"'\s>]+)""", 1))
-    return (pages.where(F.col(url).isNotNull()).select(F.col(url).alias("a"), F.explode(F.transform(tags, value)).alias("b"))
-            .where(F.col("b").contains("://")).distinct())
+
+    def resolved(urls: pa.Array, targets: pa.Array) -> pa.Array:
+        return pa.array([resolve(*pair) for pair in zip(urls.to_pylist(), targets.to_pylist(), strict=True)], pa.string())
+    found = (pages.where(F.col(url).isNotNull()).select(F.col(url).alias("a"), F.explode(F.transform(tags, value)).alias("target"))
+             .where("target <> ''").distinct())
+    return (found.select("a", F.arrow_udf(resolved, "string")("a", "target").alias("b"))
+            .where(F.col("b").rlike("^[A-Za-z][A-Za-z0-9+.-]*://")).distinct())
 
 
 def apply_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:

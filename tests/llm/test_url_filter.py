@@ -47,3 +47,13 @@ def test_aliases(spark):
     got = {r.page_id: (r.rule, r.verdict) for r in url_filter.judge_pages(pages, rules).collect()}
     assert got == {1: (None, "block"), 2: (None, "block"), 3: ("org/", "allow"), 4: (None, "allow"), 5: (None, "allow"), 6: (None, "block")}
     assert url_filter.judge_pages(pages.limit(0), rules).collect() == []
+
+
+def test_relative_and_escaped_targets(spark):
+    link, jump = '<link rel=canonical href="{}">', '<meta http-equiv="refresh" content="0; url={}">'
+    rows = [("http://a.net/x/y", link.format("/new")), ("http://b.net/", jump.format("//host.net/x")), ("http://c.net/x/y", link.format("z?a=1&amp;b=2")),
+            ("http://d.net/", link.format("http://e.net/?a=1&copy=2&#38;c")), ("http://f.net/", link.format("mailto:x")), ("http://g.net/", link.format("//[x"))]
+    pages = spark.createDataFrame(rows, "url string, html string")
+    assert {tuple(r) for r in url_filter.page_links(pages).collect()} == {
+        ("http://a.net/x/y", "http://a.net/new"), ("http://b.net/", "http://host.net/x"), ("http://c.net/x/y", "http://c.net/x/z?a=1&b=2"),
+        ("http://d.net/", "http://e.net/?a=1&copy=2&c")}
