@@ -149,7 +149,8 @@ def periodic_runs(symbols: np.ndarray, longest: int) -> np.ndarray:
         fits = end - start >= np.maximum(MIN_WORDS, MIN_TURNS * period)
         found = np.concatenate([runs, np.stack([start, end, period], 1)[fits]])
         found = found[np.lexsort(found.T[::-1])]
-        again = np.concatenate([[False], (found[1:, :2] == found[:-1, :2]).all(1)])  # a multiple of the shortest period
+        again = np.zeros(len(found), bool)  # with a multiple of the shortest period
+        again[1:] = (found[1:, :2] == found[:-1, :2]).all(1)
         runs = found[~again]
     return runs[np.lexsort((runs[:, 2], runs[:, 0]))]
 

@@ -6,6 +6,7 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from marquee.llm import periodic_runs as R
 
@@ -72,8 +73,17 @@ def test_agreement_of_any_two_places():
         assert R.agreement(R.mirrored(levels), left, right).tolist() == [plain(s[::-1], a, b) for a, b in zip(left, right)]
 
 
+def test_phrases_that_return_only_once():
+    phrase = " ".join(map(str, range(40)))
+    for gap in range(30):
+        text = f"{phrase} {'- ' * gap}{phrase}"
+        want = ({"runs": [], "collapsed": text} if gap < 24 else
+                {"runs": [{"start": 40, "length": gap, "period": 1}], "collapsed": f"{phrase} - {phrase}"})
+        assert R.runs_in_texts(pa.array([text] * 3)).to_pylist() == [want] * 3
+
+
 def test_long_text_of_one_word():
-    runs = R.runs_in_texts(__import__("pyarrow").array(["no " * 300_000])).to_pylist()[0]
+    runs = R.runs_in_texts(pa.array(["no " * 300_000])).to_pylist()[0]
     assert runs == {"runs": [{"start": 0, "length": 300_000, "period": 1}], "collapsed": "no"}
 
 
