@@ -10,6 +10,7 @@ BASE = np.uint64(0x9E3779B97F4A7C15)
 # A fixed random number per byte; A to Z count as a to z.
 BYTES = np.random.default_rng(1).integers(0, 2**63, 256, np.uint64)
 BYTES[65:91] = BYTES[97:123]
+PART_BYTES = 256
 IS_SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 
 
@@ -31,7 +32,8 @@ _up, _down = powers(int(BASE), 1 << 16), powers(pow(int(BASE), -1, 2**64), 1 <<
 
 
 def word_hashes(text: str) -> np.ndarray:
-    """A hash of each word: the sum of its bytes' numbers, each times a power for its place."""
+    """A hash of each word: the sum of its bytes' numbers, each times a power for its place. Such sums can be
+    led to agree over a thousand bytes, so a word is cut into parts of ``PART_BYTES`` whose hashes are added up."""
     global _up, _down
     raw = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
     if len(raw) > len(_up):
@@ -40,7 +42,15 @@ def word_hashes(text: str) -> np.ndarray:
     edges = np.flatnonzero(space[1:] != space[:-1])
     starts, ends = edges[::2], edges[1::2]
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(BYTES[raw] * _up[:len(raw)], dtype=np.uint64)])
-    return mix((sums[ends] - sums[starts]) * _down[starts])
+    parts = np.maximum(1, -(-(ends - starts) // PART_BYTES))
+    if len(parts) == parts.sum():
+        return mix((sums[ends] - sums[starts]) * _down[starts])
+    first = np.cumsum(parts) - parts
+    number = np.arange(parts.sum()) - np.repeat(first, parts)
+    begin = np.repeat(starts, parts) + number * PART_BYTES
+    end = np.minimum(begin + PART_BYTES, np.repeat(ends, parts))
+    each = mix((sums[end] - sums[begin]) * _down[begin])
+    return np.add.reduceat(np.where(number > 0, mix(each + number.astype(np.uint64)), each), first)
 
 
 def shingle_set(text: str | None, size: int) -> np.ndarray:
