@@ -1,10 +1,10 @@
-"""Encode texts with a SentencePiece model, and decode them, without encoding a word twice.
+"""Encode texts with a SentencePiece model, and decode them, encoding each distinct word of a slice once.
 
 A text is marked (a mark replaces each space and starts the text) and cut where no piece of the
 model can reach across, in front of the marks. The distinct marked words of a slice of texts are
-sorted, which lays them out as a trie in depth-first order: neighbours share their common prefix.
-The forward states of a word, one for each of its prefixes, stay on a stack, and the next word goes
-on from the last state they share.
+sorted, which lays them out as a trie: neighbours share their common prefix. Every prefix has one
+forward state, worked out once for all words that begin with it. Words of usual length are walked
+together, one character further at a time; the few longer ones one after another, depth-first.
 
 For a unigram model a state holds the best score of the prefix and its last piece, as in Viterbi's
 algorithm. A BPE model applies merges by rank instead of adding up scores. The encoding of a prefix
@@ -20,12 +20,12 @@ from __future__ import annotations
 
 import os
 import re
-from array import array
 from dataclasses import dataclass, field
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,7 +34,71 @@ from marquee.llm.batches import text_slices
 
 MARK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
-CACHED_WORDS = 300_000  # per task; the cache starts anew beyond it
+SLICE_BYTES = 3_000_000
+USUAL = 32  # characters; longer words are encoded one by one
+KEPT = 1_000_000  # intermediate results that a task keeps for its next slice; it starts anew beyond them
+
+
+class Joints:
+    """Which pieces may stand side by side in a BPE model, for many couples at once.
+
+    While a piece is merged from its characters, the part at its edge grows in a few steps. Two neighbours
+    stay apart unless, at some moment, the parts at their common edge form a piece that is merged before
+    anything else in both. ``right`` and ``left`` hold the parts at either edge of each symbol (a piece, or a
+    character of one) with three scores: the lowest merge up to its creation, the lowest up to its
+    replacement, and the lowest between the two."""
+
+    def __init__(self, scores: dict[str, float]):
+        self.symbols = {s: i for i, s in enumerate(dict.fromkeys(chain(scores, *scores)))}
+        self.size = len(self.symbols)
+        self.whole, rights, lefts = np.ones(self.size, bool), [], []
+        for i, s in enumerate(self.symbols):
+            parts, low, logs = list(s), np.inf, ([], [])
+            edges = [[parts[-1], low, np.inf], [parts[0], low, np.inf]]  # part, lowest before it, lowest since
+            while (at := best_merge(parts, scores)) >= 0:
+                parts[at:at + 2] = [parts[at] + parts[at + 1]]
+                score = scores[parts[at]]
+                low = min(low, score)
+                for edge, log, now in zip(edges, logs, (parts[-1], parts[0]), strict=True):
+                    edge[2] = min(edge[2], score)
+                    if now != edge[0]:
+                        log.append((self.symbols[edge[0]], edge[1], low, edge[2]))
+                        edge[:] = now, low, np.inf
+            self.whole[i] = len(parts) == 1
+            for edge, log, out in zip(edges, logs, (rights, lefts), strict=True):
+                out.append([*log, (self.symbols[edge[0]], edge[1], -np.inf, -np.inf)])
+        self.right, self.left = self.flat(rights), self.flat(lefts)
+        couples = sorted((self.symbols[p[:k]] * self.size + self.symbols[p[k:]], score) for p, score in scores.items()
+                         for k in range(1, len(p)) if p[:k] in self.symbols and p[k:] in self.symbols)
+        self.couples, self.merged = np.array([c for c, _ in couples] or [-1]), np.array([s for _, s in couples] or [0.0])
+
+    @staticmethod
+    def flat(logs: list[list[tuple]]) -> tuple[np.ndarray, ...]:
+        """Where each symbol's parts begin, then the parts and their three scores."""
+        begin = np.cumsum([0, *map(len, logs)])[:-1]
+        return begin, *(np.array(c) for c in zip(*chain.from_iterable(logs), strict=True))
+
+    def fit(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """Whether each ``second`` may follow its ``first``. Numbers from ``size`` on stand for the start of a
+        word and for characters that are in no piece."""
+        out = np.ones(len(first), bool)
+        known = second < self.size
+        out[known] = self.whole[second[known]]
+        at = np.flatnonzero(known & out & (first < self.size))
+        (begin_x, part_x, made_x, gone_x, low_x), (begin_y, part_y, made_y, gone_y, low_y) = self.right, self.left
+        x, y = begin_x[first[at]], begin_y[second[at]]
+        while len(at):
+            couple = part_x[x] * self.size + part_y[y]
+            place = np.minimum(np.searchsorted(self.couples, couple), len(self.couples) - 1)
+            score = self.merged[place]
+            # Of equal merges the leftmost comes first: one in x, then the one across, then one in y.
+            joined = (self.couples[place] == couple) & (score > low_x[x]) & (score >= low_y[y])
+            out[at[joined]] = False
+            on = ~joined & ((gone_x[x] > -np.inf) | (gone_y[y] > -np.inf))
+            at, x, y = at[on], x[on], y[on]
+            x_first = gone_x[x] >= gone_y[y]
+            x, y = x + x_first, y + ~x_first
+        return out
 
 
 @dataclass
@@ -46,7 +110,6 @@ class PieceTable:
     unknown: int
     merges: bool
     texts: list[bytes]
-    words: dict[str, tuple[int, ...]] = field(default_factory=dict)
     fits: dict[str, dict[str, bool]] = field(default_factory=dict)
     steps: dict[str, tuple] = field(default_factory=dict)
 
@@ -54,8 +117,11 @@ class PieceTable:
         self.starts = {p[:k] for p in self.ids for k in range(1, len(p) + 1)}
         self.worst = min(self.scores.values(), default=0.0) - 10
 
+        self.joints = Joints(self.scores) if self.merges else None
+        self.walk = None
+
     def __getstate__(self) -> dict:
-        return self.__dict__ | {"words": {}, "fits": {}, "steps": {}}
+        return self.__dict__ | {"fits": {}, "steps": {}, "walk": None}
 
     def ids_of(self, piece: str) -> tuple[int, ...]:
         """The id of a piece; of its bytes, or of the unknown piece, for a character without one."""
@@ -95,17 +161,20 @@ def word_pattern(table: PieceTable) -> re.Pattern:
     return re.compile(f"{MARK}*[^{MARK}{line_end}]+|{MARK}+" + (f"|{line_end}" if line_end else ""))
 
 
+def best_merge(parts: list[str], scores: dict[str, float]) -> int:
+    """The first of the neighbours whose joint piece has the best score; -1 if none is a piece."""
+    best, at = None, -1
+    for i in range(len(parts) - 1):
+        score = scores.get(parts[i] + parts[i + 1])
+        if score is not None and (best is None or score > best):
+            best, at = score, i
+    return at
+
+
 def merged(text: str, scores: dict[str, float]) -> list[str]:
     """Merge the neighbours with the best score, leftmost first, until none is a piece."""
     parts = list(text)
-    while len(parts) > 1:
-        best, at = None, -1
-        for i in range(len(parts) - 1):
-            score = scores.get(parts[i] + parts[i + 1])
-            if score is not None and (best is None or score > best):
-                best, at = score, i
-        if at < 0:
-            break
+    while (at := best_merge(parts, scores)) >= 0:
         parts[at:at + 2] = [parts[at] + parts[at + 1]]
     return parts
 
@@ -164,25 +233,136 @@ def encode_words(table: PieceTable, words: list[str]) -> dict[str, tuple[int, ..
     return out
 
 
+def ragged(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers ``start, start + 1, ...`` of each range, one range after another."""
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+
+
+class Walk:
+    """What one more character leads to, numbered, for all steps that a task has seen so far. A step is a state
+    (what a piece can still grow from) and a character; it gives the next state and the pieces that end
+    there, longest first."""
+
+    def __init__(self, table: PieceTable):
+        self.table = table
+        self.numbers = dict(table.joints.symbols) if table.merges else {p: i for i, p in enumerate(table.scores)}
+        self.start = len(self.numbers)  # stands for the beginning of a word
+        self.names = [*self.numbers, ""]
+        self.states, self.grown, self.rows = {"": 0}, [""], {}
+        self.after, self.begin, self.ends = [], [0], []
+        self.arrays = None
+
+    def add(self, code: int) -> int:
+        seen, found = step(self.table, self.grown[code >> 21] + chr(code & 0x1FFFFF))
+        if seen not in self.states:
+            self.states[seen] = len(self.grown)
+            self.grown.append(seen)
+        for piece, size, score, _ in found:
+            if piece not in self.numbers:
+                self.numbers[piece] = len(self.names)
+                self.names.append(piece)
+            self.ends.append((self.numbers[piece], size, score))
+        self.after.append(self.states[seen])
+        self.begin.append(len(self.ends))
+        self.rows[code] = len(self.after) - 1
+        return self.rows[code]
+
+    def take(self, state: np.ndarray, char: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
+        """The next state of each, and where its pieces begin and end in the columns that follow."""
+        codes, which = np.unique(state << 21 | char, return_inverse=True)
+        known, seen = self.rows.get, len(self.after)
+        rows = np.array([self.add(c) if (row := known(c)) is None else row for c in codes.tolist()])[which]
+        if self.arrays is None or len(self.after) > seen:
+            piece, size, score = zip(*self.ends, strict=True)
+            self.arrays = np.array(self.after), np.array(self.begin), [np.array(piece), np.array(size), np.array(score)]
+        after, begin, columns = self.arrays
+        return after[rows], begin[rows], begin[rows + 1], columns
+
+
+def encode_together(table: PieceTable, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of sorted distinct words of up to ``USUAL`` characters, one after another, and how many each has."""
+    if table.walk is None or len(table.walk.after) > KEPT:
+        table.walk = Walk(table)
+    walk, n, sizes = table.walk, len(words), np.fromiter(map(len, words), np.int64, len(words))
+    chars = np.array(words, f"U{USUAL}").view(np.uint32).reshape(n, USUAL)
+    shared = np.zeros(n, np.int64)  # characters that a word has in common with the one before it
+    same = chars[1:] == chars[:-1]
+    shared[1:] = np.minimum(np.where(same.all(1), USUAL, same.argmin(1)), np.minimum(sizes[1:], sizes[:-1]))
+    state, every, longest = np.zeros(n, np.int64), np.arange(n), int(sizes.max())
+    lasts, totals = np.full((longest + 1, n), walk.start), np.zeros((1 if table.merges else longest + 1, n))
+    for depth in range(1, longest + 1):
+        new = np.flatnonzero((shared < depth) & (sizes >= depth))
+        after, at, end, (pieces, lengths, scores) = walk.take(state[new], chars[new, depth - 1])
+        last, total, own = lasts[depth], totals[0 if table.merges else depth], new
+        total[new] = 0 if table.merges else -np.inf
+        while len(own):
+            piece, before = pieces[at], depth - lengths[at]
+            if table.merges:
+                good = table.joints.fit(lasts[before, own], piece)
+            else:
+                reached = totals[before, own] + scores[at]
+                good = reached > total[own]
+                total[own[good]] = reached[good]
+            last[own[good]] = piece[good]
+            on = at + 1 < end
+            if table.merges:
+                on &= ~good
+            own, at, end = own[on], at[on] + 1, end[on]
+        owner = np.maximum.accumulate(np.where(shared < depth, every, 0))  # the first word with this prefix
+        lasts[depth] = last[owner]
+        if not table.merges:
+            totals[depth] = total[owner]
+        state[new] = after
+        state = state[owner]
+    length = np.fromiter(map(len, walk.names), np.int64, len(walk.names))
+    paths, at, left = [], every, sizes.copy()
+    while len(at := at[left[at] > 0]):
+        paths.append((at, lasts[left[at], at]))
+        left[at] -= length[paths[-1][1]]
+    count = np.bincount(np.concatenate([a for a, _ in paths]), minlength=n)
+    path, end = np.empty(count.sum(), np.int64), np.cumsum(count) - 1
+    for back, (at, piece) in enumerate(paths):
+        path[end[at] - back] = piece
+    out = [table.ids_of(name) for name in walk.names]
+    width = np.fromiter(map(len, out), np.int64, len(out))
+    flat = np.fromiter(chain.from_iterable(out), np.int32, width.sum())
+    return (flat[ragged((np.cumsum(width) - width)[path], width[path])],
+            np.bincount(np.repeat(every, count), width[path], minlength=n).astype(np.int64))
+
+
+def encode_distinct(table: PieceTable, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All ids of distinct words, and where those of each word begin and how many they are."""
+    order = pc.array_sort_indices(words)
+    is_long = pc.greater(pc.utf8_length(words.take(order)), USUAL)
+    usual, long = order.filter(pc.invert(is_long)), order.filter(is_long)
+    parts, counts = [np.empty(0, np.int32)], np.zeros(len(words), np.int64)
+    if len(usual):
+        ids, counts[usual] = encode_together(table, words.take(usual).to_pylist())
+        parts.append(ids)
+    if len(long):
+        if sum(map(len, table.fits.values())) > KEPT:
+            table.fits, table.steps = {}, {}
+        found = [*encode_words(table, words.take(long).to_pylist()).values()]
+        counts[long] = [*map(len, found)]
+        parts.append(np.fromiter(chain.from_iterable(found), np.int32))
+    order = np.concatenate([usual, long])
+    starts = np.zeros(len(words), np.int64)
+    starts[order] = np.cumsum(counts[order]) - counts[order]
+    return np.concatenate(parts), starts, counts
+
+
 def encode_texts(texts: pa.Array, table: PieceTable) -> pa.Array:
     """Ids of each text; NULL stays NULL, an empty text has none."""
-    find, ids, ends, missing = word_pattern(table).findall, array("i"), [0], []
-    for batch in text_slices(texts):
+    find, ids, sizes = word_pattern(table).findall, [np.empty(0, np.int32)], [np.zeros(1, np.int64)]
+    for batch in text_slices(texts, SLICE_BYTES):
         split = [find(MARK + t.replace(" ", MARK)) if t else () for t in batch]
-        used = set().union(*split)
-        known = table.words
-        new = encode_words(table, sorted(used.difference(known)))
-        if len(known) + len(new) > CACHED_WORDS:  # go on with the words that came up again
-            table.words = known = {w: known[w] for w in used.intersection(known)}
-            if sum(map(len, table.fits.values())) > 3 * CACHED_WORDS:
-                table.fits, table.steps = {}, {}
-        known.update(new)
-        for text, words in zip(batch, split, strict=True):
-            ids.extend(chain.from_iterable(map(known.__getitem__, words)))
-            ends.append(len(ids))
-            missing.append(text is None)
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32) if ids else [], pa.int32()),
-                                    mask=pa.array(missing, pa.bool_()))
+        words = pa.array([*chain.from_iterable(split)], pa.large_string()).dictionary_encode()
+        tokens = words.indices.to_numpy(zero_copy_only=False)
+        flat, starts, counts = encode_distinct(table, words.dictionary)
+        ids.append(flat[ragged(starts[tokens], counts[tokens])])
+        ends = np.cumsum([0, *map(len, split)])
+        sizes.append(np.diff(np.append(0, np.cumsum(counts[tokens]))[ends]))
+    return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)), pa.int32()), pa.array(np.concatenate(ids)), mask=texts.is_null())
 
 
 def decode_ids(ids: pa.Array, table: PieceTable) -> pa.Array:

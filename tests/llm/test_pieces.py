@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 
@@ -39,9 +41,26 @@ def test_unigram_scores_give_the_best_path():
     def best(word):
         return max([scores[word[:k]] + best(word[k:]) for k in range(1, len(word) + 1) if word[:k] in scores], default=-1e9) if word else 0.0
     words = sorted({"▁" + "".join(rng.choice("abc") for _ in range(rng.randrange(9))) for _ in range(200)})
-    for word, ids in pieces.encode_words(table, words).items():
-        assert "".join(names[i] for i in ids) == word
-        assert abs(sum(scores[names[i]] for i in ids) - best(word)) < 1e-9
+    ids, starts, counts = pieces.encode_distinct(table, pa.array(words))
+    together = {w: tuple(ids[s:s + n]) for w, s, n in zip(words, starts, counts)}
+    for found in (pieces.encode_words(table, words), together):
+        for word in words:
+            assert "".join(names[i] for i in found[word]) == word
+            assert abs(sum(scores[names[i]] for i in found[word]) - best(word)) < 1e-9
+
+
+def test_pieces_that_may_stand_side_by_side():
+    rng = random.Random(6)
+    for _ in range(40):
+        names = list({"".join(rng.choice("ab" if rng.random() < 0.5 else "abc") for _ in range(rng.randrange(1, 7))) for _ in range(25)} | set("ab"))
+        rng.shuffle(names)
+        scores = {n: -float(i) for i, n in enumerate(names)}
+        joints = pieces.Joints(scores)
+        for x, i in joints.symbols.items():
+            whole = pieces.merged(x, scores) == [x]
+            others = [(y, j) for y, j in joints.symbols.items()]
+            got = joints.fit(np.full(len(others), i), np.array([j for _, j in others]))
+            assert not whole or got.tolist() == [pieces.merged(x + y, scores) == [x, y] for y, _ in others]
 
 
 def test_empty_table(spark, model):
