@@ -40,13 +40,22 @@ def materialize(df: DataFrame) -> DataFrame:
     and read it back. This cuts lineage (a lost executor never reruns the upstream shuffles),
     later passes read only the columns they use, and later writes to the tables ``df`` came
     from cannot change it."""
-    path = scratch_path(df.sparkSession, "stage")
-    df.write.parquet(path)
+    path, conf = scratch_path(df.sparkSession, "stage"), df.sparkSession.conf
+    before = conf.get(CLEANUP, "false")
+    conf.set(CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(CLEANUP, before)
     staged = df.sparkSession.read.schema(df.schema).parquet(path)
     _staged[staged] = path
     return staged
 
 
+# Deletes the shuffle files of a write when it ends, instead of when the driver happens to collect
+# garbage; nothing reads them again.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 # Folders written by materialize() in this process and not discarded yet, by the frame reading them.
 _staged: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
