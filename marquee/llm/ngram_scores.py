@@ -34,8 +34,8 @@ from marquee.sources.sinks import discard, materialize
 END = np.uint64(0)  # the end mark, among the hashes of words
 PRIOR = 200.0  # occurrences that the probability without context counts for
 STEPS = 2048  # of a stored logarithm, per power of ten
-SLICE_BYTES = 12_000_000
-SHARD_TOKENS = 3_000_000
+SLICE_BYTES = 8_000_000
+SHARD_TOKENS = 2_000_000
 ANSWER_TYPE = "slice long, shard int, answer binary, words long, tokens long"
 
 

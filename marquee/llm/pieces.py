@@ -249,8 +249,9 @@ class Walk:
         self.start = len(self.numbers)  # stands for the beginning of a word
         self.names = [*self.numbers, ""]
         self.states, self.grown, self.rows = {"": 0}, [""], {}
-        self.after, self.begin, self.ends = [], [0], []
-        self.arrays = None
+        self.columns = [np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)]
+        self.fresh = [], [], []  # of the steps that are not in the columns yet: next state, end of the pieces, pieces
+        self.end = 0
 
     def add(self, code: int) -> int:
         seen, found = step(self.table, self.grown[code >> 21] + chr(code & 0x1FFFFF))
@@ -261,27 +262,29 @@ class Walk:
             if piece not in self.numbers:
                 self.numbers[piece] = len(self.names)
                 self.names.append(piece)
-            self.ends.append((self.numbers[piece], size, score))
-        self.after.append(self.states[seen])
-        self.begin.append(len(self.ends))
-        self.rows[code] = len(self.after) - 1
+            self.fresh[2].append((self.numbers[piece], size, score))
+        self.end += len(found)
+        self.fresh[0].append(self.states[seen])
+        self.fresh[1].append(self.end)
+        self.rows[code] = len(self.rows)
         return self.rows[code]
 
     def take(self, state: np.ndarray, char: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
         """The next state of each, and where its pieces begin and end in the columns that follow."""
         codes, which = np.unique(state << 21 | char, return_inverse=True)
-        known, seen = self.rows.get, len(self.after)
+        known = self.rows.get
         rows = np.array([self.add(c) if (row := known(c)) is None else row for c in codes.tolist()])[which]
-        if self.arrays is None or len(self.after) > seen:
-            piece, size, score = zip(*self.ends, strict=True)
-            self.arrays = np.array(self.after), np.array(self.begin), [np.array(piece), np.array(size), np.array(score)]
-        after, begin, columns = self.arrays
-        return after[rows], begin[rows], begin[rows + 1], columns
+        if self.fresh[0]:
+            new = *self.fresh[:2], *zip(*self.fresh[2], strict=True)
+            self.columns = [np.append(c, np.array(x, c.dtype)) for c, x in zip(self.columns, new, strict=True)]
+            self.fresh = [], [], []
+        after, end, *pieces = self.columns
+        return after[rows], np.where(rows > 0, end[rows - 1], 0), end[rows], pieces
 
 
 def encode_together(table: PieceTable, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Ids of sorted distinct words of up to ``USUAL`` characters, one after another, and how many each has."""
-    if table.walk is None or len(table.walk.after) > KEPT:
+    if table.walk is None or len(table.walk.rows) > KEPT:
         table.walk = Walk(table)
     walk, n, sizes = table.walk, len(words), np.fromiter(map(len, words), np.int64, len(words))
     chars = np.array(words, f"U{USUAL}").view(np.uint32).reshape(n, USUAL)
