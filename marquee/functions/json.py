@@ -8,7 +8,9 @@ null values stay distinguishable.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import uuid
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Variant type names that JSON integers and other numbers parse into.
@@ -16,15 +18,19 @@ INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 FLOAT_TYPES = ["FLOAT", "DOUBLE"]
 
 
-# Closes the array that parse() puts around a text.
-LAST = "end of the text"
+# Closes the array that parse() puts around a text. No text can hold it, as it is drawn anew for each process.
+LAST = uuid.uuid4().hex
+# Of a key that an object holds more than once, the last value counts, as in most JSON readers.
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
 
 def parse(text: Column) -> Column:
     """JSON text -> VARIANT; NULL when the text is not exactly one JSON value (including empty text).
+    Sets the session to accept repeated keys.
 
     The parser ignores what follows a complete value. So the text is read as the first of two array
     elements: with anything behind its value, the second one is missing, moved or unreadable."""
+    SparkSession.active().conf.set(REPEATED_KEYS, "true")
     both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{LAST}"]')))
 
     def first_of_two(v: Column) -> Column:

@@ -36,15 +36,16 @@ def lerp_value(lo: float, hi: float, t: float) -> float:
 
 
 def exact_quantile_values(df: DataFrame, value: str, probs: Sequence[float] = QUARTILES,
-                          buckets: int = 4096) -> tuple[list[float | None], int]:
-    """Interpolated quantiles of the non-NULL ``value`` column and its count ``n``.
+                          buckets: int = 4096, weight: str | None = None) -> tuple[list[float | None], int]:
+    """Interpolated quantiles of the non-NULL ``value`` column and its count ``n``. With ``weight``, each row
+    stands for so many equal ones.
 
     Small jobs over ``df`` (which should be cheap to rescan, e.g. staged): the count and range,
     then one aggregate per narrowing step, which returns at most ``buckets`` rows for each of the
     two ranks a probability needs. Steps repeat until every wanted bucket holds a single value.
     """
-    vals = df.select(F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull())
-    st = vals.agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).first()
+    vals = df.select(F.col(value).cast("double").alias("v"), (F.col(weight) if weight else F.lit(1)).alias("w")).where(F.col("v").isNotNull())
+    st = vals.agg(F.coalesce(F.sum("w"), F.lit(0)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).first()
     n = int(st["n"])
     if n == 0:
         return [None] * len(probs), 0
@@ -80,7 +81,7 @@ def _values_at_ranks(vals: DataFrame, ranks: list[int], lo: float, hi: float, bu
     while spans:
         place = F.coalesce(*[F.when(F.col("v").between(F.lit(a), F.lit(b)), F.lit(i * buckets) + _bucket_of(a, b, buckets))
                              for i, (a, b, _, _) in enumerate(spans)])
-        rows = (vals.groupBy(place.alias("place")).agg(F.count(F.lit(1)).alias("c"), F.min("v").alias("lo"), F.max("v").alias("hi"))
+        rows = (vals.groupBy(place.alias("place")).agg(F.sum("w").alias("c"), F.min("v").alias("lo"), F.max("v").alias("hi"))
                 .where("place IS NOT NULL").withColumn("single", F.col("lo") == F.col("hi")).orderBy("place").collect())
         narrower = []
         for i, (_, _, first, wanted) in enumerate(spans):

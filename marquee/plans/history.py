@@ -37,10 +37,10 @@ def movie_time_listed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return time_listed(_listing(spark, tables_dir))
 
 
-def daily_rating_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def rating_changes(listing: DataFrame) -> DataFrame:
     """Day-over-day change of each film's rating and vote count between consecutive listed
     days; NULL or NaN on either side gives a NULL change."""
-    rows = first_listed_rows(_listing(spark, tables_dir), ["vote_average", "vote_count"])
+    rows = first_listed_rows(listing, ["vote_average", "vote_count"])
     w = Window.partitionBy("movie_id").orderBy("date")
     prev = rows.select("movie_id", "date", "vote_average", "vote_count",
                        F.lag("date").over(w).alias("prev_date"),
@@ -53,6 +53,11 @@ def daily_rating_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("vote_count") - F.col("prev_count")).alias("vote_count_change"))
 
 
+def daily_rating_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rating and vote changes over the whole history."""
+    return rating_changes(_listing(spark, tables_dir))
+
+
 def vote_count_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Votes each film gained between its first and last day with a vote count."""
     rows = first_listed_rows(_listing(spark, tables_dir), ["vote_count"]).where(F.col("vote_count").isNotNull())

@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from marquee.functions.columns import key_from_filename
 from marquee.operators.incremental import new_keys_only
-from marquee.schemas import (BRONZE_DETAILS, BRONZE_LISTING, DETAIL_DOCS, DETAIL_REJECTS,
+from marquee.schemas import (BRONZE_DETAILS, BRONZE_LISTING, DETAIL_DOCS, DETAIL_REJECTS, FETCH_LOG,
                              LISTING_PAGES, LISTING_SNAPSHOT)
 from marquee.sources import documents as D
 from marquee.sources import pages as P
-from marquee.sources.fetch import fetch_by_key, land_raw, successful
+from marquee.sources.fetch import Retries, fetch_by_key, land_raw, successful
 from marquee.sources.sinks import add_partitions, append_snapshot, discard, insert_missing, materialize
 from marquee.sources.tables import load, read_or_empty, read_table
 
@@ -80,6 +80,25 @@ def listing_refetch_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.refetch_days(load(spark, tables_dir, "listing_pages"))
 
 
+def reconciled_days(pages: DataFrame, bronze: DataFrame) -> DataFrame:
+    """Per day of ``pages``: the films of the raw pages and of Bronze, those that only one side has, and how often
+    the day was loaded. Both sides are stacked and grouped by film, which needs no outer join and lets each
+    task combine the copies of a day loaded many times."""
+    flag = lambda df, raw: df.where("movie_id IS NOT NULL").select("date", "movie_id", F.lit(raw).alias("raw"), F.lit(not raw).alias("bronze"))
+    films = flag(P.flatten_pages(pages), True).union(flag(bronze, False)).groupBy("date", "movie_id").agg(
+        F.bool_or("raw").alias("raw"), F.bool_or("bronze").alias("bronze"))
+    per_day = films.groupBy("date").agg(
+        F.count_if("raw").alias("raw_films"), F.count_if("bronze").alias("bronze_films"),
+        F.count_if(F.expr("raw AND NOT bronze")).alias("missing_films"), F.count_if(F.expr("bronze AND NOT raw")).alias("extra_films"))
+    loads = bronze.select("date", "_load_id").distinct().groupBy("date").agg(F.count("_load_id").alias("loads"))
+    return pages.select("date").distinct().join(per_day, "date", "left").join(loads, "date", "left").fillna(0)
+
+
+def reconcile_listing_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days whose Bronze rows differ from their raw pages show missing or extra films; equal days are listed too."""
+    return reconciled_days(load(spark, tables_dir, "listing_pages"), load(spark, tables_dir, "listing_history"))
+
+
 def as_new_loads(rows: DataFrame, days: DataFrame, bronze: DataFrame) -> DataFrame:
     """``rows`` with a load id per day of ``days``, increasing with the date and above every id in
     ``bronze``."""
@@ -155,14 +174,19 @@ def detail_worklist(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fetch_detail_documents(spark: SparkSession, pages_path: str, bronze_path: str, docs_path: str,
-                           fetch: Callable[[int], tuple[int, str | None]], partitions: int | None = None) -> DataFrame:
+                           fetch: Callable[[int], tuple[int, str | None]], partitions: int | None = None,
+                           retries: Retries = Retries(), log_path: str | None = None) -> DataFrame:
     """Job: fetch one document per worklist id and land each successful response once as a
     ``movie_<id>.json`` row of the landed-documents table. Failed ids stay on the worklist.
-    Returns all responses, with their status."""
+    Every answer is added to the table at ``log_path``, if given, with its status, the calls it took and the
+    time, but without its body. Returns all responses."""
     pages = read_table(spark, pages_path, LISTING_PAGES)
     bronze = read_or_empty(spark, bronze_path, BRONZE_DETAILS)
     docs = read_or_empty(spark, docs_path, DETAIL_DOCS)
-    responses = materialize(fetch_by_key(detail_worklist_ids(pages, bronze, docs), fetch, partitions=partitions))
+    responses = materialize(fetch_by_key(detail_worklist_ids(pages, bronze, docs), fetch, partitions=partitions, retries=retries))
+    if log_path:
+        log = responses.select(F.col("key").alias("movie_id"), "status", "attempts", F.localtimestamp().cast("timestamp_ntz").alias("fetched_at"))
+        append_snapshot(log, log_path, FETCH_LOG, partition_by=())
     fresh = successful(responses).select(
         F.concat(F.lit("movie_"), F.col("key").cast("string"), F.lit(".json")).alias("file_name"),
         "body", F.localtimestamp().cast("timestamp_ntz").alias("landed_at"))

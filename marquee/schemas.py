@@ -49,6 +49,51 @@ SILVER_LISTING = T.StructType([
     T.StructField("date", T.StringType()),
 ])
 
+# Answers of the detail service: one row per film and run that asked for it.
+FETCH_LOG = T.StructType([
+    T.StructField("movie_id", T.LongType()),
+    T.StructField("status", T.IntegerType()),
+    T.StructField("attempts", T.IntegerType()),
+    T.StructField("fetched_at", T.TimestampNTZType()),
+])
+
+# Day-over-day changes of each film's rating and votes.
+RATING_CHANGES = T.StructType([
+    T.StructField("movie_id", T.LongType()),
+    T.StructField("date", T.StringType()),
+    T.StructField("prev_date", T.StringType()),
+    T.StructField("vote_average_change", T.DoubleType()),
+    T.StructField("vote_count_change", T.LongType()),
+])
+
+# Silver rows per day and rating, from which the quartiles of all days are read.
+RATING_COUNTS = T.StructType([
+    T.StructField("date", T.StringType()),
+    T.StructField("vote_average", T.DoubleType()),
+    T.StructField("rows", T.LongType()),
+])
+
+# One row per listed film, for exploration and model training.
+FILM_MART = T.StructType([
+    T.StructField("movie_id", T.LongType()),
+    T.StructField("title", T.StringType()),
+    T.StructField("vote_average", T.DoubleType()),
+    T.StructField("vote_count", T.IntegerType()),
+    T.StructField("popularity", T.DoubleType()),
+    T.StructField("rating_category", T.StringType()),
+    T.StructField("first_date", T.StringType()),
+    T.StructField("last_date", T.StringType()),
+    T.StructField("days_listed", T.IntegerType()),
+    T.StructField("runs", T.IntegerType()),
+    T.StructField("runtime", T.IntegerType()),
+    T.StructField("budget", T.LongType()),
+    T.StructField("original_language", T.StringType()),
+    T.StructField("language", T.StringType()),
+    T.StructField("genre_ids", T.ArrayType(T.LongType())),
+    T.StructField("countries", T.ArrayType(T.StringType())),
+    T.StructField("available_on_platform", T.BooleanType()),
+])
+
 # Landed detail documents: one row per landed file.
 DETAIL_DOCS = T.StructType([
     T.StructField("file_name", T.StringType()),

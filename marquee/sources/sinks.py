@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from marquee.operators.clean import conform
-from marquee.operators.incremental import new_keys_only
+from marquee.operators.incremental import new_keys_only, restrict_to_keys
 from marquee.session import scratch_path
 from marquee.sources.tables import is_missing_path, read_or_empty
 
@@ -87,13 +87,13 @@ def append_snapshot(df: DataFrame, path: str, schema: T.StructType,
     _check_schema(out, path, schema, partition_by)
 
     def write(d: DataFrame) -> None:
-        (d.hint("rebalance", *partition_by).write.mode("append")
-         .partitionBy(*partition_by).parquet(path))
+        writer = (d.hint("rebalance", *partition_by) if partition_by else d).write.mode("append")
+        (writer.partitionBy(*partition_by) if partition_by else writer).parquet(path)
     return write_if_nonempty(out, write)
 
 
 def add_partitions(df: DataFrame, path: str, schema: T.StructType, partition_by: Sequence[str] = ("date",)) -> None:
-    """Write partitions that the table does not have yet. Each one's folder is moved into place as
+    """Write whole partitions, replacing those that the table has already. Each one's folder is moved into place as
     a whole once all files are written, so after a stop a partition is there completely or not at
     all (where the file system renames folders in one step), and a rerun writes those that lack."""
     out = conform(df, schema)
@@ -102,6 +102,17 @@ def add_partitions(df: DataFrame, path: str, schema: T.StructType, partition_by:
      .partitionBy(*partition_by).parquet(path))
 
 
+def upsert(changes: DataFrame, path: str, keys: Sequence[str], schema: T.StructType, partition_by: Sequence[str] = ("date",)) -> None:
+    """Insert ``changes``, replacing stored rows with the same ``keys``. Only the partitions that hold a change
+    are read and written again; each is moved into place as a whole."""
+    out = materialize(conform(changes, schema))
+    stored = restrict_to_keys(read_or_empty(changes.sparkSession, path, schema), out.select(*partition_by).distinct(), partition_by)
+    kept = materialize(new_keys_only(stored, out, keys, null_safe=True))
+    add_partitions(kept.unionByName(out), path, schema, partition_by)
+    discard(kept)
+    discard(out)
+
+
 def overwrite_table(df: DataFrame, path: str, schema: T.StructType,
                     partition_by: Sequence[str] = ()) -> None:
     """Replace the whole table, every partition, under a declared schema."""

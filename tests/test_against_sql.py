@@ -8,13 +8,13 @@ import os
 import pytest
 
 import marquee.plans as plans_pkg
-from marquee.plans import catalog, details, dimensions, history, ingest, listing, profiling
+from marquee.plans import catalog, details, dimensions, history, ingest, listing, mart, profiling, survival
 from marquee.streaming import details as detail_stream
 from marquee.streaming import listing as listing_stream
 from tests.compare import assert_same
 
 QUERIES = {}
-for module in (catalog, details, dimensions, history, ingest, listing, profiling, detail_stream, listing_stream):
+for module in (catalog, details, dimensions, history, ingest, listing, mart, profiling, survival, detail_stream, listing_stream):
     for name in dir(module):
         QUERIES.setdefault(name, getattr(module, name))
 

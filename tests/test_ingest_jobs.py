@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from marquee.plans import ingest as IG
 from marquee.schemas import BRONZE_DETAILS, BRONZE_LISTING, DETAIL_DOCS, LISTING_PAGES, LISTING_SNAPSHOT
 from marquee.sources import pages as P
-from marquee.sources.fetch import fetch_by_key
+from marquee.sources.fetch import Retries, fetch_by_key
 
 
 def element(i):
@@ -129,7 +129,8 @@ def test_worklist_and_fetch_with_a_fake_service(spark, scratch):
         # Stands in for the remote service in this test: 4 is not found.
         return (404, None) if movie_id == 4 else (200, json.dumps({"id": movie_id}))
 
-    responses = IG.fetch_detail_documents(spark, src, f"{scratch}/bronze", f"{scratch}/docs", fake_fetch)
+    responses = IG.fetch_detail_documents(spark, src, f"{scratch}/bronze", f"{scratch}/docs", fake_fetch, log_path=f"{scratch}/log")
+    assert sorted((r.movie_id, r.status, r.attempts) for r in spark.read.parquet(f"{scratch}/log").collect()) == [(2, 200, 1), (4, 404, 1)]
     assert sorted((r.key, r.status) for r in responses.collect()) == [(2, 200), (4, 404)]
     landed = sorted(r.file_name for r in spark.read.schema(DETAIL_DOCS).parquet(f"{scratch}/docs").collect())
     assert landed == ["movie_2.json", "movie_3.json"]
@@ -178,3 +179,18 @@ def test_page_contents_are_not_gathered_by_date(spark):
     windows = [line for line in plan.splitlines() if "Window [" in line]
     below = plan.splitlines()[plan.splitlines().index(windows[-1]) + 1]
     assert windows and "body" not in below and "results" not in below.split(" AS ")[-1]
+
+
+def test_fetch_asks_again_where_that_may_help(spark, scratch):
+    """A made-up service that answers some films at the third call only; calls are counted in files."""
+    def fetch(k):
+        with open(f"{scratch}/{k}", "a+") as f:
+            f.write("x")
+            f.seek(0)
+            calls = len(f.read())
+        return (404, None) if k == 1 else (200, "{}") if calls > 2 else (429 + 71 * (k == 3), "busy")
+    ids = spark.createDataFrame([(1,), (2,), (3,)], "movie_id long")
+    got = {r.key: (r.status, r.attempts) for r in fetch_by_key(ids, fetch, retries=Retries(attempts=4, wait=0.01)).collect()}
+    assert got == {1: (404, 1), 2: (200, 3), 3: (200, 3)}
+    few = fetch_by_key(ids.where("movie_id = 2").selectExpr("movie_id + 2 AS movie_id"), fetch, retries=Retries(attempts=2, wait=0.01)).first()
+    assert (few.status, few.body, few.attempts) == (429, "busy", 2)
