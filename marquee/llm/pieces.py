@@ -34,7 +34,8 @@ from marquee.llm.batches import text_slices
 
 MARK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
-SLICE_BYTES = 3_000_000
+SLICE_BYTES = 2_000_000
+TOGETHER = 100_000  # words that are walked at once
 USUAL = 32  # characters; longer words are encoded one by one
 KEPT = 1_000_000  # intermediate results that a task keeps for its next slice; it starts anew beyond them
 
@@ -292,7 +293,7 @@ def encode_together(table: PieceTable, words: list[str]) -> tuple[np.ndarray, np
     same = chars[1:] == chars[:-1]
     shared[1:] = np.minimum(np.where(same.all(1), USUAL, same.argmin(1)), np.minimum(sizes[1:], sizes[:-1]))
     state, every, longest = np.zeros(n, np.int64), np.arange(n), int(sizes.max())
-    lasts, totals = np.full((longest + 1, n), walk.start), np.zeros((1 if table.merges else longest + 1, n))
+    lasts, totals = np.full((longest + 1, n), walk.start, np.int32), np.zeros((1 if table.merges else longest + 1, n))
     for depth in range(1, longest + 1):
         new = np.flatnonzero((shared < depth) & (sizes >= depth))
         after, at, end, (pieces, lengths, scores) = walk.take(state[new], chars[new, depth - 1])
@@ -339,8 +340,9 @@ def encode_distinct(table: PieceTable, words: pa.Array) -> tuple[np.ndarray, np.
     is_long = pc.greater(pc.utf8_length(words.take(order)), USUAL)
     usual, long = order.filter(pc.invert(is_long)), order.filter(is_long)
     parts, counts = [np.empty(0, np.int32)], np.zeros(len(words), np.int64)
-    if len(usual):
-        ids, counts[usual] = encode_together(table, words.take(usual).to_pylist())
+    for at in range(0, len(usual), TOGETHER):
+        own = usual[at:at + TOGETHER]
+        ids, counts[own] = encode_together(table, words.take(own).to_numpy(zero_copy_only=False).tolist())
         parts.append(ids)
     if len(long):
         if sum(map(len, table.fits.values())) > KEPT:
@@ -356,15 +358,21 @@ def encode_distinct(table: PieceTable, words: pa.Array) -> tuple[np.ndarray, np.
 
 def encode_texts(texts: pa.Array, table: PieceTable) -> pa.Array:
     """Ids of each text; NULL stays NULL, an empty text has none."""
-    find, ids, sizes = word_pattern(table).findall, [np.empty(0, np.int32)], [np.zeros(1, np.int64)]
+    find = word_pattern(table).findall
+    words, tokens = [pa.array([], pa.large_string())], []
     for batch in text_slices(texts, SLICE_BYTES):
         split = [find(MARK + t.replace(" ", MARK)) if t else () for t in batch]
-        words = pa.array([*chain.from_iterable(split)], pa.large_string()).dictionary_encode()
-        tokens = words.indices.to_numpy(zero_copy_only=False)
-        flat, starts, counts = encode_distinct(table, words.dictionary)
-        ids.append(flat[ragged(starts[tokens], counts[tokens])])
-        ends = np.cumsum([0, *map(len, split)])
-        sizes.append(np.diff(np.append(0, np.cumsum(counts[tokens]))[ends]))
+        own = pa.array([*chain.from_iterable(split)], pa.large_string()).dictionary_encode()
+        tokens.append((sum(map(len, words)), own.indices.to_numpy(zero_copy_only=False), np.cumsum([0, *map(len, split)])))
+        words.append(own.dictionary)
+    distinct = pa.concat_arrays(words).dictionary_encode()  # those of all slices, which have many in common
+    number = distinct.indices.to_numpy(zero_copy_only=False)
+    flat, starts, counts = encode_distinct(table, distinct.dictionary)
+    ids, sizes = [np.empty(0, np.int32)], [np.zeros(1, np.int64)]
+    for first, own, ends in tokens:
+        which = number[first + own]
+        ids.append(flat[ragged(starts[which], counts[which])])
+        sizes.append(np.diff(np.append(0, np.cumsum(counts[which]))[ends]))
     return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)), pa.int32()), pa.array(np.concatenate(ids)), mask=texts.is_null())
 
 
