@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import chain
 
@@ -34,8 +35,8 @@ from marquee.llm.batches import text_slices
 
 MARK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
-SLICE_BYTES = 2_000_000
-TOGETHER = 100_000  # words that are walked at once
+SLICE_BYTES = 1_000_000
+TOGETHER = 50_000  # words that are walked at once
 USUAL = 32  # characters; longer words are encoded one by one
 KEPT = 1_000_000  # intermediate results that a task keeps for its next slice; it starts anew beyond them
 
@@ -356,8 +357,8 @@ def encode_distinct(table: PieceTable, words: pa.Array) -> tuple[np.ndarray, np.
     return np.concatenate(parts), starts, counts
 
 
-def encode_texts(texts: pa.Array, table: PieceTable) -> pa.Array:
-    """Ids of each text; NULL stays NULL, an empty text has none."""
+def encoded_slices(texts: pa.Array, table: PieceTable) -> Iterator[pa.Array]:
+    """Ids of each text, in slices; NULL stays NULL, an empty text has none."""
     find = word_pattern(table).findall
     words, tokens = [pa.array([], pa.large_string())], []
     for batch in text_slices(texts, SLICE_BYTES):
@@ -368,12 +369,13 @@ def encode_texts(texts: pa.Array, table: PieceTable) -> pa.Array:
     distinct = pa.concat_arrays(words).dictionary_encode()  # those of all slices, which have many in common
     number = distinct.indices.to_numpy(zero_copy_only=False)
     flat, starts, counts = encode_distinct(table, distinct.dictionary)
-    ids, sizes = [np.empty(0, np.int32)], [np.zeros(1, np.int64)]
+    at = 0
     for first, own, ends in tokens:
         which = number[first + own]
-        ids.append(flat[ragged(starts[which], counts[which])])
-        sizes.append(np.diff(np.append(0, np.cumsum(counts[which]))[ends]))
-    return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)), pa.int32()), pa.array(np.concatenate(ids)), mask=texts.is_null())
+        offsets = np.append(0, np.cumsum(counts[which]))[ends]
+        own = texts.slice(at, len(offsets) - 1)
+        at += len(own)
+        yield pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat[ragged(starts[which], counts[which])]), mask=own.is_null())
 
 
 def decode_ids(ids: pa.Array, table: PieceTable) -> pa.Array:
@@ -392,7 +394,7 @@ def decode_ids(ids: pa.Array, table: PieceTable) -> pa.Array:
 def encode(text: Column | str, table: PieceTable) -> Column:
     """Column of piece ids for a text column."""
     def pieces_of(texts: pa.Array) -> pa.Array:
-        return encode_texts(texts, table)
+        return pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *encoded_slices(texts, table)])
     return F.arrow_udf(pieces_of, T.ArrayType(T.IntegerType()))(text)
 
 
@@ -408,8 +410,18 @@ def tokenize_documents(docs: DataFrame, model: str | None = None) -> DataFrame:
     decoded tokens give the text back. A NULL text has NULL in all three. ``model`` is a file on the
     machine that plans the job, by default in the folder that TOKENIZER_DIR names."""
     table = read_model(model or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE))
-    return (docs.select("doc_id", "text", encode("text", table).alias("tokens"))
-            .select("doc_id", "tokens", F.size("tokens").alias("n_tokens"), (decode("tokens", table) == F.col("text")).alias("restored")))
+
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = 0
+            for tokens in encoded_slices(batch.column("text"), table):  # results leave the task slice by slice
+                own = batch.slice(at, len(tokens))
+                at += len(tokens)
+                yield pa.RecordBatch.from_arrays([own.column("doc_id"), tokens, pc.list_value_length(tokens),
+                                                  pc.equal(decode_ids(tokens, table), own.column("text").cast(pa.string()))],
+                                                 ["doc_id", "tokens", "n_tokens", "restored"])
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(tokenize, f"doc_id {kind}, tokens array<int>, n_tokens int, restored boolean")
 
 
 def document_tokens(spark: SparkSession, tables: str) -> DataFrame:
