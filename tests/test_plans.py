@@ -9,12 +9,12 @@ import os
 import pytest
 
 import marquee.plans as plans_pkg
-from marquee.plans import catalog, details, dimensions, history, ingest, listing, prediction, profiling
+from marquee.plans import catalog, details, dimensions, history, ingest, listing, mart, prediction, profiling, survival
 from marquee.plans.listing import first_listed_rows
 from marquee.sources.tables import load
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
-MODULES = (catalog, details, dimensions, history, ingest, listing, prediction, profiling)
+MODULES = (catalog, details, dimensions, history, ingest, listing, mart, prediction, profiling, survival)
 SQL_NAMES = sorted(os.path.basename(p)[:-4] for p in glob.glob(os.path.join(os.path.dirname(plans_pkg.__file__), "*.sql")))
 NAMES = [n for n in SQL_NAMES if not n.startswith("stream_")] + [
     "approx_vote_quartiles", "approx_silver_labels", "approx_distinct_movies_per_day", "company_components"]
