@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.columns import RATING_LABELS, UNTITLED, bucket_label
+from marquee.operators.as_of import quantiles_as_of
 from marquee.operators.clean import conform, drop_null_keys, first_per_key, impute
 from marquee.operators.quality import last_rows
 from marquee.operators.quantiles import (QUARTILE_NAMES, approx_quantiles, exact_quantile_values,
@@ -115,6 +116,20 @@ def daily_vote_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return q.select("date", F.col("n").cast("bigint"), "q1", "q2", "q3")
 
 
+def categories_as_of(bronze: DataFrame) -> DataFrame:
+    """The cleaned ratings with the category each had on its own day, by the quartiles of all days up to it. Later
+    days never change it, so models can train on it without seeing the future."""
+    clean = materialize(clean_listing(bronze, columns=["vote_average"]))
+    edges = quantiles_as_of(clean, "date", "vote_average")
+    category = bucket_label(F.col("vote_average"), [F.col(q) for q in QUARTILE_NAMES], RATING_LABELS)
+    return clean.join(edges, "date").select(*KEYS, "vote_average", category.alias("rating_category"))
+
+
+def rating_category_as_of_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Categories without look-ahead over the stored listing."""
+    return categories_as_of(load(spark, tables_dir, "listing_history"))
+
+
 def relabelled_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows before the newest loaded day whose category changes once that day is added."""
     bronze = load(spark, tables_dir, "listing_history")

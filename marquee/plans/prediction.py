@@ -30,10 +30,10 @@ NUMERIC_FEATURES = ["open_vote_average", "open_vote_count", "open_popularity", "
 
 
 def long_run_examples(listing: DataFrame, details: DataFrame) -> DataFrame:
-    """One row per film with listing rows and a detail row: ``first_date``, ``label`` and the
-    feature columns."""
+    """One row per film with listing rows and a detail row: ``first_date``, the ``days`` of its first run,
+    ``label`` and the feature columns."""
     first_run = (listing_runs(listing).where(F.col("run_no") == 1)
-                 .select("movie_id", F.col("run_start").alias("first_date"),
+                 .select("movie_id", F.col("run_start").alias("first_date"), "days",
                          (F.col("days") >= LONG_RUN_DAYS).cast("double").alias("label")))
     opening = (first_listed_rows(listing, ["vote_average", "vote_count", "popularity"]).groupBy("movie_id")
                .agg(F.min(F.struct("date", "vote_average", "vote_count", "popularity", "_pos")).alias("o"))
