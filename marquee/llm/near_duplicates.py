@@ -6,12 +6,14 @@ Two documents link when the shared part of their shingle sets is large enough. N
 2. Similar sets are gathered. For sets of one size class there is a bound on how many shingles a
    linked pair may differ in. The range of hashes is cut into a quarter more parts than that, so a
    linked pair agrees in many whole parts. A set that shares fewer parts with all other sets together
-   has no link and leaves here, which spares most texts that only have a passage in common. Each set
-   left is held against one other: the smallest set of most of its parts. That settles most groups.
-3. What this leaves open goes through the matrix. Sets that share a part with the same smallest set,
-   and are not all connected yet, form a group, dealt out in blocks. Each block stores which of its members hold a token. A set's
-   overlap with the union of a block's tokens bounds its overlap with any member; only blocks where
-   that suffices are opened, and then all members are counted at once.
+   has no link and leaves here, which spares most texts that only have a passage in common. The sets
+   left are grouped by the smallest set that shares a part with them.
+3. Groups go through the matrix. A group is dealt out in blocks, and a block stores which of its members
+   hold a token. A set's overlap with the union of a block's tokens bounds its overlap with any member;
+   only blocks where that suffices are opened, and then all members are counted at once.
+4. This happens twice. First each set joins one group, that of most of its parts, and meets one block of it,
+   which ties most near copies together at a cost that grows with their number only. Then the sets that share
+   a part and are still apart meet in all blocks.
 
 A task streams sets past one set or one block, so memory does not grow with a group. Links become
 components, so copies and their pairs are never listed.
@@ -23,7 +25,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.shingles import mix, shingle_sets
@@ -31,7 +33,8 @@ from marquee.llm.words import free_name
 from marquee.operators.graph import linked_components
 from marquee.sources.sinks import discard, materialize
 
-BLOCK_SETS = 256
+BLOCK_TOKENS = 1 << 16
+BLOCKS_PER_TASK = 16
 WORDS, PERCENT = 5, 80
 
 
@@ -105,83 +108,103 @@ def with_partners(keyed: DataFrame) -> DataFrame:
 
 
 def token_arrays(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """``(node, tokens)`` for ``wanted(doc_id, node)``."""
+    """``(node, tokens, n)``, ``n`` being the number of tokens, for ``wanted(doc_id, node)``."""
     def tokens_of(texts: pa.Array) -> pa.Array:
         return pa.array([s.view(np.int64) for s in shingle_sets(texts, words)], pa.list_(pa.int64()))
     texts = docs.select("doc_id", "text").join(wanted, "doc_id").dropDuplicates(["node"])
-    return texts.select("node", F.arrow_udf(tokens_of, "array<bigint>")("text").alias("tokens"))
-
-
-def linked(shared: np.ndarray, size: int, sizes: np.ndarray, percent: int) -> np.ndarray:
-    return 100 * shared >= percent * (size + sizes - shared)
-
-
-def compare_with_hubs(pairs: DataFrame, arrays: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs(node, hub)`` that link, as ``(a, b)``. Sets stream past their hub's; a hub with
-    many sets is repeated, so that several tasks share them."""
-    lane = F.pmod(F.xxhash64("node"), F.lit(64))
-    dealt = pairs.withColumn("lane", F.when(F.count(F.lit(1)).over(Window.partitionBy("hub")) > 4096, lane).otherwise(0))
-    hubs = dealt.select(F.col("hub").alias("node"), "hub", "lane").distinct()
-
+    return texts.select("node", F.arrow_udf(tokens_of, "array<bigint>")("text").alias("tokens")).withColumn("n", F.size("tokens"))
+
+
+def in_blocks(members: DataFrame, arrays: DataFrame) -> DataFrame:
+    """``members(grp, node, component)`` with ``blocks``, how many blocks of about ``BLOCK_TOKENS`` tokens the group fills."""
+    sizes = (members.join(arrays.select("node", "n"), "node").groupBy("grp")
+             .agg(F.least(F.ceil(F.sum("n") / BLOCK_TOKENS), F.count("n")).alias("blocks")))
+    return members.join(sizes, "grp")
+
+
+def spread(over: Column | str) -> Column:
+    return F.pmod(F.xxhash64("node"), over)
+
+
+def first_meeting(members: DataFrame) -> DataFrame:
+    """Every member meets one block of its group: that of the smallest set. The block is repeated for large groups, so
+    that several tasks share the members."""
+    lanes = F.ceil(F.col("blocks") / BLOCKS_PER_TASK)
+    stored = (spread("blocks") == 0) | (F.col("node") == F.col("grp"))
+    lane = F.pmod(F.xxhash64("node", F.lit("lane")), lanes)
+    at = F.when(stored, F.sequence(F.lit(0).cast("long"), lanes - 1)).otherwise(F.array(lane))
+    return members.select("grp", F.explode(at).alias("block"), stored.alias("stored"), "node", "component")
+
+
+def all_meetings(members: DataFrame) -> DataFrame:
+    """Every member meets its own block and the later ones of its group."""
+    own = spread("blocks")
+    return (members.select("grp", own.alias("own"), F.explode(F.sequence(own, F.col("blocks") - 1)).alias("block"), "node", "component")
+            .select("grp", "block", (F.col("own") == F.col("block")).alias("stored"), "node", "component"))
+
+
+class TokenMatrix:
+    """Which sets of a block hold each token."""
+
+    def __init__(self, sets: list[tuple[int, np.ndarray]], percent: int) -> None:
+        self.percent, self.sizes = percent, np.array([len(t) for _, t in sets])
+        flat, owner = np.concatenate([t for _, t in sets]), np.repeat(np.arange(len(sets)), self.sizes)
+        order = np.argsort(flat, kind="stable")
+        self.union, first = np.unique(flat[order], return_index=True)
+        self.first, self.owner = np.append(first, len(flat)), owner[order]
+        self.joined = np.array([c for c, _ in sets])  # one component's name for all that are tied so far
+
+    def ties(self, component: int, tokens: np.ndarray) -> list[int]:
+        """Components in the block that a set links to, less those that follow from earlier answers."""
+        spot = np.minimum(np.searchsorted(self.union, tokens), len(self.union) - 1)
+        spot = spot[self.union[spot] == tokens]
+        if 100 * len(spot) < self.percent * len(tokens):
+            return []  # not even with the union of all members
+        spans = self.first[spot + 1] - self.first[spot]
+        places = np.repeat(self.first[spot] - np.cumsum(spans) + spans, spans) + np.arange(spans.sum())
+        shared = np.bincount(self.owner[places], minlength=len(self.sizes))
+        linked = 100 * shared >= self.percent * (len(tokens) + self.sizes - shared)
+        met = np.unique(self.joined[linked])
+        if len(met) > 1:
+            self.joined[np.isin(self.joined, met)] = met[0]
+        return [other for other in met.tolist() if other != component]
+
+
+def compare_in_blocks(meetings: DataFrame, arrays: DataFrame, percent: int) -> DataFrame:
+    """The links found in ``meetings(grp, block, stored, node, component)``, as pairs of components ``(a, b)``. The sets
+    stored in a block meet each other and all that are sent to it."""
     def stream(batches):
-        for batch in batches:
-            a, b = [], []
-            for node, hub, tokens in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2), strict=True):
-                own = np.asarray(tokens.values)
-                if node == hub:
-                    stream.hub = own
-                    continue
-                kept = stream.hub
-                at = np.minimum(np.searchsorted(kept, own), len(kept) - 1)
-                if linked(np.sum(kept[at] == own), len(own), np.array(len(kept)), percent):
-                    a.append(node)
-                    b.append(hub)
-            yield pa.RecordBatch.from_pydict({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
-    return (dealt.union(hubs.select("node", "hub", "lane")).join(arrays, "node").repartition("hub", "lane")
-            .sortWithinPartitions("hub", "lane", F.col("node") != F.col("hub"))
-            .select("node", "hub", F.array_sort("tokens").alias("tokens")).mapInArrow(stream, "a long, b long"))
-
-
-def compare_in_blocks(members: DataFrame, percent: int) -> DataFrame:
-    """The links between the members of a group, ``members(grp, block, node, component, tokens)``, as
-    pairs of components ``(a, b)``, less those that follow from others. Every member meets its own block and the later ones."""
-    last = members.groupBy("grp").agg(F.max("block").alias("last"))
-    asked = members.join(last, "grp").withColumn("block", F.explode(F.sequence("block", "last"))).drop("last")
-    rows = members.withColumn("kind", F.lit(0)).unionByName(asked.withColumn("kind", F.lit(1)))
+        at, held, matrix, found = None, [], None, set()
 
-    def stream(batches):
-        at, held, matrix, joined = None, [], None, None
+        def open_block():
+            block = TokenMatrix(held, percent)
+            found.update((c, other) for c, tokens in held for other in block.ties(c, tokens))
+            return block
         for batch in batches:
-            ties = set()
-            for grp, block, kind, comp, tokens in zip(*(batch.column(c).to_pylist() for c in range(4)), batch.column(4), strict=True):
-                tokens = np.asarray(tokens.values)
+            for grp, block, stored, comp, tokens in zip(*(batch.column(c).to_pylist() for c in range(4)), batch.column(4), strict=True):
+                tokens = np.array(tokens.values)  # a copy, so that the batch can go
                 if (grp, block) != at:
+                    if held and matrix is None:
+                        open_block()
                     at, held, matrix = (grp, block), [], None
-                if kind == 0:
+                if stored:
                     held.append((comp, tokens))
                     continue
-                if matrix is None:
-                    sizes = np.array([len(t) for _, t in held])
-                    flat, owner = np.concatenate([t for _, t in held]), np.repeat(np.arange(len(held)), sizes)
-                    order = np.argsort(flat, kind="stable")
-                    union, first = np.unique(flat[order], return_index=True)
-                    matrix = union, np.append(first, len(flat)), owner[order]
-                    joined = np.array([c for c, _ in held])  # one component's name for all that are tied so far
-                union, first, owner = matrix
-                spot = np.minimum(np.searchsorted(union, tokens), len(union) - 1)
-                spot = spot[union[spot] == tokens]
-                if 100 * len(spot) < percent * len(tokens):
-                    continue  # not even with the union of all members
-                spans = first[spot + 1] - first[spot]
-                places = np.repeat(first[spot] - np.cumsum(spans) + spans, spans) + np.arange(spans.sum())
-                shared = np.bincount(owner[places], minlength=len(held))
-                met = np.unique(joined[linked(shared, len(tokens), sizes, percent)])
-                ties.update((comp, other) for other in met.tolist() if other != comp)
-                if len(met) > 1:
-                    joined[np.isin(joined, met)] = met[0]
-            yield pa.RecordBatch.from_pydict({"a": pa.array([t[0] for t in ties], pa.int64()), "b": pa.array([t[1] for t in ties], pa.int64())})
-    return (rows.repartition("grp", "block").sortWithinPartitions("grp", "block", "kind")
-            .select("grp", "block", "kind", "component", "tokens").mapInArrow(stream, "a long, b long"))
+                matrix = matrix or (open_block() if held else None)
+                if matrix:
+                    found.update((comp, other) for other in matrix.ties(comp, tokens))
+            yield as_links(found)
+            found.clear()
+        if held and matrix is None:
+            open_block()
+        yield as_links(found)
+    return (meetings.join(arrays, "node").repartition("grp", "block").sortWithinPartitions("grp", "block", F.desc("stored"))
+            .select("grp", "block", "stored", "component", "tokens").mapInArrow(stream, "a long, b long"))
+
+
+def as_links(pairs: set[tuple[int, int]]) -> pa.RecordBatch:
+    ends = list(pairs)
+    return pa.RecordBatch.from_pydict({"a": pa.array([a for a, _ in ends], pa.int64()), "b": pa.array([b for _, b in ends], pa.int64())})
 
 
 def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -203,7 +226,9 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     wanted = (shared.select("node").distinct()
               .join(sets.groupBy("node").agg(F.min("doc_id").alias("doc_id")), "node"))
     arrays = materialize(token_arrays(docs, wanted, words))
-    links = materialize(compare_with_hubs(pairs, arrays, percent))
+    nearest = pairs.select(F.col("hub").alias("grp"), "node").union(pairs.select("hub", "hub").distinct())
+    first = first_meeting(in_blocks(nearest.withColumn("component", F.col("node")), arrays))
+    links = materialize(compare_in_blocks(first, arrays, percent))
     found = materialize(linked_components(links))
 
     # Parts shared by sets that are still apart, unless the two of them have been compared.
@@ -214,11 +239,8 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     apart = (known.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
                                       F.count(F.lit(1)).alias("n"), F.max("compared").alias("compared"))
              .where("low <> high AND NOT (n = 2 AND compared)").select("key"))
-    number = F.row_number().over(Window.partitionBy("grp").orderBy("component", "node")) - 1
-    members = (known.join(apart, "key").select("grp", "node", "component").distinct()
-               .withColumn("block", F.floor(number / BLOCK_SETS)).join(arrays, "node"))
-    members = materialize(members)
-    more = materialize(compare_in_blocks(members, percent))
+    members = materialize(known.join(apart, "key").select("grp", "node", "component").distinct())
+    more = materialize(compare_in_blocks(all_meetings(in_blocks(members, arrays)), arrays, percent))
     for staged in (shared, pairs, arrays, links, members):
         discard(staged)
     merged = materialize(linked_components(more)).select(F.col("item").alias("component"), F.col("component").alias("merged"))

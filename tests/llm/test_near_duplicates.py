@@ -28,7 +28,8 @@ def plain(rows, words, percent):
 
 @pytest.mark.parametrize(("words", "percent"), [(3, 90), (5, 80), (2, 60)])
 def test_equal_to_all_pairs(spark, monkeypatch, words, percent):
-    monkeypatch.setattr(near_duplicates, "BLOCK_SETS", 7)
+    monkeypatch.setattr(near_duplicates, "BLOCK_TOKENS", 300)
+    monkeypatch.setattr(near_duplicates, "BLOCKS_PER_TASK", 2)
     rng = random.Random(words)
     word = lambda: rng.choice(["a", "B", "é", "cc", "D1", "x", "yy", "z."]) + str(rng.randrange(40))
     rows, passage = [None, "", " \n", "one", "ONE", "one two", "one  two\n", "É", "é"], [word() for _ in range(60)]
