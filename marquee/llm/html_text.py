@@ -2,9 +2,8 @@
 
 A page is a sequence of leaf blocks: runs of text between block-level tags, in page order. The field
 labels each block as main text or not, from what its ancestors' tags and class names say, from its
-text, and from its neighbour's label. It is trained on pages whose own markup names the article.
-During training some of these hints are hidden, so that the text and the neighbours count as well,
-and the weights stay near stated first guesses, which cover page parts that no labelled page has.
+text, and from its neighbour's label. It is trained on the articles of stored pages, laid out anew in
+many ways, so that each block's label is known from its origin. The weights stay near stated first guesses.
 Pages are read and decoded in the tasks that hold them; the model is a few dozen numbers.
 """
 
@@ -13,6 +12,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marquee.llm.page_layouts import lay_out
+
 TRAINING_PAGES = 400
+LAYOUTS = 2  # of each training article
 
 # Elements that start a new block of text.
 BLOCK_TAGS = frozenset("""address article aside blockquote body button caption center dd details dialog div dl dt fieldset
@@ -39,6 +42,7 @@ ASIDE_WORDS = frozenset("""ad ads advert advertisement alert banner breadcrumb b
     notice notices pager pagination popup promo promoted recommended related replies reply respond search share sharing sidebar
     signup social sponsor sponsored subscribe tags toolbar widget widgets""".split())
 ARTICLE_WORDS = frozenset("article articlebody content entry main post story".split())
+NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")  # also those of cookieBanner
 
 # Features of a block and first guesses of their weights for main text.
 FEATURES = {
@@ -103,7 +107,8 @@ class BlockReader(HTMLParser):
                 if self.open[depth][0] in BLOCK_TAGS:
                     break
         _, hidden, article, aside = self.open[-1]
-        words = {w for k, v in attrs if k in ("class", "id", "role") and v for w in re.split(r"[^a-z]+", v.lower())}
+        # What the whole page is called says nothing about its parts.
+        words = {w.lower() for k, v in attrs if k in ("class", "id", "role") and v and tag not in ("html", "body") for w in NAME_WORD.findall(v)}
         self.open.append((tag, hidden or tag in HIDDEN_TAGS, article or tag in ARTICLE_TAGS or not words.isdisjoint(ARTICLE_WORDS),
                           aside or tag in ASIDE_TAGS or not words.isdisjoint(ASIDE_WORDS)))
         self.counts[tag] = self.counts.get(tag, 0) + 1
@@ -153,12 +158,10 @@ def train(pages: list[tuple[np.ndarray, np.ndarray]], rounds: int = 200, rate: f
     guess = np.array([*FEATURES.values(), 1.0, 0.0, 0.0, 1.0])
     if not pages:
         return Field(guess[:-4], guess[-4:].reshape(2, 2))
-    size, longest, rng = len(pages), max(len(y) for _, y in pages), np.random.default_rng(7)
+    size, longest = len(pages), max(len(y) for _, y in pages)
     x, y, real = np.zeros((size, longest, len(NAMES))), np.zeros((size, longest), int), np.zeros((size, longest), bool)
     for i, (features, labels) in enumerate(pages):
         x[i, :len(labels)], y[i, :len(labels)], real[i, :len(labels)] = features, labels, True
-    for name in ("in_article", "in_aside"):
-        x[rng.random(size) < 0.15, :, NAMES.index(name)] = 0
     both = real[:, 1:, None, None]
     seen = np.concatenate([np.einsum("nt,ntf->f", y * real, x),
                            (np.eye(2)[y[:, :-1], :, None] * np.eye(2)[y[:, 1:], None, :] * both).sum((0, 1)).ravel()])
@@ -182,23 +185,30 @@ def train(pages: list[tuple[np.ndarray, np.ndarray]], rounds: int = 200, rate: f
     return Field(params[:-4], params[-4:].reshape(2, 2))
 
 
+def labelled_layouts(html: str, layouts: int = LAYOUTS) -> list[tuple[list[list[float]], list[bool]]]:
+    """``(features, labels)`` of new pages around the article of a stored one; none if it has no article."""
+    article, aside, heading = (NAMES.index(n) for n in ("in_article", "in_aside", "heading"))
+    story = [("h2" if f[heading] else "p", text) for text, f in read_blocks(html) if f[article] and not f[aside]]
+    rng, out = np.random.default_rng(crc32(html.encode("utf-8", "surrogatepass"))), []
+    for _ in range(layouts if story else 0):
+        page, labels = lay_out(story, rng)
+        out.append(([f for _, f in read_blocks(page)], labels))
+    return out
+
+
 def train_on_pages(pages: DataFrame, html: str = "html", key: str = "page_id", limit: int = TRAINING_PAGES) -> Field:
-    """Train on ``limit`` pages with an article element, in the order of a hash of their ids. Main
-    text is what lies in the article and in no other marked part."""
+    """Train on the articles of ``limit`` pages with an article element, in the order of a hash of their ids."""
     def features_of(batches):
         for batch in batches:
             for page in batch.column(0):
-                blocks = [f for _, f in read_blocks(page.as_py())]
-                if blocks:
-                    yield pa.RecordBatch.from_pydict({"features": [np.array(blocks, float).ravel()]})
+                for features, labels in labelled_layouts(page.as_py()):
+                    yield pa.RecordBatch.from_pydict({"features": [np.array(features, float).ravel()], "labels": [labels]})
     named = pages.where(F.col(html).rlike("(?i)<(article|main)[ >]")).select(key).distinct()
     chosen = named.orderBy(F.xxhash64(key), key).limit(limit)
     sample = pages.join(F.broadcast(chosen), key).select(html)  # a stated number of ids
-    rows = sample.mapInArrow(features_of, "features array<double>").toArrow().column(0)
-    found = [np.asarray(r.values).reshape(-1, len(NAMES)) for r in rows]
-    order = sorted(range(len(found)), key=lambda i: found[i].tobytes())  # the same fit on every run
-    article, aside = NAMES.index("in_article"), NAMES.index("in_aside")
-    return train([(found[i], (found[i][:, article] > found[i][:, aside]).astype(int)) for i in order])
+    rows = sample.mapInArrow(features_of, "features array<double>, labels array<boolean>").toArrow()
+    found = [(np.array(f.values).reshape(-1, len(NAMES)), np.array(y.as_py(), int)) for f, y in zip(*rows.columns, strict=True)]
+    return train(sorted(found, key=lambda p: (p[0].tobytes(), p[1].tobytes())))  # the same fit on every run
 
 
 def main_text(html: Column | str, field: Field) -> Column:

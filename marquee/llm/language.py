@@ -149,7 +149,7 @@ def train_models(docs: DataFrame, per_language: int = TRAINING_DOCS) -> tuple[li
     """Languages, models and limits from ``docs(doc_id, text, lang)``. Documents without text or
     language are left out; of the others, ``per_language`` of each language are read, in the order of
     a hash of their ids."""
-    usable = docs.where("lang IS NOT NULL AND text IS NOT NULL")
+    usable = docs.select("doc_id", "text", "lang").where("lang IS NOT NULL AND text IS NOT NULL")
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
     chosen = usable.select("doc_id", "lang").distinct().withColumn("rank", rank).where(F.col("rank") <= per_language)
     sample = usable.join(F.broadcast(chosen), ["doc_id", "lang"])  # a stated number of ids per language

@@ -77,7 +77,9 @@ def apply_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     known = rules.where("rule IS NOT NULL").select("rule", "verdict", F.regexp_extract("rule", r"(?s)^([^/]*)", 1).alias("on"),
                                                    F.regexp_extract("rule", r"(?s)^[^/]*(.*)", 1).alias("start"))
     labels = F.split("host", r"\.")
-    parents = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda k: F.array_join(F.slice(labels, k, F.size(labels)), "."))
+    # Only parents as long as some rule's host, however many labels a host has.
+    longest = known.agg(F.coalesce(F.max(F.size(F.split("on", r"\."))), F.lit(1))).first()[0]
+    parents = F.transform(F.sequence(F.lit(1), F.least(F.size(labels), F.lit(longest))), lambda k: F.array_join(F.slice(labels, -k, k), "."))
     fits = (parts.where("host <> ''").withColumn("on", F.explode(parents)).join(known, "on").where(F.expr("startswith(path, start)"))
             .groupBy("url").agg(F.min(F.struct(-F.length("rule"), F.col("verdict") != ALLOW, "rule", "verdict")).alias("best"))
             .select("url", "best.rule", "best.verdict"))

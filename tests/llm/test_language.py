@@ -34,8 +34,8 @@ def test_model_is_a_distribution_and_cost_covers_the_whole_text():
 
 def test_odd_texts(spark):
     rows = [(1, None), (2, ""), (3, " 12 !? "), (4, "x"), (5, "Der Hund und die Katze " * 50), (6, "中文 text"), (7, "\x00é")]
-    docs = spark.createDataFrame([(i + 10 * k, t, "de" if i != 6 else None) for k in range(3) for i, t in rows],
-                                 "doc_id long, text string, lang string")
+    docs = spark.createDataFrame([(i + 10 * k, t, "de" if i != 6 else None, k) for k in range(3) for i, t in rows],
+                                 "doc_id long, text string, lang string, rank int")
     got = {r.doc_id: r for r in language.identify(docs, *language.train_models(docs)).collect()}
     assert [got[i].lang_pred for i in range(1, 8)] == ["und"] * 3 + ["de"] * 4
     assert not got[1].accepted and got[1].score == 0

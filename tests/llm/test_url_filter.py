@@ -25,7 +25,7 @@ def plain(url):
 def test_stored_pages_and_odd_urls(spark, sf001):
     urls = [None, "", "org/", "http://", "x://ORG/", "http://a.Example.org/en/1?x", "http://example.org/en/2", "http://myexample.org/es/",
             "http://com", "http://com/fr/#", "a://b://com/de/", "http://x.com?/de/", "http://x.com/de/", "http://É.com/fr/", "x://a..org/",
-            "http://a.com/de/\nx", "http://a.com/de/" + "z" * 50_000]
+            "http://a.com/de/\nx", "http://a.com/de/" + "z" * 50_000, "http://" + "a." * 20_000 + "com/de/"]
     odd = spark.createDataFrame([(-i - 1, u, None) for i, u in enumerate(urls * 2)], "page_id long, url string, html string")
     pages = spark.read.parquet(f"{sf001}/pages.parquet").union(odd)
     rules = spark.createDataFrame(url_filter.RULES, "rule string, verdict string")
