@@ -19,7 +19,7 @@ from marquee.operators.incremental import new_keys_only
 from marquee.schemas import BRONZE_DETAILS, DETAIL_DOCS
 from marquee.session import scratch_path
 from marquee.sources import documents as D
-from marquee.sources.tables import read_or_empty
+from marquee.sources.tables import read_or_empty, table_files, table_path
 from marquee.streaming.landing import BATCH_COL, land_batch
 
 
@@ -33,8 +33,8 @@ def _start_keys(spark: SparkSession, bronze_path: str, keys_path: str) -> DataFr
 
 def start_detail_stream(spark: SparkSession, source: str, bronze_path: str, inserted_path: str,
                         rejects_path: str, checkpoint: str, max_files_per_trigger: int | None = None,
-                        available_now: bool = True, file_glob: str | None = None) -> StreamingQuery:
-    """Stream landed documents from the files of folder ``source`` (those matching ``file_glob``); inserted rows go to ``inserted_path`` and rejected
+                        available_now: bool = True) -> StreamingQuery:
+    """Stream landed documents from the files of ``source`` (a folder or a pattern); inserted rows go to ``inserted_path`` and rejected
     files, with their reason, to ``rejects_path``, both partitioned by batch."""
     existing = _start_keys(spark, bronze_path, f"{checkpoint.rstrip('/')}_start_keys")
 
@@ -45,8 +45,6 @@ def start_detail_stream(spark: SparkSession, source: str, bronze_path: str, inse
         land_batch(bad, batch_id, rejects_path)
 
     reader = spark.readStream.schema(DETAIL_DOCS)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     writer = reader.parquet(source).writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
@@ -66,7 +64,7 @@ def read_inserted(spark: SparkSession, inserted_path: str) -> DataFrame:
 def stream_detail_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze detail rows inserted by streaming the stored landed documents to completion."""
     base = scratch_path(spark, "stream-details")
-    q = start_detail_stream(spark, tables_dir, f"{tables_dir.rstrip('/')}/detail_history.parquet",
-                            f"{base}/inserted", f"{base}/rejects", f"{base}/checkpoint", file_glob="detail_docs.parquet")
+    q = start_detail_stream(spark, table_files(tables_dir, "detail_docs"), table_path(tables_dir, "detail_history"),
+                            f"{base}/inserted", f"{base}/rejects", f"{base}/checkpoint")
     q.awaitTermination()
     return read_inserted(spark, f"{base}/inserted")

@@ -18,6 +18,7 @@ from marquee.schemas import BRONZE_LISTING, LISTING_PAGES
 from marquee.session import scratch_path
 from marquee.sources.sinks import materialize
 from marquee.sources import pages as P
+from marquee.sources.tables import table_files
 from marquee.streaming.landing import land_batch, partitioned_table, read_landed, replace_partitions
 
 DAY_COUNTS = T.StructType([T.StructField("films", T.LongType()), T.StructField("date", T.StringType())])
@@ -97,8 +98,8 @@ def stream_listing_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze listing rows produced by streaming the stored page responses to completion into a
     fresh folder under the checkpoint folder."""
     base = scratch_path(spark, "stream-listing")
-    q = start_listing_stream(spark, tables_dir, f"{base}/raw", f"{base}/bronze", f"{base}/rejects",
-                             f"{base}/checkpoint", file_glob="listing_pages.parquet")
+    q = start_listing_stream(spark, table_files(tables_dir, "listing_pages"), f"{base}/raw", f"{base}/bronze",
+                             f"{base}/rejects", f"{base}/checkpoint")
     q.awaitTermination()
     return spark.read.schema(BRONZE_LISTING).parquet(f"{base}/bronze").select(*[f.name for f in BRONZE_LISTING.fields])
 
