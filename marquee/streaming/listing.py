@@ -24,11 +24,8 @@ from marquee.streaming.landing import land_batch, partitioned_table, read_landed
 DAY_COUNTS = T.StructType([T.StructField("films", T.LongType()), T.StructField("date", T.StringType())])
 
 
-def _page_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None,
-                 file_glob: str | None) -> DataFrame:
+def _page_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None) -> DataFrame:
     reader = spark.readStream.schema(LISTING_PAGES)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source)
@@ -58,8 +55,8 @@ def apply_listing_batch(batch: DataFrame, batch_id: int, raw_path: str, bronze_t
 
 def start_listing_stream(spark: SparkSession, source: str, raw_path: str, bronze_path: str,
                          rejects_path: str, checkpoint: str, max_files_per_trigger: int | None = None,
-                         available_now: bool = True, file_glob: str | None = None) -> StreamingQuery:
-    """Stream page responses from the files of folder ``source`` (those matching ``file_glob``) into the Bronze listing at ``bronze_path``
+                         available_now: bool = True) -> StreamingQuery:
+    """Stream page responses from the files of ``source`` (a folder or a pattern) into the Bronze listing at ``bronze_path``
     (partitioned by date). Days lacking a required key load nothing; their rejected elements
     are recorded at ``rejects_path`` per batch."""
     table = partitioned_table(spark, bronze_path, BRONZE_LISTING, "date")
@@ -67,14 +64,14 @@ def start_listing_stream(spark: SparkSession, source: str, raw_path: str, bronze
     def process(batch: DataFrame, batch_id: int) -> None:
         apply_listing_batch(batch, batch_id, raw_path, table, rejects_path)
 
-    writer = _page_stream(spark, source, max_files_per_trigger, file_glob).writeStream.foreachBatch(process)
+    writer = _page_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(process)
     writer = writer.option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def start_day_count_stream(spark: SparkSession, source: str, raw_path: str, counts_path: str,
                            checkpoint: str, max_files_per_trigger: int | None = None,
-                           available_now: bool = True, file_glob: str | None = None) -> StreamingQuery:
+                           available_now: bool = True) -> StreamingQuery:
     """Stream page responses into a table of distinct non-NULL film ids per listing day,
     recomputed for every day a micro-batch touches."""
     table = partitioned_table(spark, counts_path, DAY_COUNTS, "date")
@@ -89,7 +86,7 @@ def start_day_count_stream(spark: SparkSession, source: str, raw_path: str, coun
                              .agg(F.count_distinct("movie_id").alias("films")).select("films", "date"))
         replace_partitions(counts, table, "date", days)
 
-    writer = _page_stream(spark, source, max_files_per_trigger, file_glob).writeStream.foreachBatch(process)
+    writer = _page_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(process)
     writer = writer.option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
@@ -107,7 +104,7 @@ def stream_listing_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_daily_listing_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct films per listing day, produced by streaming the stored page responses."""
     base = scratch_path(spark, "stream-counts")
-    q = start_day_count_stream(spark, tables_dir, f"{base}/raw", f"{base}/counts", f"{base}/checkpoint",
-                               file_glob="listing_pages.parquet")
+    q = start_day_count_stream(spark, table_files(tables_dir, "listing_pages"), f"{base}/raw", f"{base}/counts",
+                               f"{base}/checkpoint")
     q.awaitTermination()
     return spark.read.schema(DAY_COUNTS).parquet(f"{base}/counts").select("date", "films")

@@ -81,7 +81,7 @@ def test_day_count_stream_matches_flattened_pages(spark, sf001):
 def test_tables_stored_as_folders_of_files(spark, sf0001, scratch):
     for name in ("listing_pages", "detail_docs", "detail_history"):
         load(spark, sf0001, name).repartition(3).write.parquet(f"{scratch}/{name}.parquet")
-    for query in (SL.stream_listing_pages, SD.stream_detail_docs):
+    for query in (SL.stream_daily_listing_counts, SL.stream_listing_pages, SD.stream_detail_docs):
         got = query(spark, scratch).collect()
         assert got and normalize(got) == normalize(query(spark, sf0001).collect())
 
