@@ -7,6 +7,7 @@ from collections import Counter
 from math import log10
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -47,6 +48,14 @@ def test_no_training_texts_and_no_rows(spark):
     assert N.score_texts(df.limit(0), F.lit(True)).collect() == []
 
 
+def test_a_slice_asks_all_shards_at_once():
+    texts = pa.RecordBatch.from_pydict({"doc_id": [1, 2], "teaches": [True, False], "text": [" ".join(map(str, range(3000))), "1 2 x"]})
+    home, = N.slices_of([texts])
+    questions, = N.pair_questions([home], 50, np.zeros(0, np.uint64))
+    assert questions.column("shard").to_pylist() == list(range(50))
+    assert sum(len(b) for b in questions.column("seconds").to_pylist()) == 4 * 3004
+
+
 def test_monotone_sequence():
     rng = np.random.default_rng(1)
     for values in ([0], [0, 0, 0], [5, 5, 900], np.sort(rng.integers(0, 10**6, 5000)), np.sort(rng.integers(0, 70, 5000))):
