@@ -12,6 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.sources.sinks import materialize
+
 
 def _c(name: str) -> Column:
     return F.col(f"`{name}`")
@@ -37,9 +39,10 @@ def duplicate_count(df: DataFrame, keys: Sequence[str] | None = None,
                     names: Sequence[str] = ("total_rows", "distinct_rows", "duplicate_rows")) -> DataFrame:
     """One row: total rows, distinct values of ``keys`` (all columns by default; NULL equals
     NULL and NaN equals NaN) and the surplus, total minus distinct. Grouping first lets every
-    map task collapse its own copies before the shuffle."""
+    map task collapse its own copies before the shuffle. The sizes of the groups are staged, by so many
+    tasks that the groups of one stay few."""
     cols = list(keys) if keys else df.columns
-    groups = df.groupBy(*[_c(c) for c in cols]).agg(F.count(F.lit(1)).alias("__n"))
+    groups = materialize(df.groupBy(*[_c(c) for c in cols]).agg(F.count(F.lit(1)).alias("__n")).select("__n"), df.count())
     total, distinct, surplus = names
     agg = groups.agg(F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias(total),
                      F.count(F.lit(1)).cast("bigint").alias(distinct))

@@ -6,9 +6,12 @@ import os
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from marquee.operators import quality as Q
 from marquee.schemas import COUNTRY_CODES, ID_LEDGER
+from marquee.sources import sinks
 from marquee.sources.sinks import overwrite_table, write_csv
 from marquee.sources.tables import read_csv, read_or_empty, read_parquet_dir, read_table
 
@@ -65,3 +68,13 @@ def test_duplicate_counts_treat_nan_and_null_as_equal(spark):
     df = spark.createDataFrame([(1, float("nan")), (1, float("nan")), (None, None), (None, None), (2, 1.0)], "a long, b double")
     r = Q.duplicate_count(df).first()
     assert (r.total_rows, r.distinct_rows, r.duplicate_rows) == (5, 3, 2)
+
+
+def test_duplicate_count_deals_more_rows_to_more_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(sinks, "TASK_ROWS", 100)
+    dealt, write = [], DataFrameWriter.parquet
+    settings = ("spark.sql.shuffle.partitions", "spark.sql.files.minPartitionNum")
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *a, **k: (dealt.append([spark.conf.get(s, None) for s in settings]), write(*a, **k))[1])
+    before = [spark.conf.get(s, None) for s in settings]
+    assert tuple(Q.duplicate_count(spark.range(5000).select(F.col("id") % 4000)).first()) == (5000, 4000, 1000)
+    assert dealt == [["51", "51"]] and [spark.conf.get(s, None) for s in settings] == before
