@@ -51,6 +51,11 @@ def clean_listing(bronze: DataFrame, defaults: dict | None = None, columns: list
     return impute(rows, fill)
 
 
+def staged_listing(bronze: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """The cleaned rows, staged by so many tasks that the share of one doesn't grow with the history."""
+    return materialize(clean_listing(bronze, columns=columns), bronze.count())
+
+
 def quartile_edges(clean: DataFrame, value: str = "vote_average", approximate: bool = False) -> tuple[list, int]:
     """``([q1, q2, q3], n)`` over all cleaned rows: exact, or approximate (actual values within a
     rank error of about n/10000)."""
@@ -67,7 +72,7 @@ def label(edges: list, value: str = "vote_average", labels: list[str] = RATING_L
 
 def silver_listing(bronze: DataFrame, approximate: bool = False) -> DataFrame:
     """The Silver listing rows (declared schema) built from all Bronze rows."""
-    clean = materialize(clean_listing(bronze))
+    clean = staged_listing(bronze)
     edges, _ = quartile_edges(clean, approximate=approximate)
     return conform(clean.withColumn("rating_category", label(edges)), SILVER_LISTING)
 
@@ -94,7 +99,7 @@ def approx_silver_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _quartile_row(spark: SparkSession, tables_dir: str, approximate: bool) -> DataFrame:
-    clean = materialize(clean_listing(load(spark, tables_dir, "listing_history"), columns=["vote_average"]))
+    clean = staged_listing(load(spark, tables_dir, "listing_history"), ["vote_average"])
     edges, n = quartile_edges(clean, approximate=approximate)
     return spark.createDataFrame([(*edges, n)], "q1 double, q2 double, q3 double, n bigint")
 
@@ -119,7 +124,7 @@ def daily_vote_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def categories_as_of(bronze: DataFrame) -> DataFrame:
     """The cleaned ratings with the category each had on its own day, by the quartiles of all days up to it. Later
     days never change it, so models can train on it without seeing the future."""
-    clean = materialize(clean_listing(bronze, columns=["vote_average"]))
+    clean = staged_listing(bronze, ["vote_average"])
     edges = quantiles_as_of(clean, "date", "vote_average")
     category = bucket_label(F.col("vote_average"), [F.col(q) for q in QUARTILE_NAMES], RATING_LABELS)
     return clean.join(edges, "date").select(*KEYS, "vote_average", category.alias("rating_category"))
@@ -133,7 +138,7 @@ def rating_category_as_of_day(spark: SparkSession, tables_dir: str) -> DataFrame
 def relabelled_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows before the newest loaded day whose category changes once that day is added."""
     bronze = load(spark, tables_dir, "listing_history")
-    clean = materialize(clean_listing(bronze, columns=["vote_average"]))
+    clean = staged_listing(bronze, ["vote_average"])
     newest = bronze.agg(F.max("date")).first()[0]
     before = clean.where(F.col("date") < F.lit(newest))
     out = before.select("movie_id", "date", label(quartile_edges(before)[0]).alias("before"),
@@ -143,7 +148,7 @@ def relabelled_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rating_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``movie_id``, ``date`` and ``rating_category`` of the Silver listing, without its other columns."""
-    clean = materialize(clean_listing(load(spark, tables_dir, "listing_history"), columns=["vote_average"]))
+    clean = staged_listing(load(spark, tables_dir, "listing_history"), ["vote_average"])
     return clean.select(*KEYS, label(quartile_edges(clean)[0]).alias("rating_category"))
 
 

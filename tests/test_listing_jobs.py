@@ -10,6 +10,7 @@ from marquee.operators.quantiles import exact_quantile_values, grouped_exact_qua
 from marquee.plans import listing as L
 from marquee.schemas import BRONZE_LISTING, SILVER_LISTING
 from marquee.sources.sinks import append_snapshot
+from marquee.sources.tables import load
 
 # Made-up two-day listing: (date, _load_id, _pos, id, title, vote_average, vote_count, popularity)
 DAY1 = [("2024-01-01", 1, 0, 1, "A", 8.0, 100, 10.5),
@@ -180,3 +181,11 @@ def test_quantiles_of_values_at_the_ends_of_the_double_range(spark):
         df = spark.createDataFrame([(v,) for v in values], "v double")
         (middle,), n = exact_quantile_values(df, "v", probs=(0.5,), buckets=4)
         assert (middle, n) == (sorted(values)[(len(values) - 1) // 2], len(values))
+
+
+def test_cleaning_is_dealt_by_the_rows_of_the_history(spark, sf0001, monkeypatch):
+    told = []
+    monkeypatch.setattr(L, "materialize", lambda df, rows=0: (told.append(rows), df)[1])
+    bronze = load(spark, sf0001, "listing_history")
+    L.silver_listing(bronze)
+    assert told == [bronze.count()]
