@@ -1,7 +1,7 @@
-"""Encode texts with a SentencePiece model, and decode them, encoding each distinct word of a slice once.
+"""Encode texts with a SentencePiece model, and decode them, encoding each distinct word of a few slices once.
 
 A text is marked (a mark replaces each space and starts the text) and cut where no piece of the
-model can reach across, in front of the marks. The distinct marked words of a slice of texts are
+model can reach across, in front of the marks. The distinct marked words of some slices of texts are
 sorted, which lays them out as a trie: neighbours share their common prefix. Every prefix has one
 forward state, worked out once for all words that begin with it. Words of usual length are walked
 together, one character further at a time; the few longer ones one after another, depth-first.
@@ -22,7 +22,7 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +36,7 @@ from marquee.llm.batches import text_slices
 MARK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 SLICE_BYTES = 1_000_000
+SLICES = 8  # whose distinct words are encoded at once; a task holds no more of them, however large its batches are
 TOGETHER = 50_000  # words that are walked at once
 USUAL = 32  # characters; longer words are encoded one by one
 KEPT = 1_000_000  # intermediate results that a task keeps for its next slice; it starts anew beyond them
@@ -360,22 +361,23 @@ def encode_distinct(table: PieceTable, words: pa.Array) -> tuple[np.ndarray, np.
 def encoded_slices(texts: pa.Array, table: PieceTable) -> Iterator[pa.Array]:
     """Ids of each text, in slices; NULL stays NULL, an empty text has none."""
     find = word_pattern(table).findall
-    words, tokens = [pa.array([], pa.large_string())], []
-    for batch in text_slices(texts, SLICE_BYTES):
-        split = [find(MARK + t.replace(" ", MARK)) if t else () for t in batch]
-        own = pa.array([*chain.from_iterable(split)], pa.large_string()).dictionary_encode()
-        tokens.append((sum(map(len, words)), own.indices.to_numpy(zero_copy_only=False), np.cumsum([0, *map(len, split)])))
-        words.append(own.dictionary)
-    distinct = pa.concat_arrays(words).dictionary_encode()  # those of all slices, which have many in common
-    number = distinct.indices.to_numpy(zero_copy_only=False)
-    flat, starts, counts = encode_distinct(table, distinct.dictionary)
-    at = 0
-    for first, own, ends in tokens:
-        which = number[first + own]
-        offsets = np.append(0, np.cumsum(counts[which]))[ends]
-        own = texts.slice(at, len(offsets) - 1)
-        at += len(own)
-        yield pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat[ragged(starts[which], counts[which])]), mask=own.is_null())
+    slices, at = text_slices(texts, SLICE_BYTES), 0
+    while at < len(texts):
+        words, tokens = [pa.array([], pa.large_string())], []
+        for batch in islice(slices, SLICES):
+            split = [find(MARK + t.replace(" ", MARK)) if t else () for t in batch]
+            own = pa.array([*chain.from_iterable(split)], pa.large_string()).dictionary_encode()
+            tokens.append((sum(map(len, words)), own.indices.to_numpy(zero_copy_only=False), np.cumsum([0, *map(len, split)])))
+            words.append(own.dictionary)
+        distinct = pa.concat_arrays(words).dictionary_encode()  # those of all these slices, which have many in common
+        number = distinct.indices.to_numpy(zero_copy_only=False)
+        flat, starts, counts = encode_distinct(table, distinct.dictionary)
+        for first, own, ends in tokens:
+            which = number[first + own]
+            offsets = np.append(0, np.cumsum(counts[which]))[ends]
+            own = texts.slice(at, len(offsets) - 1)
+            at += len(own)
+            yield pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat[ragged(starts[which], counts[which])]), mask=own.is_null())
 
 
 def decode_ids(ids: pa.Array, table: PieceTable) -> pa.Array:

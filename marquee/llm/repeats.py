@@ -163,10 +163,11 @@ def find_repeats(docs: DataFrame) -> DataFrame:
             .groupBy("doc_id").agg(F.collect_list(F.struct(F.col("low").cast("int"), F.col("high").cast("int"))).alias("spans")))
 
 
-def cut_repeats(docs: DataFrame, name: str) -> DataFrame:
+def cut_repeats(docs: DataFrame, name: str, readable: bool = False) -> DataFrame:
     """Add the struct column ``name`` to ``docs(doc_id, text)``: ``kept``, the bytes that no repeated
     string covers, ``n_removed`` bytes and ``n_spans``, the number of gaps. What repeats is judged on
-    the texts as they come in. A NULL text has no bytes. Rows repeated with one id are one document; rows without an id stay whole."""
+    the texts as they come in. A NULL text has no bytes. Rows repeated with one id are one document; rows without an id stay whole.
+    With ``readable``, ``kept`` leaves out what is left of a character that a cut went through."""
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
         out = []
         for text, found in zip(texts, spans, strict=True):
@@ -177,7 +178,8 @@ def cut_repeats(docs: DataFrame, name: str) -> DataFrame:
             np.add.at(edges, high + LENGTH, -1)
             gone = np.cumsum(edges)[:-1] > 0
             spots = int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
-            out.append((np.frombuffer(raw, np.uint8)[~gone].tobytes(), int(gone.sum()), spots))
+            kept = np.frombuffer(raw, np.uint8)[~gone].tobytes()
+            out.append((kept.decode("utf-8", "ignore").encode() if readable else kept, int(gone.sum()), spots))
         return pa.StructArray.from_arrays([pa.array([o[k] for o in out], t) for k, t in enumerate((pa.binary(), pa.int64(), pa.int64()))],
                                           ["kept", "n_removed", "n_spans"])
     kind = "struct<kept:binary,n_removed:bigint,n_spans:bigint>"
@@ -186,7 +188,9 @@ def cut_repeats(docs: DataFrame, name: str) -> DataFrame:
                      F.lit(0).cast("long").alias("n_spans"))
     # The same filter as in the comparison of strings, so that Spark moves the texts once for both.
     joined = docs.where("doc_id IS NOT NULL").join(found, "doc_id", "left")
-    some = joined.where(F.col(name).isNotNull()).withColumn(name, F.arrow_udf(cut, kind)("text", name))
+    # Filters on the result would otherwise run the function once more, in a Python process of its own.
+    once = F.arrow_udf(cut, kind).asNondeterministic()
+    some = joined.where(F.col(name).isNotNull()).withColumn(name, once("text", name))
     rest = joined.where(F.col(name).isNull()).withColumn(name, whole.cast(kind))
     return some.unionByName(rest).unionByName(docs.where("doc_id IS NULL").withColumn(name, whole.cast(kind)))
 
@@ -194,13 +198,11 @@ def cut_repeats(docs: DataFrame, name: str) -> DataFrame:
 def drop_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with the repeated strings cut out of ``text``; what is left of a character that a cut
     went through is dropped as well. Documents that were repeats as a whole go."""
-    def readable(kept: pa.Array) -> pa.Array:
-        return pa.array([None if k is None else k.decode("utf-8", "ignore") for k in kept.to_pylist()], pa.string())
     name = free_name(docs, "cut")
-    part = F.col(name)
-    left = cut_repeats(docs, name).where((part["n_removed"] == 0) | (F.octet_length(part["kept"]) > 0))
-    cut = left.where(part["n_removed"] > 0).withColumn("text", F.arrow_udf(readable, "string")(part["kept"]))
-    return left.where(part["n_removed"] == 0).unionByName(cut).select(*(F.col(f"`{c}`") for c in docs.columns))
+    kept, removed = F.col(name)["kept"], F.col(name)["n_removed"]
+    left = cut_repeats(docs, name, readable=True).where((removed == 0) | (removed < F.octet_length("text")))
+    return (left.withColumn("text", F.when(removed > 0, kept.cast("string")).otherwise(F.col("text")))
+            .select(*(F.col(f"`{c}`") for c in docs.columns)))
 
 
 def repeat_report(spark: SparkSession, tables: str) -> DataFrame:

@@ -58,3 +58,13 @@ def test_texts_without_repeats(spark):
     out = repeats.drop_repeats(docs)
     assert out.columns == docs.columns
     assert sorted(map(tuple, out.collect())) == [(1, some, 5), (3, "new  end", 7), (4, None, 8)]
+
+
+def test_cut_characters(spark):
+    some = "".join(chr(0xe0 + i * i % 31) + str(i) for i in range(60))
+    half = "é" + "a" * 99 + "b" * 60  # made up so that a repeat starts in the middle of its first character
+    docs = spark.createDataFrame([(1, "è" + half[1:], 5), (2, half + " end", 6), (3, some, 7), (4, some, 8)], "doc_id long, text string, n int")
+    out = repeats.drop_repeats(docs)
+    assert sorted(map(tuple, out.collect())) == [(1, "è" + half[1:], 5), (2, "é end", 6), (3, some, 7)]
+    # One function cuts the texts, once. Each further one would hold a Python process of its own in every task.
+    assert out._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
