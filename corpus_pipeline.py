@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm import mixing, near_duplicates, pieces, quality, repeats
-from marquee.sources.sinks import materialize
+from marquee.sources.sinks import discard, materialize
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -49,8 +49,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables: str) -> DataFrame:
-    """All stages over ``documents``, each stored before the next one reads it."""
+    """All stages over ``documents``, each stored before the next one reads it and deleted once that one is stored."""
     docs = spark.read.parquet(f"{tables}/documents.parquet")
     for _, stage in STAGES[:-1]:
-        docs = materialize(stage(spark, docs, tables))
+        left = materialize(stage(spark, docs, tables))
+        discard(docs)
+        docs = left
     return STAGES[-1][1](spark, docs, tables)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.shingles import mix, powers
 from marquee.llm.words import free_name
-from marquee.sources.sinks import materialize
+from marquee.sources.sinks import discard, materialize
 
 LENGTH = 100
 NAME_BYTES = 32
@@ -148,7 +148,8 @@ def compare_strings(texts: DataFrame) -> DataFrame:
 
 def find_repeats(docs: DataFrame) -> DataFrame:
     """``(doc_id, spans)`` with the starts, from ``low`` to ``high``, of all strings that also start
-    earlier: in a document with a smaller id, or before in the same one."""
+    earlier: in a document with a smaller id, or before in the same one. They are stored, so that nothing
+    that the search shuffled is left on disk when the texts are cut."""
     place = F.struct("doc_id", "low")
     by_name, by_context = Window.partitionBy("name"), Window.partitionBy("name", "context")
     marked = materialize(
@@ -159,8 +160,11 @@ def find_repeats(docs: DataFrame) -> DataFrame:
         .select("name", "lanes", "doc_id", "low", "high", "again"))
     open_ = marked.where("NOT again").groupBy("doc_id").agg(F.collect_list(F.struct("name", "lanes", "low", "high")).alias("spans"))
     single = compare_strings(docs.where("doc_id IS NOT NULL").select("doc_id", "text").join(open_, "doc_id"))
-    return (marked.where("again").select("doc_id", "low", "high").union(single)
-            .groupBy("doc_id").agg(F.collect_list(F.struct(F.col("low").cast("int"), F.col("high").cast("int"))).alias("spans")))
+    found = materialize(
+        marked.where("again").select("doc_id", "low", "high").union(single)
+        .groupBy("doc_id").agg(F.collect_list(F.struct(F.col("low").cast("int"), F.col("high").cast("int"))).alias("spans")))
+    discard(marked)
+    return found
 
 
 def cut_repeats(docs: DataFrame, name: str, readable: bool = False) -> DataFrame:
@@ -171,6 +175,9 @@ def cut_repeats(docs: DataFrame, name: str, readable: bool = False) -> DataFrame
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
         out = []
         for text, found in zip(texts, spans, strict=True):
+            if not found.is_valid:
+                out.append((None, 0, 0))
+                continue
             raw = (text.as_py() or "").encode()
             edges = np.zeros(len(raw) + 1, np.int64)
             low, high = (np.asarray(found.values.field(k)) for k in (0, 1))
@@ -186,13 +193,12 @@ def cut_repeats(docs: DataFrame, name: str, readable: bool = False) -> DataFrame
     found = find_repeats(docs.select("doc_id", "text")).select("doc_id", F.col("spans").alias(name))
     whole = F.struct(F.coalesce("text", F.lit("")).cast("binary").alias("kept"), F.lit(0).cast("long").alias("n_removed"),
                      F.lit(0).cast("long").alias("n_spans"))
-    # The same filter as in the comparison of strings, so that Spark moves the texts once for both.
-    joined = docs.where("doc_id IS NOT NULL").join(found, "doc_id", "left")
+    # One join for texts with and without repeats, so that Spark moves them once. Only those with repeats go to Python.
+    joined, repeated = docs.where("doc_id IS NOT NULL").join(found, "doc_id", "left"), F.col(name).isNotNull()
     # Filters on the result would otherwise run the function once more, in a Python process of its own.
     once = F.arrow_udf(cut, kind).asNondeterministic()
-    some = joined.where(F.col(name).isNotNull()).withColumn(name, once("text", name))
-    rest = joined.where(F.col(name).isNull()).withColumn(name, whole.cast(kind))
-    return some.unionByName(rest).unionByName(docs.where("doc_id IS NULL").withColumn(name, whole.cast(kind)))
+    done = joined.withColumn(name, F.when(repeated, once(F.when(repeated, F.col("text")), name)).otherwise(whole.cast(kind)))
+    return done.unionByName(docs.where("doc_id IS NULL").withColumn(name, whole.cast(kind)))
 
 
 def drop_repeats(docs: DataFrame) -> DataFrame:

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
+from urllib.parse import urlparse
 
 import corpus_pipeline
+from marquee.session import checkpoint_dir
 from marquee.sources.sinks import materialize
 
 
@@ -37,3 +40,12 @@ def test_empty_table(spark, sf0001):
     for _, stage in corpus_pipeline.STAGES:
         docs = materialize(stage(spark, docs, sf0001))
         assert docs.isEmpty()
+
+
+def test_earlier_stages_are_deleted(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(str(i), lambda spark, docs, tables: docs.select("doc_id")) for i in range(4)])
+    folder = Path(urlparse(checkpoint_dir(spark)).path)
+    before = set(folder.glob("*"))
+    out = corpus_pipeline.run(spark, sf0001)
+    assert len(set(folder.glob("*")) - before) == 1
+    assert out.count() == spark.read.parquet(f"{sf0001}/documents.parquet").count()

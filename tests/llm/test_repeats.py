@@ -68,3 +68,12 @@ def test_cut_characters(spark):
     assert sorted(map(tuple, out.collect())) == [(1, "è" + half[1:], 5), (2, "é end", 6), (3, some, 7)]
     # One function cuts the texts, once. Each further one would hold a Python process of its own in every task.
     assert out._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+
+
+def test_texts_move_once(spark):
+    some = "".join(chr(0xe0 + i * i % 31) + str(i) for i in range(60))
+    docs = spark.createDataFrame([(1, some, 5), (2, some + " end", 6), (3, "new", 7), (None, "old", 8)], "doc_id long, text string, n int")
+    out = repeats.drop_repeats(docs)
+    assert sorted(map(tuple, out.where("doc_id IS NOT NULL").collect())) == [(1, some, 5), (2, " end", 6), (3, "new", 7)]
+    # Each join shuffles all texts, and these copies would lie on disk together.
+    assert out._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
